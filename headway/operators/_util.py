@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from types import ModuleType
+
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,3 +29,8 @@ def null_safe_equal(a: DataFrame, b: DataFrame, cols: list[str]):
         e = a[c].eqNullSafe(b[c])
         cond = e if cond is None else cond & e
     return cond
+
+
+def ship_by_value(module: ModuleType) -> None:
+    """Send a kernel module's code with each task instead of importing it there."""
+    cloudpickle.register_pickle_by_value(module)

@@ -66,7 +66,7 @@ class Inputs:
 
     @cached_property
     def latest(self) -> DataFrame:
-        return veh.latest_report(veh.valid_trip_reports(self.vehicles))
+        return veh.latest_report(veh.valid_trip_reports(resp.vehicles_xml_scan(self.responses, dedupe=False)))
 
     @cached_property
     def gate(self) -> DataFrame:

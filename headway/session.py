@@ -23,15 +23,26 @@ def prepare(spark: SparkSession) -> SparkSession:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names in ``spark.checkpoint.dir``."""
+    """The shared folder the cluster names in ``spark.checkpoint.dir``.
+
+    A cluster must name one (HDFS or object storage).  Only a session in
+    local mode, where the machine's disk is what every task sees, gets a
+    fresh temporary folder when none is set.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; it must name a folder shared by "
-            "all executors (for example on HDFS or object storage)"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; it must name a folder shared by "
+                "all executors (for example on HDFS or object storage)"
+            )
+        import tempfile
+
+        root = tempfile.mkdtemp(prefix="headway-")
+        spark.conf.set("spark.checkpoint.dir", root)
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 

@@ -131,18 +131,23 @@ def arrivals_xml_scan(responses: DataFrame) -> DataFrame:
     ).dropDuplicates(["response_id", "pos"])
 
 
-def vehicles_xml_scan(responses: DataFrame) -> DataFrame:
-    """One row per vehicle child of readable vehicle responses."""
+def vehicles_xml_scan(responses: DataFrame, dedupe: bool = True) -> DataFrame:
+    """One row per vehicle child of readable vehicle responses.
+
+    ``dedupe=False`` leaves copies of a response in place for callers that
+    group by response_id anyway (which removes them without a second shuffle).
+    """
     p = parse_vehicles(responses).filter(F.col("status").isin("ok", "empty", "no_valid_trip"))
     e = p.select(
         "response_id", "request_key", "poll_id", "attempt", "fetched_at",
         F.posexplode("vehicle").alias("pos0", "v"),
     )
-    return e.select(
+    out = e.select(
         "response_id", "request_key", "poll_id", "attempt", "fetched_at",
         (F.col("pos0") + 1).cast("int").alias("pos"),
         *[F.col(f"v.{k}").alias(k) for k in VEHICLE_LEAVES],
-    ).dropDuplicates(["response_id", "pos"])
+    )
+    return out.dropDuplicates(["response_id", "pos"]) if dedupe else out
 
 
 def response_quarantine(responses: DataFrame, status: DataFrame | None = None) -> DataFrame:
