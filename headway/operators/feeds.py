@@ -198,15 +198,17 @@ def load_precedence(registry: DataFrame, checks: DataFrame, table: str) -> DataF
     return loaded.unionByName(pending)
 
 
-def schedule_load(staged: dict[str, DataFrame], registry: DataFrame) -> dict[str, DataFrame]:
+def schedule_load(staged: dict[str, DataFrame], registry: DataFrame, checks: DataFrame | None = None) -> dict[str, DataFrame]:
     """Apply pending feeds onto the loaded schedule.
 
     Returns the new tables (by name), plus ``report`` (one row per pending
     feed and staged table), ``registry`` (ok feeds marked consumed) and
-    ``quarantine`` (violations of pending feeds).
+    ``quarantine`` (violations of pending feeds).  ``checks`` are the
+    per-feed table checks; pass them stored once, since every output
+    depends on them.
     """
-    checks = table_checks(staged)
-    out = {t: current_table(staged[t], t, load_precedence(registry, checks, t)) for t in staged}
+    checks = checks if checks is not None else table_checks(staged)
+    out = {t: current_table(staged[t], t, small_side(load_precedence(registry, checks, t)), size_checked=True) for t in staged}
     pending = registry.filter(F.col("consumed") == F.lit(False)).select("feed_id")
     report = checks.join(pending, "feed_id", "left_semi").select(
         "feed_id", "table_name", "staged_rows",

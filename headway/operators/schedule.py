@@ -36,12 +36,13 @@ def feed_precedence(registry: DataFrame, consumed: bool | None = None) -> DataFr
     return reg.select("feed_id", F.struct("date", "version", "feed_id").alias("precedence"))
 
 
-def current_table(staged: DataFrame, table: str, precedence: DataFrame) -> DataFrame:
+def current_table(staged: DataFrame, table: str, precedence: DataFrame, size_checked: bool = False) -> DataFrame:
     """Current state of one schedule table from its staged rows.
 
     ``precedence`` holds (feed_id, precedence) of the feeds that take part;
-    it is one row per feed, so it is broadcast after a size check.  The
-    result has the table's columns plus ``source_feed_id``.
+    it is one row per feed, so it is broadcast after a size check (pass
+    ``size_checked`` when the caller has already marked it).  The result
+    has the table's columns plus ``source_feed_id``.
 
     One shuffle, on the first key column: both aggregations and the joins
     that follow on that column (trip_id for trips and stop_times) reuse it.
@@ -49,7 +50,7 @@ def current_table(staged: DataFrame, table: str, precedence: DataFrame) -> DataF
     keys = list(SCHEDULE_KEYS[table])
     values = [c for c in SCHEDULE_COLUMNS[table].names if c not in keys]
     rows = staged.filter(keys_present(keys))
-    rows = rows.join(small_side(precedence), "feed_id")
+    rows = rows.join(precedence if size_checked else small_side(precedence), "feed_id")
     payload = F.struct(*values) if values else F.struct(F.lit(True).alias("_present"))
     per_feed = (
         rows.repartition(keys[0])

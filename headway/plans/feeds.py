@@ -82,10 +82,14 @@ def load_schedule(spark: SparkSession, staged: dict[str, DataFrame], registry: D
     never applies a feed twice; tables are written as new versions and the
     registry last.
     """
-    out = fd.schedule_load(staged, registry)
+    checks = storage.store(fd.table_checks(staged), root, "feed_table_checks")
+    out = fd.schedule_load(staged, registry, checks)
     paths = write_schedule({t: out[t] for t in staged}, root)
-    storage.write_version(out["quarantine"], root, "feed_quarantine")
-    report_path = storage.write_version(out["report"], root, "feed_load_log")
+    side = storage.write_all({
+        "quarantine": lambda: storage.write_version(out["quarantine"], root, "feed_quarantine"),
+        "report": lambda: storage.write_version(out["report"], root, "feed_load_log"),
+    })
+    report_path = side["report"]
     stored = {t: spark.read.parquet(p) for t, p in paths.items()}
     refresh_terminal_stops(spark, stored["trips"], stored["stop_times"], root)
     storage.write_version(out["registry"], root, "feed_registry")

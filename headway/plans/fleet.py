@@ -136,27 +136,29 @@ def per_sweep_rosters(trips_info: DataFrame, c: DataFrame, sweeps: DataFrame, ro
 def arrivals_sweep_load(spark: SparkSession, folder: str, route: str | None = "3") -> DataFrame:
     """The arrivals flow over all sweeps; stores the trip table and per-sweep results.
 
-    Writes the final trip table, the changed trip rows of every sweep
-    (partitioned by sweep, from which the table after any sweep follows),
-    the per-sweep roster counts and update counts, and the quarantine of
-    unusable arrival responses.
+    Statuses and assignment changes are stored once and everything else is
+    derived from them: the final trip table, the changed trip rows of every
+    sweep (partitioned by sweep, from which the table after any sweep
+    follows), the per-sweep roster counts, the update counts and the
+    quarantine of unusable arrival responses.
     """
     inp = Inputs(spark, folder)
     root = warehouse_root(spark)
-    sweeps = sweep_order(inp.status)
-    changes = inp.changes("sweep")
+    arrivals = storage.store(inp.status.filter(F.col("kind") == "arrivals"), root, "arrivals_status")
+    changes = storage.store(inp.changes("sweep"), root, "assignment_changes")
+    sweeps = sweep_order(arrivals)
     final, c = sweep_states(inp.trips_info, changes, sweeps, route)
-    storage.write_version(
-        c.select("sweep_id", "trip_id", "vehicle", "route", "canceled", "fetched_at", "response_id", "pos"),
-        root, "trip_assignment_log", partition_by=["sweep_id"],
-    )
-    storage.write_version(per_sweep_rosters(inp.trips_info, c, sweeps, route), root, "sweep_rosters")
-    arrivals = inp.status.filter(F.col("kind") == "arrivals")
-    storage.write_version(arr.sweep_update_counts(arrivals, changes), root, "sweep_update_counts")
-    storage.write_version(
-        arrivals.filter(F.col("status").isin("error", "malformed", "no_body")), root, "arrivals_quarantine"
-    )
-    return storage.store(final, root, "trips_info")
+    paths = storage.write_all({
+        "log": lambda: storage.write_version(
+            c.select("sweep_id", "trip_id", "vehicle", "route", "canceled", "fetched_at", "response_id", "pos"),
+            root, "trip_assignment_log", partition_by=["sweep_id"]),
+        "rosters": lambda: storage.write_version(per_sweep_rosters(inp.trips_info, c, sweeps, route), root, "sweep_rosters"),
+        "updates": lambda: storage.write_version(arr.sweep_update_counts(arrivals, changes), root, "sweep_update_counts"),
+        "quarantine": lambda: storage.write_version(
+            arrivals.filter(F.col("status").isin("error", "malformed", "no_body")), root, "arrivals_quarantine"),
+        "trips_info": lambda: storage.write_version(final, root, "trips_info"),
+    })
+    return spark.read.parquet(paths["trips_info"])
 
 
 def poll_outcomes(spark: SparkSession, folder: str) -> DataFrame:
@@ -227,20 +229,28 @@ def fleet_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     return Inputs(spark, folder).vehicle_info.select(*veh.VEHICLE_COLUMNS)
 
 
-def accepted_writes(inp: Inputs) -> DataFrame:
-    """Latest reports that pass the cadence gate: the writes to the vehicle table."""
-    return inp.latest.join(inp.gate.select("response_id"), "response_id", "left_semi")
-
-
 def vehicle_tracking_load(spark: SparkSession, folder: str) -> DataFrame:
-    """The vehicle flow in batch; stores the vehicle table, its history and poll outcomes."""
+    """The vehicle flow in batch; stores the vehicle table, its history and poll outcomes.
+
+    The typed latest report of every response and the gate's accepted set
+    are stored first (they cut the lineage of the XML parse); the vehicle
+    table, the history images, poll outcomes and the quarantine are then
+    written side by side from them.
+    """
     inp = Inputs(spark, folder)
     root = warehouse_root(spark)
-    writes = accepted_writes(inp)
+    status = storage.store(inp.status.filter(F.col("kind") == "vehicle"), root, "vehicle_status")
+    reports = storage.store(inp.latest, root, "vehicle_reports")
+    gate = storage.store(veh.vehicle_cadence_gate(reports), root, "vehicle_cadence")
+    writes = reports.join(gate.select("response_id"), "response_id", "left_semi")
     audit = veh.vehicle_audit(inp.vehicle_info, writes)
-    storage.write_version(audit.withColumn("log_date", local_date("log_time")), root, "vehicle_info_audit",
-                          partition_by=["log_date"])
-    vs = inp.status.filter(F.col("kind") == "vehicle")
-    storage.write_version(veh.poll_outcomes(vs, inp.latest), root, "poll_outcomes")
-    storage.write_version(vs.filter(F.col("status").isin("error", "malformed", "no_body")), root, "vehicle_quarantine")
-    return storage.store(veh.upsert_vehicle_positions(inp.vehicle_info, writes), root, "vehicle_info")
+    paths = storage.write_all({
+        "audit": lambda: storage.write_version(audit.withColumn("log_date", local_date("log_time")), root,
+                                               "vehicle_info_audit", partition_by=["log_date"]),
+        "polls": lambda: storage.write_version(veh.poll_outcomes(status, reports), root, "poll_outcomes"),
+        "quarantine": lambda: storage.write_version(
+            status.filter(F.col("status").isin("error", "malformed", "no_body")), root, "vehicle_quarantine"),
+        "vehicle_info": lambda: storage.write_version(veh.upsert_vehicle_positions(inp.vehicle_info, writes), root,
+                                                      "vehicle_info"),
+    })
+    return spark.read.parquet(paths["vehicle_info"])

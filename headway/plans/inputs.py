@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from headway.operators import arrivals as arr
 from headway.operators import schedule as sch
 from headway.operators import vehicles as veh
+from headway.operators._util import small_side
 from headway.session import prepare
 from headway.sources import responses as resp
 from headway.sources.schemas import SCHEDULE_TABLES
@@ -32,6 +33,7 @@ class Inputs:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = prepare(spark)
         self.folder = folder
+        self._precedence: dict[bool | None, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.folder, name)
@@ -44,9 +46,15 @@ class Inputs:
     def staged(self) -> dict[str, DataFrame]:
         return {t: self.table(t) for t in SCHEDULE_TABLES}
 
+    def precedence(self, consumed: bool | None = None) -> DataFrame:
+        """Feed precedence, size-checked for broadcast once per input."""
+        if consumed not in self._precedence:
+            self._precedence[consumed] = small_side(sch.feed_precedence(self.registry, consumed))
+        return self._precedence[consumed]
+
     def current(self, table: str, consumed: bool | None = None) -> DataFrame:
         """A schedule table in its current state over registered feeds."""
-        return sch.current_table(self.staged[table], table, sch.feed_precedence(self.registry, consumed))
+        return sch.current_table(self.staged[table], table, self.precedence(consumed), size_checked=True)
 
     @cached_property
     def responses(self) -> DataFrame:

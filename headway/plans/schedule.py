@@ -18,12 +18,15 @@ from headway.sources.schemas import SCHEDULE_KEYS, SCHEDULE_TABLES
 
 
 def write_schedule(tables: dict[str, DataFrame], root: str) -> dict[str, str]:
-    """Write schedule tables sorted by key (for min/max skipping); return their paths."""
-    paths = {}
-    for t, df in tables.items():
+    """Write schedule tables sorted by key (for min/max skipping); return their paths.
+
+    The seven writes are independent and run side by side.
+    """
+    def job(t: str, df: DataFrame):
         keys = list(SCHEDULE_KEYS[t])
-        paths[t] = storage.write_version(df.sortWithinPartitions(*keys), root, f"schedule/{t}")
-    return paths
+        return lambda: storage.write_version(df.sortWithinPartitions(*keys), root, f"schedule/{t}")
+
+    return storage.write_all({t: job(t, df) for t, df in tables.items()})
 
 
 def refresh_terminal_stops(spark: SparkSession, trips: DataFrame, stop_times: DataFrame, root: str) -> DataFrame:

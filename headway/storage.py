@@ -72,3 +72,16 @@ def append(df: DataFrame, root: str, name: str, partition_by: list[str] | None =
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(f"{root.rstrip('/')}/{name}")
+
+
+def write_all(jobs: dict[str, "callable"], threads: int = 8) -> dict[str, str]:
+    """Run independent writes concurrently; each value returns the written path.
+
+    Spark schedules jobs from several threads side by side, so many small
+    tables do not wait on each other's scheduling overhead.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=max(1, min(threads, len(jobs)))) as pool:
+        futures = {name: pool.submit(fn) for name, fn in jobs.items()}
+        return {name: f.result() for name, f in futures.items()}
