@@ -65,6 +65,46 @@ def latest_report(valid: DataFrame) -> DataFrame:
     )
 
 
+def latest_in_document(vehicles: Column) -> Column:
+    """The latest valid report of one response, picked inside its parsed array.
+
+    Works row by row (no grouping), so streams and batch jobs can use it
+    without state or a shuffle.  Valid reports have an all-digit trip;
+    the latest has the greatest message time, a null time losing to any
+    other, and ties go to the lowest position.  Null when none is valid.
+    """
+    def typed(v, i):
+        t = report_instant(v["last_message"])
+        trip = trimmed(v["trip"])
+        return F.struct(
+            t.isNotNull().alias("has_t"), t.alias("last_message_at"), (-(i + 1)).alias("neg_pos"),
+            F.coalesce(all_digits(trip), F.lit(False)).alias("valid"),
+            trip.try_cast("bigint").alias("trip_id"),
+            normalize_id(v["number"]).alias("vehicle"),
+            v["driver"].try_cast("bigint").alias("driver"),
+            v["latitude"].try_cast("double").alias("latitude"),
+            v["longitude"].try_cast("double").alias("longitude"),
+            v["adherence"].try_cast("double").alias("adherence"),
+            normalize_id(v["route_short_name"]).alias("route"),
+            v["headsign"].alias("headsign"),
+        )
+
+    cands = F.filter(F.transform(vehicles, typed), lambda x: x["valid"])
+    return F.array_max(cands)
+
+
+def latest_reports_from_documents(parsed: DataFrame) -> DataFrame:
+    """One latest valid report per parsed vehicle response row (copies kept)."""
+    readable = parsed.filter(F.col("status").isin("ok", "empty", "no_valid_trip"))
+    r = readable.select(
+        "response_id", "poll_id", "attempt", "fetched_at", latest_in_document(F.col("vehicle")).alias("r")
+    ).filter(F.col("r").isNotNull())
+    return r.select(
+        "response_id", (-F.col("r.neg_pos")).cast("int").alias("pos"), "poll_id", "attempt", "fetched_at",
+        *[F.col(f"r.{c}").alias(c) for c in REPORT_COLUMNS[5:]],
+    )
+
+
 def timed_reports(latest: DataFrame) -> DataFrame:
     """Latest reports that carry a message time."""
     return latest.filter(F.col("last_message_at").isNotNull())
@@ -235,38 +275,52 @@ def vehicle_audit(vehicle_info: DataFrame, writes: DataFrame, order: list[str] |
 
     A vehicle's first write is an INSERT when the table had no row for it;
     every other write gives UPDATE_OLD (the row before) and UPDATE_NEW.
+    When the table carries ``entry_count`` (images already logged per
+    vehicle), numbering continues after it.
     """
     order = order or REPORT_ORDER
-    target = normalized_vehicle_info(vehicle_info).withColumn("_k", F.lit(0))
-    w = write_rows(writes).withColumn("_k", F.lit(1))
+    target = normalized_vehicle_info(vehicle_info)
+    offset = F.col("entry_count") if "entry_count" in vehicle_info.columns else F.lit(0)
+    target = target.join(
+        vehicle_info.select(normalize_id("number").alias("number"), offset.cast("bigint").alias("_offset")), "number"
+    ) if "entry_count" in vehicle_info.columns else target.withColumn("_offset", F.lit(0).cast("bigint"))
+    w = write_rows(writes)
     row = F.struct(*VEHICLE_COLUMNS[1:])
-    both = target.select("number", "_k", row.alias("row"), *[F.lit(None).alias(c) for c in order], F.lit(None).cast("timestamp").alias("log_time")).unionByName(
-        w.select("number", "_k", row.alias("row"), *order, F.col("fetched_at").alias("log_time")), allowMissingColumns=True
+    before = target.select(
+        "number", F.lit(0).alias("_k"), row.alias("row"), "_offset",
+        *[F.lit(None).alias(c) for c in order], F.lit(None).cast("timestamp").alias("log_time"),
+    )
+    after = w.select(
+        "number", F.lit(1).alias("_k"), row.alias("row"), F.lit(None).cast("bigint").alias("_offset"),
+        *order, F.col("fetched_at").alias("log_time"),
     )
+    both = before.unionByName(after)
     win = Window.partitionBy("number").orderBy("_k", *order)
+    whole = Window.partitionBy("number")
     seq = both.select(
         "*",
         F.lag("row").over(win).alias("prev"),
         F.row_number().over(win).alias("rn"),
-        F.max("_k").over(Window.partitionBy("number")).alias("_any"),
-        F.min("_k").over(Window.partitionBy("number")).alias("_first_k"),
+        F.min("_k").over(whole).alias("_first_k"),
+        F.coalesce(F.max("_offset").over(whole), F.lit(0)).alias("_base"),
     ).filter(F.col("_k") == 1)
     has_target = F.col("_first_k") == 0
     k = F.when(has_target, F.col("rn") - 1).otherwise(F.col("rn"))
+    base = F.col("_base")
     images = F.when(
         F.col("prev").isNull(),
-        F.array(F.struct(F.lit("INSERT").alias("action"), F.col("row").alias("img"), F.lit(1).cast("bigint").alias("entry_no"))),
+        F.array(F.struct(F.lit("INSERT").alias("action"), F.col("row").alias("img"), (base + 1).alias("entry_no"))),
     ).otherwise(
         F.array(
             F.struct(F.lit("UPDATE_OLD").alias("action"), F.col("prev").alias("img"),
-                     F.when(has_target, 2 * k - 1).otherwise(2 * k - 2).cast("bigint").alias("entry_no")),
+                     (base + F.when(has_target, 2 * k - 1).otherwise(2 * k - 2)).alias("entry_no")),
             F.struct(F.lit("UPDATE_NEW").alias("action"), F.col("row").alias("img"),
-                     F.when(has_target, 2 * k).otherwise(2 * k - 1).cast("bigint").alias("entry_no")),
+                     (base + F.when(has_target, 2 * k).otherwise(2 * k - 1)).alias("entry_no")),
         )
     )
     e = seq.select("number", "log_time", F.explode(images).alias("i"))
     return e.select(
-        "number", F.col("i.entry_no").alias("entry_no"), F.col("i.action").alias("action"),
+        "number", F.col("i.entry_no").cast("bigint").alias("entry_no"), F.col("i.action").alias("action"),
         *[F.col(f"i.img.{c}").alias(c) for c in VEHICLE_COLUMNS[1:]], "log_time",
     )
 

@@ -74,7 +74,7 @@ class Inputs:
 
     @cached_property
     def latest(self) -> DataFrame:
-        return veh.latest_report(veh.valid_trip_reports(resp.vehicles_xml_scan(self.responses, dedupe=False)))
+        return veh.latest_reports_from_documents(resp.parse_vehicles(self.responses)).dropDuplicates(["response_id"])
 
     @cached_property
     def gate(self) -> DataFrame:

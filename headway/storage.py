@@ -85,3 +85,55 @@ def write_all(jobs: dict[str, "callable"], threads: int = 8) -> dict[str, str]:
     with ThreadPoolExecutor(max_workers=max(1, min(threads, len(jobs)))) as pool:
         futures = {name: pool.submit(fn) for name, fn in jobs.items()}
         return {name: f.result() for name, f in futures.items()}
+
+
+def batch_path(root: str, name: str, batch_id: int) -> str:
+    return f"{root.rstrip('/')}/{name}/batch={batch_id:012d}"
+
+
+def write_batch(df: DataFrame, root: str, name: str, batch_id: int, partition_by: list[str] | None = None) -> str:
+    """Write a micro-batch's output under its batch id.
+
+    A replayed batch overwrites only its own folder, so outputs stay
+    exactly once across restarts.
+    """
+    path = batch_path(root, name, batch_id)
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return path
+
+
+def _batches(spark: SparkSession, root: str, name: str) -> list[tuple[int, str]]:
+    folder = f"{root.rstrip('/')}/{name}"
+    fs, jpath = _fs(spark, folder)
+    if not fs.exists(jpath):
+        return []
+    found = []
+    for status in fs.listStatus(jpath):
+        p = status.getPath()
+        n = p.getName()
+        if status.isDirectory() and n.startswith("batch=") and fs.exists(spark._jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS")):
+            found.append((int(n.split("=", 1)[1]), p.toString()))
+    return sorted(found)
+
+
+def read_before(spark: SparkSession, root: str, name: str, batch_id: int) -> DataFrame | None:
+    """The newest batch output written before ``batch_id`` (a state as of then), or None."""
+    earlier = [p for b, p in _batches(spark, root, name) if b < batch_id]
+    return spark.read.parquet(earlier[-1]) if earlier else None
+
+
+def read_batches(spark: SparkSession, root: str, name: str, schema=None) -> DataFrame | None:
+    """All complete batch outputs of a table, as one DataFrame."""
+    paths = [p for _, p in _batches(spark, root, name)]
+    if not paths:
+        return None
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(*paths)
+
+
+def read_last_batch(spark: SparkSession, root: str, name: str) -> DataFrame | None:
+    found = _batches(spark, root, name)
+    return spark.read.parquet(found[-1][1]) if found else None
