@@ -7,15 +7,22 @@ from pyspark.sql import DataFrame, SparkSession
 from headway.sources.schemas import TABLE_SCHEMAS
 
 
+def table_glob(name: str) -> str:
+    """File pattern of a table: ``<name>.parquet`` plus landed pieces ``<name>-*.parquet``."""
+    return f"{{{name}.parquet,{name}-*.parquet}}"
+
+
 def table_path(folder: str, name: str) -> str:
-    return f"{folder.rstrip('/')}/{name}.parquet"
+    return f"{folder.rstrip('/')}/{table_glob(name)}"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read ``<folder>/<name>.parquet`` with its declared schema.
+    """Read a table of a folder with its declared schema.
 
-    Declaring the schema keeps types stable whatever the writer inferred and
-    lets Parquet prune columns and push filters from the first scan.
+    A table is ``<name>.parquet`` (a file or a folder of parts) and any
+    pieces landed beside it as ``<name>-*.parquet``.  Declaring the schema
+    keeps types stable whatever the writer inferred and lets Parquet prune
+    columns and push filters from the first scan.
     """
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(folder, name))
 

@@ -131,7 +131,8 @@ def read_batches(spark: SparkSession, root: str, name: str, schema=None) -> Data
     if not paths:
         return None
     reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(*paths)
+    df = reader.option("basePath", f"{root.rstrip('/')}/{name}").parquet(*paths)
+    return df.drop("batch")
 
 
 def read_last_batch(spark: SparkSession, root: str, name: str) -> DataFrame | None:

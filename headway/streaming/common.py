@@ -9,17 +9,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from headway.session import prepare, warehouse_root
 from headway.sources.schemas import TABLE_SCHEMAS
+from headway.sources.tables import table_glob
 
 
 def table_stream(spark: SparkSession, folder: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A file stream over ``<folder>/<table>*.parquet`` with the table's declared schema.
+    """A file stream over a table's files in ``folder`` with its declared schema.
 
     Files are picked up in the order they land; each landed file is read
     once.
     """
     reader = (
         spark.readStream.schema(TABLE_SCHEMAS[table])
-        .option("pathGlobFilter", f"{table}*.parquet")
+        .option("pathGlobFilter", table_glob(table))
         .option("latestFirst", "false")
     )
     if max_files_per_trigger:
