@@ -45,7 +45,9 @@ def rebuild_schedule_tables(spark: SparkSession, folder: str) -> DataFrame:
     paths = write_schedule(tables, root)
     stored = {t: spark.read.parquet(p) for t, p in paths.items()}
     refresh_terminal_stops(spark, stored["trips"], stored["stop_times"], root)
-    return stored["stop_times"]
+    keys = list(SCHEDULE_KEYS["stop_times"])
+    rest = [c for c in stored["stop_times"].columns if c not in keys]
+    return stored["stop_times"].select(*keys, *rest)
 
 
 def terminal_stops(spark: SparkSession, folder: str) -> DataFrame:
