@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from headway.functions.ids import all_digits, normalize_id, trimmed
 from headway.functions.time import local_date, report_instant
-from headway.operators import kernels
+from headway.operators import kernels, ordered
 from headway.operators._util import ship_by_value
 from headway.operators.kernels import DEFAULT_CADENCE_S, HISTORY
 
@@ -123,28 +123,35 @@ def recent_reports(latest: DataFrame, n: int = HISTORY, order: list[str] | None
     return r.filter(F.col("rank") <= n).select("vehicle", F.col("rank").cast("int"), "response_id", "last_message_at")
 
 
-def report_cadence(latest: DataFrame, order: list[str] | None = None) -> DataFrame:
+def report_cadence(latest: DataFrame, order: list[str] | None = None,
+                   target_rows: int = ordered.DEFAULT_TARGET_ROWS) -> DataFrame:
     """Cadence after every report: the largest gap among the last ten times.
 
-    Nine gaps at most, floored at 0; 15 s with fewer than two times.
+    Nine gaps at most, floored at 0; 15 s with fewer than two times.  Each
+    row carries its nine preceding times (split-by-range windows, so a hot
+    vehicle spreads over many tasks) and the gaps are computed on that
+    short array.
     """
     order = order or REPORT_ORDER
-    w = Window.partitionBy("vehicle").orderBy(*order)
     t = timed_reports(latest).withColumn("_s", _seconds("last_message_at"))
-    g = t.withColumn("_gap", F.col("_s") - F.lag("_s").over(w))
-    frame = w.rowsBetween(-(HISTORY - 2), 0)
-    m = F.max("_gap").over(frame)
-    return g.select(
+    p = ordered.preceding_values(t, "vehicle", order[0], order, "_s", HISTORY - 1, target_rows)
+    times = F.concat(F.col("_prev"), F.array(F.col("_s")))
+    gaps = F.transform(F.sequence(F.lit(2), F.greatest(F.size(times), F.lit(2))),
+                       lambda i: F.element_at(times, i) - F.element_at(times, i - 1))
+    largest = F.when(F.size(times) < 2, F.lit(None)).otherwise(F.array_max(gaps))
+    return p.select(
         "vehicle", "response_id", "last_message_at",
-        F.when(m.isNull(), F.lit(DEFAULT_CADENCE_S)).otherwise(F.greatest(m, F.lit(0))).cast("bigint").alias("cadence_s"),
+        F.when(largest.isNull(), F.lit(DEFAULT_CADENCE_S)).otherwise(F.greatest(largest, F.lit(0))).cast("bigint").alias("cadence_s"),
     )
 
 
-def report_gaps(latest: DataFrame, order: list[str] | None = None) -> DataFrame:
+def report_gaps(latest: DataFrame, order: list[str] | None = None,
+                target_rows: int = ordered.DEFAULT_TARGET_ROWS) -> DataFrame:
+    """Gap in seconds between each timed report and the vehicle's previous one."""
     order = order or REPORT_ORDER
-    w = Window.partitionBy("vehicle").orderBy(*order)
     t = timed_reports(latest).withColumn("_s", _seconds("last_message_at"))
-    return t.select("vehicle", (F.col("_s") - F.lag("_s").over(w)).alias("gap")).filter(F.col("gap").isNotNull())
+    p = ordered.preceding_values(t, "vehicle", order[0], order, "_s", 1, target_rows)
+    return p.filter(F.size("_prev") == 1).select("vehicle", (F.col("_s") - F.col("_prev")[0]).alias("gap"))
 
 
 def report_gap_quantiles(latest: DataFrame, accuracy: int = 10_000) -> DataFrame:
@@ -270,55 +277,42 @@ def upsert_vehicle_positions(vehicle_info: DataFrame, writes: DataFrame, order:
     return kept.unionByName(last)
 
 
-def vehicle_audit(vehicle_info: DataFrame, writes: DataFrame, order: list[str] | None = None) -> DataFrame:
+def vehicle_audit(vehicle_info: DataFrame, writes: DataFrame, order: list[str] | None = None,
+                  target_rows: int = ordered.DEFAULT_TARGET_ROWS) -> DataFrame:
     """Before and after images of every write, numbered per vehicle.
 
     A vehicle's first write is an INSERT when the table had no row for it;
     every other write gives UPDATE_OLD (the row before) and UPDATE_NEW.
     When the table carries ``entry_count`` (images already logged per
-    vehicle), numbering continues after it.
+    vehicle), numbering continues after it.  Each write finds the write
+    before it and its position through split-by-range windows, so a hot
+    vehicle does not end up in one task.
     """
     order = order or REPORT_ORDER
-    target = normalized_vehicle_info(vehicle_info)
-    offset = F.col("entry_count") if "entry_count" in vehicle_info.columns else F.lit(0)
-    target = target.join(
-        vehicle_info.select(normalize_id("number").alias("number"), offset.cast("bigint").alias("_offset")), "number"
-    ) if "entry_count" in vehicle_info.columns else target.withColumn("_offset", F.lit(0).cast("bigint"))
-    w = write_rows(writes)
     row = F.struct(*VEHICLE_COLUMNS[1:])
-    before = target.select(
-        "number", F.lit(0).alias("_k"), row.alias("row"), "_offset",
-        *[F.lit(None).alias(c) for c in order], F.lit(None).cast("timestamp").alias("log_time"),
-    )
-    after = w.select(
-        "number", F.lit(1).alias("_k"), row.alias("row"), F.lit(None).cast("bigint").alias("_offset"),
-        *order, F.col("fetched_at").alias("log_time"),
+    offset = F.col("entry_count") if "entry_count" in vehicle_info.columns else F.lit(0)
+    target = vehicle_info.select(
+        normalize_id("number").alias("number"), row.alias("_old"), offset.cast("bigint").alias("_base")
     )
-    both = before.unionByName(after)
-    win = Window.partitionBy("number").orderBy("_k", *order)
-    whole = Window.partitionBy("number")
-    seq = both.select(
-        "*",
-        F.lag("row").over(win).alias("prev"),
-        F.row_number().over(win).alias("rn"),
-        F.min("_k").over(whole).alias("_first_k"),
-        F.coalesce(F.max("_offset").over(whole), F.lit(0)).alias("_base"),
-    ).filter(F.col("_k") == 1)
-    has_target = F.col("_first_k") == 0
-    k = F.when(has_target, F.col("rn") - 1).otherwise(F.col("rn"))
-    base = F.col("_base")
+    w = write_rows(writes).select("number", *order, row.alias("row"), F.col("fetched_at").alias("log_time"))
+    p = ordered.preceding_values(w, "number", order[0], order, "row", 1, target_rows, with_position=True)
+    j = p.join(target, "number", "left")
+    has_target = F.col("_old").isNotNull()
+    k = F.col("_pos")
+    base = F.coalesce(F.col("_base"), F.lit(0))
+    prev = F.when(F.size("_prev") == 1, F.col("_prev")[0]).otherwise(F.col("_old"))
     images = F.when(
-        F.col("prev").isNull(),
+        prev.isNull(),
         F.array(F.struct(F.lit("INSERT").alias("action"), F.col("row").alias("img"), (base + 1).alias("entry_no"))),
     ).otherwise(
         F.array(
-            F.struct(F.lit("UPDATE_OLD").alias("action"), F.col("prev").alias("img"),
+            F.struct(F.lit("UPDATE_OLD").alias("action"), prev.alias("img"),
                      (base + F.when(has_target, 2 * k - 1).otherwise(2 * k - 2)).alias("entry_no")),
             F.struct(F.lit("UPDATE_NEW").alias("action"), F.col("row").alias("img"),
                      (base + F.when(has_target, 2 * k).otherwise(2 * k - 1)).alias("entry_no")),
         )
     )
-    e = seq.select("number", "log_time", F.explode(images).alias("i"))
+    e = j.select("number", "log_time", F.explode(images).alias("i"))
     return e.select(
         "number", F.col("i.entry_no").cast("bigint").alias("entry_no"), F.col("i.action").alias("action"),
         *[F.col(f"i.img.{c}").alias(c) for c in VEHICLE_COLUMNS[1:]], "log_time",
@@ -352,8 +346,9 @@ def poll_outcomes(vehicle_status: DataFrame, latest: DataFrame) -> DataFrame:
         F.min_by("fetched_at", "attempt").alias("first_at"),
         F.max(F.when(F.col("status") == "ok", F.col("t"))).alias("poll_max"),
     )
-    w = Window.partitionBy("vehicle").orderBy("first_at", "poll_id").rowsBetween(Window.unboundedPreceding, -1)
-    polls = polls.withColumn("prev_max", F.max("poll_max").over(w)).select("vehicle", "poll_id", "prev_max")
+    polls = ordered.running_max_before(polls, "vehicle", "first_at", ["first_at", "poll_id"], "poll_max").select(
+        "vehicle", "poll_id", F.col("_max_before").alias("prev_max")
+    )
     b = a.join(polls, ["vehicle", "poll_id"])
     fresh = (F.col("status") == "ok") & (F.col("prev_max").isNull() | (F.col("t") > F.col("prev_max")))
     ends = fresh | F.col("status").isin("error", "empty", "no_valid_trip")
