@@ -52,16 +52,17 @@ _ARRIVAL_RE = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{2}) (A
 
 
 def _parse_local(text: Column, pattern: str, with_seconds: bool) -> Column:
-    def part(i: int) -> Column:
-        return F.regexp_extract(text, pattern, i).try_cast("int")
-
-    ok = text.rlike(pattern)
-    half_idx = 7 if with_seconds else 6
-    half = F.regexp_extract(text, pattern, half_idx)
-    secs = part(6) if with_seconds else F.lit(0)
-    minutes = part(5)
-    valid = ok & (minutes < 60) & (secs < 60)
-    inst = _local_instant(part(3), part(1), part(2), _hour24(part(4), half), minutes, secs)
+    """Validate the whole text once, then read its fields from one tokenization."""
+    tokens = F.regexp_extract_all(text, F.lit("([0-9]+|AM|PM)"), 1)
+
+    def num(i: int) -> Column:
+        return F.element_at(tokens, i).try_cast("int")
+
+    half = F.element_at(tokens, 7 if with_seconds else 6)
+    secs = num(6) if with_seconds else F.lit(0)
+    minutes = num(5)
+    valid = text.rlike(pattern) & (minutes < 60) & (secs < 60)
+    inst = _local_instant(num(3), num(1), num(2), _hour24(num(4), half), minutes, secs)
     return F.when(valid, inst)
 
 

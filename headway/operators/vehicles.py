@@ -224,13 +224,15 @@ def vehicles_due(roster: DataFrame, gate: DataFrame, as_of: Column) -> DataFrame
     return j.filter(F.col("due_at").isNull() | (as_of > F.col("due_at"))).select("vehicle", "due_at")
 
 
-def vehicle_tracks(latest: DataFrame, gate: DataFrame) -> DataFrame:
+def vehicle_tracks(latest: DataFrame, gate: DataFrame, target_rows: int = ordered.DEFAULT_TARGET_ROWS) -> DataFrame:
     """Accepted reports per vehicle and local day, numbered in time order."""
     acc = latest.join(gate.select("response_id"), "response_id", "left_semi")
-    d = acc.withColumn("local_date", local_date(F.col("last_message_at")))
-    w = Window.partitionBy("vehicle", "local_date").orderBy("last_message_at", "response_id")
-    return d.select(
-        "vehicle", "local_date", F.row_number().over(w).cast("int").alias("seq"), "response_id",
+    d = acc.withColumn("local_date", local_date(F.col("last_message_at"))).withColumn(
+        "_day_key", F.struct("vehicle", "local_date")
+    )
+    n = ordered.running_position(d, "_day_key", "last_message_at", ["last_message_at", "response_id"], target_rows)
+    return n.select(
+        "vehicle", "local_date", F.col("_pos").cast("int").alias("seq"), "response_id",
         "last_message_at", "latitude", "longitude", "trip_id",
     )
 

@@ -65,7 +65,8 @@ def sweep_order(status: DataFrame) -> DataFrame:
     s = status.filter((F.col("kind") == "arrivals") & F.col("sweep_id").isNotNull()).groupBy("sweep_id").agg(
         F.min("fetched_at").alias("started_at")
     )
-    # One row per sweep (a sweep every 20 minutes): a small, bounded table.
+    # One row per sweep (one every 20 minutes, about 26k a year): a small
+    # table, so numbering it in one ordered window is cheap.
     w = Window.orderBy("started_at", "sweep_id")
     return s.withColumn("sweep_rank", F.row_number().over(w))
 
@@ -138,8 +139,8 @@ def arrivals_sweep_load(spark: SparkSession, folder: str, route: str | None = "3
 
     Statuses and assignment changes are stored once and everything else is
     derived from them: the final trip table, the changed trip rows of every
-    sweep (partitioned by sweep, from which the table after any sweep
-    follows), the per-sweep roster counts, the update counts and the
+    sweep (partitioned by the sweep's local date, from which the table after
+    any sweep follows), the per-sweep roster counts, the update counts and the
     quarantine of unusable arrival responses.
     """
     inp = Inputs(spark, folder)
@@ -150,8 +151,9 @@ def arrivals_sweep_load(spark: SparkSession, folder: str, route: str | None = "3
     final, c = sweep_states(inp.trips_info, changes, sweeps, route)
     paths = storage.write_all({
         "log": lambda: storage.write_version(
-            c.select("sweep_id", "trip_id", "vehicle", "route", "canceled", "fetched_at", "response_id", "pos"),
-            root, "trip_assignment_log", partition_by=["sweep_id"]),
+            c.select("sweep_id", "trip_id", "vehicle", "route", "canceled", "fetched_at", "response_id", "pos",
+                     local_date("started_at").alias("sweep_date")),
+            root, "trip_assignment_log", partition_by=["sweep_date"]),
         "rosters": lambda: storage.write_version(per_sweep_rosters(inp.trips_info, c, sweeps, route), root, "sweep_rosters"),
         "updates": lambda: storage.write_version(arr.sweep_update_counts(arrivals, changes), root, "sweep_update_counts"),
         "quarantine": lambda: storage.write_version(

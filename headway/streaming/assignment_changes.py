@@ -21,9 +21,12 @@ def assignment_change_stream(responses: DataFrame, scope: str = "sweep") -> Data
 
     With scope 'sweep' the state is per (sweep, trip) and expires a day
     (in fetch time) after the key was last seen; landed rows arrive at most
-    hours late, so expiry never changes a result.
+    hours late, so expiry never changes a result.  Copies of a response
+    landing close together are dropped before parsing; a copy landing later
+    is skipped by the state, which remembers the last position processed.
     """
-    scan = resp.arrivals_xml_scan(responses.withWatermark("fetched_at", "12 hours"), dedupe=False)
+    landed = responses.withWatermark("fetched_at", "12 hours").dropDuplicatesWithinWatermark(["response_id"])
+    scan = resp.arrivals_xml_scan(landed, dedupe=False)
     rows = arr.assigned_arrivals(scan, with_canceled=True).filter(F.col("trip_id").isNotNull())
     rows = rows.withColumn("fetched_ms", (F.unix_micros("fetched_at") / 1000).cast("long"))
     keys = ["sweep_id", "trip_id"] if scope == "sweep" else ["trip_id"]
