@@ -1,6 +1,7 @@
 """Column expressions used across operators. All stay inside the JVM."""
 
 from headway.functions.ids import all_digits, normalize_id, numeric_id
+from headway.functions.once import evaluated_once
 from headway.functions.time import (
     LOCAL_OFFSET,
     arrival_instant,
@@ -22,6 +23,7 @@ __all__ = [
     "clock_label",
     "clock_seconds",
     "day_code",
+    "evaluated_once",
     "local_date",
     "local_stamp",
     "normalize_id",

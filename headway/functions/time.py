@@ -51,19 +51,32 @@ _REPORT_RE = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{2}):([0
 _ARRIVAL_RE = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{2}) (AM|PM)$"
 
 
-def _parse_local(text: Column, pattern: str, with_seconds: bool) -> Column:
-    """Validate the whole text once, then read its fields from one tokenization."""
-    tokens = F.regexp_extract_all(text, F.lit("([0-9]+|AM|PM)"), 1)
+_TOKEN_RE = "([0-9]+|AM|PM)"
+
 
+def local_tokens(text: Column) -> Column:
+    """Numbers and AM/PM markers of a local date-time text, in order."""
+    return F.regexp_extract_all(text, F.lit(_TOKEN_RE), 1)
+
+
+def instant_from_tokens(tokens: Column, valid: Column, with_seconds: bool) -> Column:
+    """Local date-time fields (month, day, year, hour, minute[, second], AM/PM) as an instant."""
     def num(i: int) -> Column:
         return F.element_at(tokens, i).try_cast("int")
 
     half = F.element_at(tokens, 7 if with_seconds else 6)
     secs = num(6) if with_seconds else F.lit(0)
     minutes = num(5)
-    valid = text.rlike(pattern) & (minutes < 60) & (secs < 60)
-    inst = _local_instant(num(3), num(1), num(2), _hour24(num(4), half), minutes, secs)
-    return F.when(valid, inst)
+    ok = valid & (minutes < 60) & (secs < 60)
+    return F.when(ok, _local_instant(num(3), num(1), num(2), _hour24(num(4), half), minutes, secs))
+
+
+def _parse_local(text: Column, pattern: str, with_seconds: bool) -> Column:
+    """Validate the whole text once, then read its fields from one tokenization."""
+    return instant_from_tokens(local_tokens(text), text.rlike(pattern), with_seconds)
+
+
+REPORT_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{2}):([0-9]{2}) (AM|PM)$"
 
 
 def report_instant(text: Column | str) -> Column:

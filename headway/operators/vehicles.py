@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from headway.functions.ids import all_digits, normalize_id, trimmed
+from headway.functions.once import evaluated_once
 from headway.functions.time import local_date, report_instant
 from headway.operators import kernels, ordered
 from headway.operators._util import ship_by_value
@@ -68,18 +69,27 @@ def latest_report(valid: DataFrame) -> DataFrame:
 def latest_in_document(vehicles: Column) -> Column:
     """The latest valid report of one response, picked inside its parsed array.
 
-    Works row by row (no grouping), so streams and batch jobs can use it
-    without state or a shuffle.  Valid reports have an all-digit trip;
-    the latest has the greatest message time, a null time losing to any
-    other, and ties go to the lowest position.  Null when none is valid.
+    Works row by row (no grouping), so streams can use it without state.
+    Valid reports have an all-digit trip; the latest has the greatest
+    message time, a null time losing to any other, and ties go to the
+    lowest position.  Null when none is valid.  Lambda bodies get no common
+    subexpression elimination, so each child's time text is tokenized in a
+    first pass and read from the tokens in a second.
     """
-    def typed(v, i):
-        t = report_instant(v["last_message"])
-        trip = trimmed(v["trip"])
+    from headway.functions.time import REPORT_PATTERN, instant_from_tokens, local_tokens
+
+    first = F.transform(vehicles, lambda v, i: F.struct(
+        v.alias("v"), (i + 1).alias("pos"), trimmed(v["trip"]).alias("trip"),
+        local_tokens(v["last_message"]).alias("tk"), v["last_message"].rlike(REPORT_PATTERN).alias("ok"),
+    ))
+
+    def typed(x):
+        v = x["v"]
+        t = instant_from_tokens(x["tk"], x["ok"], True)
         return F.struct(
-            t.isNotNull().alias("has_t"), t.alias("last_message_at"), (-(i + 1)).alias("neg_pos"),
-            F.coalesce(all_digits(trip), F.lit(False)).alias("valid"),
-            trip.try_cast("bigint").alias("trip_id"),
+            t.isNotNull().alias("has_t"), t.alias("last_message_at"), (-x["pos"]).alias("neg_pos"),
+            F.coalesce(all_digits(x["trip"]), F.lit(False)).alias("valid"),
+            x["trip"].try_cast("bigint").alias("trip_id"),
             normalize_id(v["number"]).alias("vehicle"),
             v["driver"].try_cast("bigint").alias("driver"),
             v["latitude"].try_cast("double").alias("latitude"),
@@ -89,7 +99,8 @@ def latest_in_document(vehicles: Column) -> Column:
             v["headsign"].alias("headsign"),
         )
 
-    cands = F.filter(F.transform(vehicles, typed), lambda x: x["valid"])
+    cands = F.filter(F.transform(F.filter(first, lambda x: F.coalesce(all_digits(x["trip"]), F.lit(False))), typed),
+                     lambda x: x["valid"])
     return F.array_max(cands)
 
 
@@ -97,7 +108,7 @@ def latest_reports_from_documents(parsed: DataFrame) -> DataFrame:
     """One latest valid report per parsed vehicle response row (copies kept)."""
     readable = parsed.filter(F.col("status").isin("ok", "empty", "no_valid_trip"))
     r = readable.select(
-        "response_id", "poll_id", "attempt", "fetched_at", latest_in_document(F.col("vehicle")).alias("r")
+        "response_id", "poll_id", "attempt", "fetched_at", evaluated_once(latest_in_document(F.col("vehicle"))).alias("r")
     ).filter(F.col("r").isNotNull())
     return r.select(
         "response_id", (-F.col("r.neg_pos")).cast("int").alias("pos"), "poll_id", "attempt", "fetched_at",

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from headway.functions.ids import all_digits, trimmed
+from headway.functions.once import evaluated_once
 from headway.sources.schemas import ARRIVAL_LEAVES, VEHICLE_LEAVES
 
 _S = T.StringType()
@@ -69,7 +70,7 @@ def parse_arrivals(responses: DataFrame) -> DataFrame:
     """Arrivals responses with ``status``, ``children``, ``stop`` and the ``arrival`` array."""
     r = responses.filter(F.col("kind") == "arrivals")
     doc = F.from_xml(F.col("body"), ARRIVALS_BODY, XML_OPTIONS)
-    p = r.select(*ENVELOPE, "body", doc.alias("doc"))
+    p = r.select(*ENVELOPE, "body", evaluated_once(doc).alias("doc"))
     status = _status("arrivals", F.col("doc"), F.col("doc.arrival"), F.col("body"))
     good = status.isin("ok", "empty", "error")
     return p.select(
@@ -84,7 +85,7 @@ def parse_vehicles(responses: DataFrame) -> DataFrame:
     """Vehicle responses with ``status``, ``children`` and the ``vehicle`` array."""
     r = responses.filter(F.col("kind") == "vehicle")
     doc = F.from_xml(F.col("body"), VEHICLES_BODY, XML_OPTIONS)
-    p = r.select(*ENVELOPE, "body", doc.alias("doc"))
+    p = r.select(*ENVELOPE, "body", evaluated_once(doc).alias("doc"))
     status = _status("vehicle", F.col("doc"), F.col("doc.vehicle"), F.col("body"))
     good = status.isin("ok", "empty", "error", "no_valid_trip")
     return p.select(
