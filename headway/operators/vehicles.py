@@ -104,6 +104,27 @@ def latest_in_document(vehicles: Column) -> Column:
     return F.array_max(cands)
 
 
+def vehicle_documents(parsed: DataFrame) -> DataFrame:
+    """Parsed vehicle responses reduced to envelope, status and latest report ``r``.
+
+    One row per landed row (copies kept); the XML array is dropped, so what
+    follows (removing copies, storing) moves narrow rows only.
+    """
+    readable = F.col("status").isin("ok", "empty", "no_valid_trip")
+    return parsed.select(
+        "response_id", "kind", "request_key", "sweep_id", "poll_id", "attempt", "fetched_at", "status", "children",
+        evaluated_once(F.when(readable, latest_in_document(F.col("vehicle")))).alias("r"),
+    )
+
+
+def reports_of_documents(docs: DataFrame) -> DataFrame:
+    """Latest reports, in report columns, of :func:`vehicle_documents` rows."""
+    return docs.filter(F.col("r").isNotNull()).select(
+        "response_id", (-F.col("r.neg_pos")).cast("int").alias("pos"), "poll_id", "attempt", "fetched_at",
+        *[F.col(f"r.{c}").alias(c) for c in REPORT_COLUMNS[5:]],
+    )
+
+
 def latest_reports_from_documents(parsed: DataFrame) -> DataFrame:
     """One latest valid report per parsed vehicle response row (copies kept)."""
     readable = parsed.filter(F.col("status").isin("ok", "empty", "no_valid_trip"))

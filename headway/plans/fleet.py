@@ -13,6 +13,7 @@ from headway.operators import arrivals as arr
 from headway.operators import vehicles as veh
 from headway.plans.inputs import Inputs, instant
 from headway.session import warehouse_root
+from headway.sources import responses as resp
 
 
 def assignment_changes(spark: SparkSession, folder: str, scope: str = "sweep") -> DataFrame:
@@ -34,7 +35,7 @@ def active_vehicles_on_route(spark: SparkSession, folder: str, route: str | None
 
 def _roster_diff(inp: Inputs, route: str | None) -> DataFrame:
     previous = arr.active_vehicles_on_route(inp.trips_info, route)
-    first = arr.first_sweep(inp.status)
+    first = arr.first_sweep(inp.arrival_status)
     changes = inp.changes("sweep").join(first, "sweep_id", "left_semi")
     state = arr.upsert_trip_assignments(arr.deactivate_trips(inp.trips_info), changes)
     return arr.roster_diff(previous, arr.active_vehicles_on_route(state, route))
@@ -51,8 +52,7 @@ def roster_counts(spark: SparkSession, folder: str, route: str | None = "3") ->
 
 def sweep_update_counts(spark: SparkSession, folder: str, scope: str = "sweep") -> DataFrame:
     inp = Inputs(spark, folder)
-    arrivals = inp.status.filter(F.col("kind") == "arrivals")
-    return arr.sweep_update_counts(arrivals, inp.changes(scope))
+    return arr.sweep_update_counts(inp.arrival_status, inp.changes(scope))
 
 
 def touch_if_changed(spark: SparkSession, folder: str) -> DataFrame:
@@ -145,7 +145,7 @@ def arrivals_sweep_load(spark: SparkSession, folder: str, route: str | None = "3
     """
     inp = Inputs(spark, folder)
     root = warehouse_root(spark)
-    arrivals = storage.store(inp.status.filter(F.col("kind") == "arrivals"), root, "arrivals_status")
+    arrivals = storage.store(inp.arrival_status, root, "arrivals_status")
     changes = storage.store(inp.changes("sweep"), root, "assignment_changes")
     sweeps = sweep_order(arrivals)
     final, c = sweep_states(inp.trips_info, changes, sweeps, route)
@@ -165,8 +165,7 @@ def arrivals_sweep_load(spark: SparkSession, folder: str, route: str | None = "3
 
 def poll_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     inp = Inputs(spark, folder)
-    vs = inp.status.filter(F.col("kind") == "vehicle")
-    return veh.poll_outcomes(vs, inp.latest)
+    return veh.poll_outcomes(inp.vehicle_status, inp.latest)
 
 
 def recent_reports(spark: SparkSession, folder: str, n: int = veh.HISTORY) -> DataFrame:
@@ -234,15 +233,17 @@ def fleet_snapshot(spark: SparkSession, folder: str) -> DataFrame:
 def vehicle_tracking_load(spark: SparkSession, folder: str) -> DataFrame:
     """The vehicle flow in batch; stores the vehicle table, its history and poll outcomes.
 
-    The typed latest report of every response and the gate's accepted set
-    are stored first (they cut the lineage of the XML parse); the vehicle
+    Every distinct response reduced to its status and typed latest report,
+    and the gate's accepted set, are stored first (they cut the lineage of
+    the XML parse, which runs once per body); the vehicle
     table, the history images, poll outcomes and the quarantine are then
     written side by side from them.
     """
     inp = Inputs(spark, folder)
     root = warehouse_root(spark)
-    status = storage.store(inp.status.filter(F.col("kind") == "vehicle"), root, "vehicle_status")
-    reports = storage.store(inp.latest, root, "vehicle_reports")
+    docs = storage.store(inp.vehicle_docs, root, "vehicle_responses")
+    status = docs.select(*resp.ENVELOPE, "status", "children")
+    reports = veh.reports_of_documents(docs)
     gate = storage.store(veh.vehicle_cadence_gate(reports), root, "vehicle_cadence")
     writes = reports.join(gate.select("response_id"), "response_id", "left_semi")
     audit = veh.vehicle_audit(inp.vehicle_info, writes)

@@ -60,9 +60,28 @@ class Inputs:
     def responses(self) -> DataFrame:
         return self.table("responses")
 
+    @cached_property
+    def vehicle_docs(self) -> DataFrame:
+        """One row per distinct vehicle response: envelope, status and latest report.
+
+        Status and latest reports both come from this one parse of each body.
+        """
+        return veh.vehicle_documents(resp.parse_vehicles(self.responses)).dropDuplicates(["response_id"])
+
+    @cached_property
+    def arrival_status(self) -> DataFrame:
+        narrow = resp.ENVELOPE + ["status", "children"]
+        return resp.parse_arrivals(self.responses).select(*narrow).dropDuplicates(["response_id"])
+
+    @cached_property
+    def vehicle_status(self) -> DataFrame:
+        return self.vehicle_docs.select(*resp.ENVELOPE, "status", "children")
+
     @cached_property
     def status(self) -> DataFrame:
-        return resp.response_status(self.responses)
+        """Status of every distinct response (arrivals, vehicle and other kinds)."""
+        other = resp.response_status(self.responses.filter(~F.col("kind").isin("arrivals", "vehicle") | F.col("kind").isNull()))
+        return self.arrival_status.unionByName(self.vehicle_status).unionByName(other)
 
     @cached_property
     def arrivals(self) -> DataFrame:
@@ -74,7 +93,7 @@ class Inputs:
 
     @cached_property
     def latest(self) -> DataFrame:
-        return veh.latest_reports_from_documents(resp.parse_vehicles(self.responses)).dropDuplicates(["response_id"])
+        return veh.reports_of_documents(self.vehicle_docs)
 
     @cached_property
     def gate(self) -> DataFrame:

@@ -63,7 +63,7 @@ def quota_status(spark: SparkSession, folder: str, first_day: dt.date = SPAN_FIR
 
 
 def sweep_coverage(spark: SparkSession, folder: str) -> DataFrame:
-    return arr.sweep_coverage(Inputs(spark, folder).status)
+    return arr.sweep_coverage(Inputs(spark, folder).arrival_status)
 
 
 def report_time(spark: SparkSession, folder: str) -> DataFrame:

@@ -24,7 +24,7 @@ def nearby_stops(spark: SparkSession, folder: str, offset: float = rider.DEFAULT
 
 
 def _board(inp: Inputs, keep_position: bool = False) -> DataFrame:
-    latest = arr.latest_ok_responses(inp.status)
+    latest = arr.latest_ok_responses(inp.arrival_status)
     return arr.arrival_board(latest, arr.arrival_rows(inp.arrivals), keep_position)
 
 
