@@ -19,7 +19,9 @@ SPAN_LAST_DAY = dt.date(2026, 3, 1)
 
 
 def response_status(spark: SparkSession, folder: str) -> DataFrame:
-    return Inputs(spark, folder).status.select("response_id", "kind", "status", "children")
+    """Status and child count of every distinct landed response."""
+    inp = Inputs(spark, folder)
+    return resp.response_status(inp.responses).select("response_id", "kind", "status", "children")
 
 
 def arrivals_xml_scan(spark: SparkSession, folder: str) -> DataFrame:
