@@ -370,14 +370,15 @@ def poll_outcomes(vehicle_status: DataFrame, latest: DataFrame) -> DataFrame:
 
     ``vehicle_status`` has one row per distinct vehicle response.  An 'ok'
     attempt is fresh when its report time is later than every report time of
-    the vehicle's earlier polls.
+    the vehicle's earlier polls.  Responses without a poll id belong to no
+    poll and are left out.
     """
-    a = vehicle_status.select(
+    a = vehicle_status.filter(F.col("poll_id").isNotNull()).select(
         "response_id", "poll_id", "attempt", "fetched_at", "status",
         normalize_id("request_key").alias("vehicle"),
     ).join(latest.select("response_id", F.col("last_message_at").alias("t")), "response_id", "left")
     polls = a.groupBy("vehicle", "poll_id").agg(
-        F.min_by("fetched_at", "attempt").alias("first_at"),
+        F.min_by("fetched_at", F.struct("attempt", "fetched_at")).alias("first_at"),
         F.max(F.when(F.col("status") == "ok", F.col("t"))).alias("poll_max"),
     )
     polls = ordered.running_max_before(polls, "vehicle", "first_at", ["first_at", "poll_id"], "poll_max").select(

@@ -201,3 +201,83 @@ def statuses(folder: str) -> dict[int, tuple[str, int]]:
             status = "ok"
         out[r["response_id"]] = (status, len(kids))
     return out
+
+
+def poll_outcomes(folder: str) -> dict[int, tuple[str, int, str]]:
+    status = statuses(folder)
+    latest = latest_reports(folder)
+    polls = defaultdict(list)
+    for r in responses(folder):
+        if r["kind"] == "vehicle" and r["poll_id"] is not None:
+            polls[r["poll_id"]].append(r)
+    per_vehicle = defaultdict(list)
+    for pid, rows in polls.items():
+        rows.sort(key=lambda r: (r["attempt"], r["fetched_at"]))
+        per_vehicle[norm(rows[0]["request_key"])].append((rows[0]["fetched_at"], pid, rows))
+    out = {}
+    for vehicle, items in per_vehicle.items():
+        items.sort(key=lambda x: (x[0], x[1]))
+        earlier = None
+        for _, pid, rows in items:
+            outcome, used = "exhausted", len(rows)
+            for i, r in enumerate(rows, 1):
+                st = status[r["response_id"]][0]
+                t = latest.get(r["response_id"], {}).get("last_message_at")
+                fresh = st == "ok" and (earlier is None or (t is not None and t > earlier))
+                if fresh or st in ("error", "empty", "no_valid_trip"):
+                    outcome, used = ("accepted" if fresh else "rejected"), i
+                    break
+            out[pid] = (vehicle, used, outcome)
+            times = [latest[r["response_id"]]["last_message_at"] for r in rows
+                     if r["response_id"] in latest and status[r["response_id"]][0] == "ok"
+                     and latest[r["response_id"]]["last_message_at"] is not None]
+            if times:
+                earlier = max(times) if earlier is None else max(earlier, max(times))
+    return out
+
+
+ARRIVAL = re.compile(r"(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2}) (AM|PM)")
+
+
+def arrival_time(date, clock):
+    if date is None or clock is None:
+        return None
+    m = ARRIVAL.fullmatch(f"{date} {clock}")
+    if not m:
+        return None
+    mo, d, y, h, mi, half = m.groups()
+    h, mi = int(h), int(mi)
+    if not 1 <= h <= 12 or mi > 59:
+        return None
+    try:
+        local = dt.datetime(int(y), int(mo), int(d), h % 12 + (12 if half == "PM" else 0), mi, tzinfo=LOCAL)
+    except ValueError:
+        return None
+    return local.astimezone(UTC).replace(tzinfo=None)
+
+
+def arrival_board(folder: str) -> dict[tuple[str, int], tuple[int, int]]:
+    """(stop, position) -> (response_id, arrival id text as int or None)."""
+    status = statuses(folder)
+    best = {}
+    for r in responses(folder):
+        if r["kind"] == "arrivals" and status[r["response_id"]][0] == "ok":
+            k = (r["fetched_at"], r["response_id"])
+            if r["request_key"] not in best or k > best[r["request_key"]][0]:
+                best[r["request_key"]] = (k, r)
+    out = {}
+    for stop, (_, r) in best.items():
+        kids = children(r["body"], "stopTimes", "arrival")[1]
+        rows = [(arrival_time(k.get("date"), k.get("stopTime")), pos) for pos, k in enumerate(kids, 1)]
+        rows.sort(key=lambda x: (x[0] is None, x[0] or dt.datetime.min, x[1]))
+        for position, (_, pos) in enumerate(rows, 1):
+            out[(stop, position)] = (r["response_id"], pos)
+    return out
+
+
+def recent_reports(latest, n=10):
+    out = {}
+    for v, rows in by_vehicle(latest).items():
+        for rank, r in enumerate(reversed(rows[-n:]), 1):
+            out[(v, rank)] = r["response_id"]
+    return out

@@ -50,3 +50,25 @@ def test_response_status(spark, folder):
     expected = brute.statuses(folder)
     got = {r.response_id: (r.status, r.children) for r in resp.response_status(Inputs(spark, folder).responses).collect()}
     assert got == expected
+
+
+def test_poll_outcomes(spark, folder):
+    inp = Inputs(spark, folder)
+    expected = brute.poll_outcomes(folder)
+    got = {r.poll_id: (r.vehicle, r.attempts, r.outcome) for r in veh.poll_outcomes(inp.vehicle_status, inp.latest).collect()}
+    assert got == expected
+
+
+def test_arrival_board(spark, folder):
+    inp = Inputs(spark, folder)
+    board = arr.arrival_board(arr.latest_ok_responses(inp.arrival_status), arr.arrival_rows(inp.arrivals))
+    rows = {(r.response_id, r.arrival_id): r for r in board.collect()}
+    got = {(r.stop, r.position): r.response_id for r in rows.values()}
+    expected = brute.arrival_board(folder)
+    assert got == {k: v[0] for k, v in expected.items()}
+
+
+def test_recent_reports(spark, folder):
+    expected = brute.recent_reports(brute.latest_reports(folder))
+    got = {(r.vehicle, r.rank): r.response_id for r in veh.recent_reports(Inputs(spark, folder).latest).collect()}
+    assert got == expected
