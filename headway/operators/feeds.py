@@ -24,7 +24,13 @@ def row_key(keys: list[str] | tuple[str, ...]) -> Column:
     return F.concat_ws("|", *[F.coalesce(F.col(k).cast("string"), F.lit("")) for k in keys])
 
 
-def table_violations(distinct_rows: DataFrame, table: str) -> DataFrame:
+def keyed_counts(distinct_rows: DataFrame, table: str) -> DataFrame:
+    """Distinct staged rows per feed and non-null key (more than one is a duplicate key)."""
+    keys = list(SCHEDULE_KEYS[table])
+    return distinct_rows.filter(keys_present(keys)).groupBy("feed_id", *keys).agg(F.count(F.lit(1)).alias("n"))
+
+
+def table_violations(distinct_rows: DataFrame, table: str, per_key: DataFrame | None = None) -> DataFrame:
     """Key and length violations of one staged table's distinct rows."""
     keys = list(SCHEDULE_KEYS[table])
     rk = row_key(keys)
@@ -40,15 +46,10 @@ def table_violations(distinct_rows: DataFrame, table: str) -> DataFrame:
         .filter(F.col("v").isNotNull())
         .select("feed_id", F.lit(table).alias("table_name"), "row_key", "v.column_name", "v.rule")
     )
-    dup = (
-        distinct_rows.filter(keys_present(keys))
-        .groupBy("feed_id", *keys)
-        .agg(F.count(F.lit(1)).alias("n"))
-        .filter(F.col("n") > 1)
-        .select(
-            "feed_id", F.lit(table).alias("table_name"), rk.alias("row_key"),
-            F.lit(None).cast("string").alias("column_name"), F.lit("duplicate_key").alias("rule"),
-        )
+    per_key = per_key if per_key is not None else keyed_counts(distinct_rows, table)
+    dup = per_key.filter(F.col("n") > 1).select(
+        "feed_id", F.lit(table).alias("table_name"), rk.alias("row_key"),
+        F.lit(None).cast("string").alias("column_name"), F.lit("duplicate_key").alias("rule"),
     )
     return per_row.unionByName(dup).distinct()
 
@@ -65,21 +66,23 @@ def feed_violations(staged: dict[str, DataFrame]) -> DataFrame:
 
 
 def table_checks(staged: dict[str, DataFrame]) -> DataFrame:
-    """Per feed and staged table: distinct rows, distinct non-null keys, failed flag."""
+    """Per feed and staged table: distinct rows, distinct non-null keys, failed flag.
+
+    The per-key counts serve both the duplicate-key rule and the key count.
+    """
     d = distinct_staged(staged)
     parts = []
     for t in SCHEDULE_TABLES:
         if t not in d:
             continue
-        keys = list(SCHEDULE_KEYS[t])
-        counts = d[t].groupBy("feed_id").agg(
-            F.count(F.lit(1)).alias("staged_rows"),
-            F.count_distinct(F.when(keys_present(keys), F.struct(*keys))).alias("staged_keys"),
-        )
-        bad = table_violations(d[t], t).select("feed_id").distinct().withColumn("failed", F.lit(True))
+        per_key = keyed_counts(d[t], t)
+        rows = d[t].groupBy("feed_id").agg(F.count(F.lit(1)).alias("staged_rows"))
+        keyed = per_key.groupBy("feed_id").agg(F.count(F.lit(1)).alias("staged_keys"))
+        bad = table_violations(d[t], t, per_key).select("feed_id").distinct().withColumn("failed", F.lit(True))
         parts.append(
-            counts.join(bad, "feed_id", "left")
-            .select("feed_id", F.lit(t).alias("table_name"), "staged_rows", "staged_keys",
+            rows.join(keyed, "feed_id", "left").join(bad, "feed_id", "left")
+            .select("feed_id", F.lit(t).alias("table_name"), "staged_rows",
+                    F.coalesce("staged_keys", F.lit(0)).cast("bigint").alias("staged_keys"),
                     F.coalesce("failed", F.lit(False)).alias("failed"))
         )
     return reduce(DataFrame.unionByName, parts)

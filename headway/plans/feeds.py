@@ -112,20 +112,22 @@ def feed_snapshot(spark: SparkSession, folder: str, as_of: str | dt.datetime = "
     inp = Inputs(spark, folder)
     root = warehouse_root(spark)
     suffix = spark.range(1).select(local_stamp(instant(as_of)).alias("s")).first()["s"]
-    parts = []
-    for t in SCHEDULE_TABLES:
-        if any(ch.isdigit() for ch in t):
-            continue
-        cur = inp.current(t)
-        name = f"{t}_{suffix}"
-        path = storage.write_version(cur, root, f"archive/{name}")
-        parts.append(
-            spark.read.parquet(path).agg(F.count(F.lit(1)).alias("row_count")).select(
-                F.lit(t).alias("table_name"), F.lit(name).alias("archive_name"), "row_count"
-            )
+    names = [t for t in SCHEDULE_TABLES if not any(ch.isdigit() for ch in t)]
+
+    def archive(t: str):
+        return lambda: storage.write_version(inp.current(t), root, f"archive/{t}_{suffix}")
+
+    paths = storage.write_all({t: archive(t) for t in names})
+    parts = [
+        spark.read.parquet(paths[t]).agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(t).alias("table_name"), F.lit(f"{t}_{suffix}").alias("archive_name"), "row_count"
         )
-        if empty_sources:
-            storage.write_version(cur.limit(0), root, f"schedule/{t}")
+        for t in names
+    ]
+    if empty_sources:
+        storage.write_all({
+            t: (lambda t=t: storage.write_version(inp.current(t).limit(0), root, f"schedule/{t}")) for t in names
+        })
     return reduce(DataFrame.unionByName, parts)
 
 

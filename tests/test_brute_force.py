@@ -62,8 +62,7 @@ def test_poll_outcomes(spark, folder):
 def test_arrival_board(spark, folder):
     inp = Inputs(spark, folder)
     board = arr.arrival_board(arr.latest_ok_responses(inp.arrival_status), arr.arrival_rows(inp.arrivals))
-    rows = {(r.response_id, r.arrival_id): r for r in board.collect()}
-    got = {(r.stop, r.position): r.response_id for r in rows.values()}
+    got = {(r.stop, r.position): r.response_id for r in board.collect()}
     expected = brute.arrival_board(folder)
     assert got == {k: v[0] for k, v in expected.items()}
 
