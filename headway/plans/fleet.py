@@ -92,8 +92,8 @@ def sweep_states(trips_info: DataFrame, changes: DataFrame, sweeps: DataFrame, r
     return final, c
 
 
-def per_sweep_rosters(trips_info: DataFrame, c: DataFrame, sweeps: DataFrame, route: str | None = "3") -> DataFrame:
-    """Per sweep: updates and the roster change against the previous sweep.
+def sweep_roster_members(trips_info: DataFrame, c: DataFrame, route: str | None = "3") -> DataFrame:
+    """(sweep_rank, vehicle) for every vehicle on the route's roster after each sweep; rank 0 is before the first.
 
     After sweep k the active trips are exactly those changed in k; each
     keeps its first route, so the roster of k is the set of vehicles of
@@ -111,7 +111,17 @@ def per_sweep_rosters(trips_info: DataFrame, c: DataFrame, sweeps: DataFrame, ro
         active = active.filter(F.col("route0") == F.lit(route))
     roster = active.select("sweep_rank", "vehicle").distinct()
     r0 = arr.active_vehicles_on_route(trips_info, route).select(F.lit(0).alias("sweep_rank"), F.col("vehicle_number").alias("vehicle"))
-    rosters = roster.unionByName(r0)
+    return roster.unionByName(r0)
+
+
+def per_sweep_rosters(trips_info: DataFrame, c: DataFrame, sweeps: DataFrame, route: str | None = "3",
+                      rosters: DataFrame | None = None) -> DataFrame:
+    """Per sweep: updates and the roster change against the previous sweep.
+
+    ``rosters`` are the members from :func:`sweep_roster_members` (computed
+    when not given); each sweep's roster is compared with the one before.
+    """
+    rosters = rosters if rosters is not None else sweep_roster_members(trips_info, c, route)
     cur = rosters.filter(F.col("sweep_rank") > 0).select("sweep_rank", F.col("vehicle").alias("v"), F.lit(True).alias("in_c"))
     prev = rosters.select((F.col("sweep_rank") + 1).alias("sweep_rank"), F.col("vehicle").alias("v"), F.lit(True).alias("in_p"))
     j = cur.join(prev, (cur["sweep_rank"] == prev["sweep_rank"]) & cur["v"].eqNullSafe(prev["v"]), "full_outer").select(
@@ -149,12 +159,16 @@ def arrivals_sweep_load(spark: SparkSession, folder: str, route: str | None = "3
     changes = storage.store(inp.changes("sweep"), root, "assignment_changes")
     sweeps = sweep_order(arrivals)
     final, c = sweep_states(inp.trips_info, changes, sweeps, route)
+    members = sweep_roster_members(inp.trips_info, c, route)
     paths = storage.write_all({
         "log": lambda: storage.write_version(
             c.select("sweep_id", "trip_id", "vehicle", "route", "canceled", "fetched_at", "response_id", "pos",
                      local_date("started_at").alias("sweep_date")),
             root, "trip_assignment_log", partition_by=["sweep_date"]),
-        "rosters": lambda: storage.write_version(per_sweep_rosters(inp.trips_info, c, sweeps, route), root, "sweep_rosters"),
+        "rosters": lambda: storage.write_version(per_sweep_rosters(inp.trips_info, c, sweeps, route, members), root,
+                                                 "sweep_rosters"),
+        "members": lambda: storage.write_version(
+            members.join(sweeps, "sweep_rank", "left").select("sweep_id", "sweep_rank", "vehicle"), root, "sweep_roster_members"),
         "updates": lambda: storage.write_version(arr.sweep_update_counts(arrivals, changes), root, "sweep_update_counts"),
         "quarantine": lambda: storage.write_version(
             arrivals.filter(F.col("status").isin("error", "malformed", "no_body")), root, "arrivals_quarantine"),

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from headway import storage
 from headway.operators import arrivals as arr
@@ -24,12 +25,23 @@ def response_status(spark: SparkSession, folder: str) -> DataFrame:
     return resp.response_status(inp.responses).select("response_id", "kind", "status", "children")
 
 
+UNREADABLE = ("no_body", "malformed", "error")
+
+
 def arrivals_xml_scan(spark: SparkSession, folder: str) -> DataFrame:
-    return Inputs(spark, folder).arrivals
+    """One row per arrival of readable arrivals responses; unreadable ones are stored with their status."""
+    inp = Inputs(spark, folder)
+    storage.write_version(inp.arrival_status.filter(F.col("status").isin(*UNREADABLE)), warehouse_root(spark),
+                          "arrivals_quarantine")
+    return inp.arrivals
 
 
 def vehicles_xml_scan(spark: SparkSession, folder: str) -> DataFrame:
-    return Inputs(spark, folder).vehicles
+    """One row per report of readable vehicle responses; unreadable ones are stored with their status."""
+    inp = Inputs(spark, folder)
+    status = resp.response_status(inp.responses.filter(F.col("kind") == "vehicle"))
+    storage.write_version(status.filter(F.col("status").isin(*UNREADABLE)), warehouse_root(spark), "vehicle_quarantine")
+    return inp.vehicles
 
 
 def response_quarantine(spark: SparkSession, folder: str) -> DataFrame:

@@ -21,7 +21,9 @@ def apply_sweeps(spark: SparkSession, root: str, initial: DataFrame, route: str
 
     The trip table before the batch is the one written under the previous
     batch id (or the initial table); sweeps already applied are skipped, so
-    a replayed batch or a sweep landing twice is applied once.
+    a replayed batch or a sweep landing twice is applied once.  Besides the
+    trip table after the batch, the trip rows changed by each sweep are
+    written, from which the table after any single sweep follows.
     """
 
     def run(batch: DataFrame, batch_id: int) -> None:
@@ -42,6 +44,10 @@ def apply_sweeps(spark: SparkSession, root: str, initial: DataFrame, route: str
             "sweep_id", "updates", "added", "removed", "total", F.lit(batch_id).alias("batch_id")
         )
         storage.write_batch(rows, root, "sweep_rosters", batch_id)
+        storage.write_batch(
+            c.select("sweep_id", "trip_id", "vehicle", "route", "canceled", "fetched_at", "response_id", "pos"),
+            root, "trip_assignment_log", batch_id,
+        )
         touched = sweeps.limit(1).count() > 0
         storage.write_batch(final if touched else state, root, "trips_info", batch_id)
         responses.unpersist()

@@ -9,6 +9,7 @@ from headway import storage
 from headway.functions.time import local_date
 from headway.operators import vehicles as veh
 from headway.session import prepare
+from headway.sources import responses as resp
 from headway.sources.tables import read_table
 from headway.streaming.common import drain, stream_root, table_stream
 from headway.streaming.vehicle_cadence import gated, report_stream
@@ -60,8 +61,18 @@ def apply_writes(spark: SparkSession, root: str, initial: DataFrame):
     return run
 
 
+def quarantine_stream(responses: DataFrame) -> DataFrame:
+    """Vehicle responses that cannot be used, with their status (stateless)."""
+    status = resp.parse_vehicles(responses).select("response_id", "request_key", "poll_id", "attempt", "fetched_at", "status")
+    return status.filter(F.col("status").isin("no_body", "malformed", "error"))
+
+
 def stream_vehicle_positions(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Run the vehicle flow over landed responses until drained; return the vehicle table."""
+    """Run the vehicle flow over landed responses until drained; return the vehicle table.
+
+    A second query over the same landed files keeps unusable responses in
+    a quarantine (an exactly-once Parquet sink).
+    """
     prepare(spark)
     root = stream_root(spark, "vehicle_positions", folder)
     initial = read_table(spark, folder, "vehicle_info")
@@ -70,7 +81,13 @@ def stream_vehicle_positions(spark: SparkSession, folder: str, max_files_per_tri
         writes.writeStream.foreachBatch(apply_writes(spark, root, initial))
         .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start()
     )
+    bad = quarantine_stream(table_stream(spark, folder, "responses", max_files_per_trigger).filter(F.col("kind") == "vehicle"))
+    q2 = (
+        bad.writeStream.format("parquet").option("path", f"{root}/quarantine")
+        .option("checkpointLocation", f"{root}/quarantine_checkpoint").trigger(availableNow=True).start()
+    )
     drain(q)
+    drain(q2)
     last = storage.read_last_batch(spark, root, "vehicle_info")
     if last is None:
         return veh.normalized_vehicle_info(initial)
