@@ -24,19 +24,23 @@ def feed_violations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def feed_load_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per registered feed: staged tables and rows, failed tables and overall status."""
     inp = Inputs(spark, folder)
     return fd.feed_load_report(inp.registry, fd.table_checks(inp.staged))
 
 
 def pending_feeds(spark: SparkSession, folder: str) -> DataFrame:
+    """Registered feeds waiting to be loaded (consumed is false)."""
     return fd.pending_feeds(Inputs(spark, folder).registry)
 
 
 def feed_apply_order(spark: SparkSession, folder: str) -> DataFrame:
+    """Pending feeds numbered in the order the load applies them (later wins)."""
     return fd.feed_apply_order(Inputs(spark, folder).registry)
 
 
 def mark_feeds_consumed(spark: SparkSession, folder: str) -> DataFrame:
+    """Registry with consumed set on pending feeds whose staged tables all pass."""
     inp = Inputs(spark, folder)
     return fd.mark_feeds_consumed(inp.registry, fd.table_checks(inp.staged)).select(
         "feed_id", "version", "date", "consumed"
@@ -68,6 +72,7 @@ def merge_feed_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def feed_table_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Trip keys staged by pending feeds classified against the loaded trips."""
     inp = Inputs(spark, folder)
     return fd.feed_table_changes(inp.staged["trips"], inp.registry, "trips")
 

@@ -17,19 +17,23 @@ from headway.sources import responses as resp
 
 
 def assignment_changes(spark: SparkSession, folder: str, scope: str = "sweep") -> DataFrame:
+    """Arrivals whose vehicle differs from the trip's previous one (per sweep or lifetime)."""
     return Inputs(spark, folder).changes(scope)
 
 
 def deactivate_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Trip table with every trip inactive, as at the start of a sweep."""
     return arr.deactivate_trips(Inputs(spark, folder).trips_info)
 
 
 def upsert_trip_assignments(spark: SparkSession, folder: str) -> DataFrame:
+    """Trip table after applying all assignment changes."""
     inp = Inputs(spark, folder)
     return arr.upsert_trip_assignments(inp.trips_info, inp.changes("sweep"))
 
 
 def active_vehicles_on_route(spark: SparkSession, folder: str, route: str | None = "3") -> DataFrame:
+    """Distinct normalized vehicles on active trips of a route (None: all)."""
     return arr.active_vehicles_on_route(Inputs(spark, folder).trips_info, route)
 
 
@@ -47,15 +51,18 @@ def roster_diff(spark: SparkSession, folder: str, route: str | None = "3") -> Da
 
 
 def roster_counts(spark: SparkSession, folder: str, route: str | None = "3") -> DataFrame:
+    """Vehicles added and removed by the first sweep, and the new roster size."""
     return arr.roster_counts(_roster_diff(Inputs(spark, folder), route))
 
 
 def sweep_update_counts(spark: SparkSession, folder: str, scope: str = "sweep") -> DataFrame:
+    """Assignment writes per sweep and stop, per sweep, and overall."""
     inp = Inputs(spark, folder)
     return arr.sweep_update_counts(inp.arrival_status, inp.changes(scope))
 
 
 def touch_if_changed(spark: SparkSession, folder: str) -> DataFrame:
+    """Trip table refreshed only where an assignment really changed."""
     inp = Inputs(spark, folder)
     return arr.touch_if_changed(inp.trips_info, arr.assigned_arrivals(inp.arrivals, with_canceled=True))
 
@@ -178,51 +185,62 @@ def arrivals_sweep_load(spark: SparkSession, folder: str, route: str | None = "3
 
 
 def poll_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """Per vehicle poll: attempts taken and accepted, rejected or exhausted."""
     inp = Inputs(spark, folder)
     return veh.poll_outcomes(inp.vehicle_status, inp.latest)
 
 
 def recent_reports(spark: SparkSession, folder: str, n: int = veh.HISTORY) -> DataFrame:
+    """The last n timed reports of each vehicle, most recent first."""
     return veh.recent_reports(Inputs(spark, folder).latest, n)
 
 
 def report_cadence(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vehicle's cadence after every report: largest gap among the last ten times."""
     return veh.report_cadence(Inputs(spark, folder).latest)
 
 
 def report_gap_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median and 90th percentile of each vehicle's report gaps."""
     return veh.report_gap_quantiles(Inputs(spark, folder).latest)
 
 
 def fresh_reports(spark: SparkSession, folder: str, cadence_s: int = veh.DEFAULT_CADENCE_S) -> DataFrame:
+    """Reports not older than their vehicle's stored message plus cadence."""
     inp = Inputs(spark, folder)
     return veh.fresh_reports(inp.latest, inp.vehicle_info, cadence_s)
 
 
 def vehicle_cadence_gate(spark: SparkSession, folder: str) -> DataFrame:
+    """Reports accepted by the per-vehicle cadence gate, with cadence and due time."""
     return Inputs(spark, folder).gate.drop("fetched_at")
 
 
 def vehicles_due(spark: SparkSession, folder: str, as_of: str | dt.datetime = "2026-02-16T10:00:00Z") -> DataFrame:
+    """Roster vehicles overdue at an instant: never accepted, or past their due time."""
     inp = Inputs(spark, folder)
     roster = arr.active_vehicles_on_route(inp.trips_info, None)
     return veh.vehicles_due(roster, inp.gate, instant(as_of))
 
 
 def vehicle_tracks(spark: SparkSession, folder: str) -> DataFrame:
+    """Accepted positions per vehicle and local day, numbered in time order."""
     inp = Inputs(spark, folder)
     return veh.vehicle_tracks(inp.latest, inp.gate)
 
 
 def daily_fleet_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per local day: vehicles reporting, reports, trips and mean adherence."""
     return veh.daily_fleet_summary(Inputs(spark, folder).latest)
 
 
 def approx_daily_active_vehicles(spark: SparkSession, folder: str) -> DataFrame:
+    """HyperLogLog estimate of reporting vehicles per local day."""
     return veh.approx_daily_active_vehicles(Inputs(spark, folder).latest)
 
 
 def upsert_vehicle_positions(spark: SparkSession, folder: str) -> DataFrame:
+    """Vehicle table after every latest report is written (last write wins)."""
     inp = Inputs(spark, folder)
     return veh.upsert_vehicle_positions(inp.vehicle_info, inp.latest)
 
@@ -236,11 +254,13 @@ def vehicle_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def vehicle_state_from_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Vehicle table rebuilt from its history images and the prior state."""
     inp = Inputs(spark, folder)
     return veh.vehicle_state_from_audit(inp.vehicle_info, veh.vehicle_audit(inp.vehicle_info, inp.latest))
 
 
 def fleet_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored vehicle table as it is."""
     return Inputs(spark, folder).vehicle_info.select(*veh.VEHICLE_COLUMNS)
 
 

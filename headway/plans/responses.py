@@ -52,6 +52,7 @@ def response_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def local_date(spark: SparkSession, folder: str) -> DataFrame:
+    """Local (UTC-10) and UTC day of every distinct response."""
     return usage.response_days(Inputs(spark, folder).responses)
 
 
@@ -77,32 +78,40 @@ def quota_status(spark: SparkSession, folder: str, first_day: dt.date = SPAN_FIR
 
 
 def sweep_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per arrivals sweep: start, stops asked and usable, empty or failed answers."""
     return arr.sweep_coverage(Inputs(spark, folder).arrival_status)
 
 
 def report_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vehicle report's local message time as a UTC instant."""
     return veh.report_times(Inputs(spark, folder).vehicles)
 
 
 def arrival_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Every arrival's date and clock texts as a UTC instant."""
     return arr.arrival_times(Inputs(spark, folder).arrivals)
 
 
 def normalize_fields(spark: SparkSession, folder: str) -> DataFrame:
+    """Normalized route and vehicle texts and a boolean canceled flag per arrival."""
     return arr.normalize_fields(Inputs(spark, folder).arrivals)
 
 
 def assigned_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    """Arrivals naming a real vehicle, with numeric trip and normalized ids."""
     return arr.assigned_arrivals(Inputs(spark, folder).arrivals)
 
 
 def arrival_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Rider view of every parsed arrival: stop, vehicle, instant, route, position."""
     return arr.arrival_rows(Inputs(spark, folder).arrivals)
 
 
 def valid_trip_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed vehicle reports whose trip is a number."""
     return veh.valid_trip_reports(Inputs(spark, folder).vehicles)
 
 
 def latest_report(spark: SparkSession, folder: str) -> DataFrame:
+    """For each vehicle response, its valid report with the latest message time."""
     return Inputs(spark, folder).latest

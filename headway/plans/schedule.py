@@ -57,31 +57,37 @@ def terminal_stops(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def trip_endpoints(spark: SparkSession, folder: str) -> DataFrame:
+    """First and last call (by stop_sequence) of every published trip."""
     inp = Inputs(spark, folder)
     return sch.trip_endpoints(inp.current("trips"), inp.current("stop_times"))
 
 
 def terminal_patterns(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct headsign, stop, shape and sequence of trip first and last calls."""
     inp = Inputs(spark, folder)
     return sch.terminal_patterns(inp.current("trips"), inp.current("stop_times"))
 
 
 def trip_stop_times(spark: SparkSession, folder: str) -> DataFrame:
+    """Every current call joined to its published trip."""
     inp = Inputs(spark, folder)
     return sch.trip_stop_times(inp.current("trips"), inp.current("stop_times"))
 
 
 def stops_served(spark: SparkSession, folder: str) -> DataFrame:
+    """Stops with calls of published trips, with distinct trips and calls."""
     inp = Inputs(spark, folder)
     return sch.stops_served(inp.current("trips"), inp.current("stop_times"), inp.current("stops"))
 
 
 def orphan_calls(spark: SparkSession, folder: str) -> DataFrame:
+    """Calls whose trip or stop is not published: a referential check of the schedule."""
     inp = Inputs(spark, folder)
     return sch.orphan_calls(inp.current("trips"), inp.current("stop_times"), inp.current("stops"))
 
 
 def trip_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Per trip: calls, first departure and last arrival in clock seconds, past-midnight flag."""
     inp = Inputs(spark, folder)
     return sch.trip_spans(inp.current("trips"), inp.current("stop_times"))
 
@@ -131,6 +137,7 @@ def day_code(spark: SparkSession, folder: str) -> DataFrame:
 
 def stops_in_box(spark: SparkSession, folder: str, south: float = 21.30, north: float = 21.32,
                  west: float = -157.87, east: float = -157.85, only_stop: str | None = None) -> DataFrame:
+    """Current stops strictly inside a latitude/longitude box (rider map view)."""
     inp = Inputs(spark, folder)
     return rider.stops_in_box(inp.current("stops"), south, north, west, east, only_stop)
 
