@@ -281,3 +281,71 @@ def recent_reports(latest, n=10):
         for rank, r in enumerate(reversed(rows[-n:]), 1):
             out[(v, rank)] = r["response_id"]
     return out
+
+
+def change_rows(folder: str) -> list[dict]:
+    """Assignment changes (scope sweep) with their values, in arrival order."""
+    rows = []
+    for r in responses(folder):
+        if r["kind"] != "arrivals":
+            continue
+        got = children(r["body"], "stopTimes", "arrival")
+        if not got or got[0] != "read":
+            continue
+        for pos, k in enumerate(got[1], 1):
+            veh = k.get("vehicle")
+            if veh == "???":
+                continue
+            trip = k.get("trip")
+            trip = trip.strip() if trip is not None else None
+            if not trip or not (trip.isascii() and trip.isdigit()):
+                continue
+            rows.append({"order": (r["fetched_at"], r["response_id"], pos), "sweep_id": r["sweep_id"],
+                         "trip_id": int(trip), "vehicle": norm(veh), "route": norm(k.get("route")),
+                         "canceled": (k.get("canceled") or "").strip() == "1",
+                         "fetched_at": r["fetched_at"].astimezone(UTC).replace(tzinfo=None)})
+    rows.sort(key=lambda x: x["order"])
+    last, kept = {}, []
+    for c in rows:
+        key = (c["sweep_id"], c["trip_id"])
+        if key not in last or last[key] != c["vehicle"]:
+            kept.append(c)
+        last[key] = c["vehicle"]
+    return kept
+
+
+def sweep_simulation(folder: str, route: str = "3"):
+    """Apply sweeps one by one; return the final trip table and per-sweep counts."""
+    state = {}
+    for r in pq.read_table(f"{folder}/trips_info.parquet").to_pylist():
+        r = dict(r)
+        r["vehicle_last_updated"] = r["vehicle_last_updated"].astimezone(UTC).replace(tzinfo=None)
+        state[r["trip_id"]] = r
+
+    def roster():
+        return {norm(t["vehicle_number"]) for t in state.values() if t["active"] and t["route"] == route}
+
+    starts = {}
+    for r in responses(folder):
+        if r["kind"] == "arrivals" and r["sweep_id"] is not None:
+            s = starts.get(r["sweep_id"])
+            starts[r["sweep_id"]] = r["fetched_at"] if s is None else min(s, r["fetched_at"])
+    changes = change_rows(folder)
+    counts = {}
+    prev = roster()
+    for sweep in sorted(starts, key=lambda s: (starts[s], s)):
+        for t in state.values():
+            t["active"] = False
+        mine = [c for c in changes if c["sweep_id"] == sweep]
+        for c in mine:
+            t = state.get(c["trip_id"])
+            if t is None:
+                state[c["trip_id"]] = {"trip_id": c["trip_id"], "active": True, "canceled": c["canceled"],
+                                       "route": c["route"], "vehicle_number": c["vehicle"],
+                                       "vehicle_last_updated": c["fetched_at"]}
+            else:
+                t.update(active=True, vehicle_number=c["vehicle"], vehicle_last_updated=c["fetched_at"])
+        cur = roster()
+        counts[sweep] = (len(mine), len(cur - prev), len(prev - cur), len(cur))
+        prev = cur
+    return state, counts

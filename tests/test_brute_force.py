@@ -71,3 +71,17 @@ def test_recent_reports(spark, folder):
     expected = brute.recent_reports(brute.latest_reports(folder))
     got = {(r.vehicle, r.rank): r.response_id for r in veh.recent_reports(Inputs(spark, folder).latest).collect()}
     assert got == expected
+
+
+def test_sweep_load_matches_sweep_by_sweep_simulation(spark, folder):
+    from headway.plans import fleet
+
+    state, counts = brute.sweep_simulation(folder)
+    inp = Inputs(spark, folder)
+    sweeps = fleet.sweep_order(inp.arrival_status)
+    final, c = fleet.sweep_states(inp.trips_info, inp.changes("sweep"), sweeps)
+    got = {r.trip_id: (r.active, r.canceled, r.route, r.vehicle_number, r.vehicle_last_updated) for r in final.collect()}
+    want = {k: (v["active"], v["canceled"], v["route"], v["vehicle_number"], v["vehicle_last_updated"]) for k, v in state.items()}
+    assert got == want
+    rows = fleet.per_sweep_rosters(inp.trips_info, c, sweeps).collect()
+    assert {r.sweep_id: (r.updates, r.added, r.removed, r.total) for r in rows} == counts
