@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from headway import storage
 from headway.functions.time import local_stamp
 from headway.operators import feeds as fd
-from headway.operators import schedule as sch
 from headway.plans.inputs import Inputs, instant
 from headway.plans.schedule import refresh_terminal_stops, write_schedule
 from headway.session import warehouse_root
