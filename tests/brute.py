@@ -349,3 +349,54 @@ def sweep_simulation(folder: str, route: str = "3"):
         counts[sweep] = (len(mine), len(cur - prev), len(prev - cur), len(cur))
         prev = cur
     return state, counts
+
+
+def trips_info(folder: str) -> dict[int, dict]:
+    out = {}
+    for r in pq.read_table(f"{folder}/trips_info.parquet").to_pylist():
+        r = dict(r)
+        r["vehicle_last_updated"] = r["vehicle_last_updated"].astimezone(UTC).replace(tzinfo=None)
+        out[r["trip_id"]] = r
+    return out
+
+
+def upsert_trip_assignments(folder: str) -> dict[int, tuple]:
+    state = trips_info(folder)
+    for c in change_rows(folder):
+        t = state.get(c["trip_id"])
+        if t is None:
+            state[c["trip_id"]] = {"trip_id": c["trip_id"], "active": True, "canceled": c["canceled"], "route": c["route"],
+                                   "vehicle_number": c["vehicle"], "vehicle_last_updated": c["fetched_at"]}
+        else:
+            t.update(active=True, vehicle_number=c["vehicle"], vehicle_last_updated=c["fetched_at"])
+    return {k: (v["active"], v["canceled"], v["route"], v["vehicle_number"], v["vehicle_last_updated"]) for k, v in state.items()}
+
+
+def touch_if_changed(folder: str) -> dict[int, tuple]:
+    """Last assigned arrival per trip against the stored row, nulls equal."""
+    last = {}
+    for r in responses(folder):
+        if r["kind"] != "arrivals":
+            continue
+        got = children(r["body"], "stopTimes", "arrival")
+        if not got or got[0] != "read":
+            continue
+        for pos, k in enumerate(got[1], 1):
+            if k.get("vehicle") == "???":
+                continue
+            trip = k.get("trip")
+            trip = trip.strip() if trip is not None else None
+            if not trip or not (trip.isascii() and trip.isdigit()):
+                continue
+            order = (r["fetched_at"], r["response_id"], pos)
+            if int(trip) not in last or order > last[int(trip)][0]:
+                last[int(trip)] = (order, (True, (k.get("canceled") or "").strip() == "1", norm(k.get("route")),
+                                           norm(k.get("vehicle"))), r["fetched_at"].astimezone(UTC).replace(tzinfo=None))
+    state = trips_info(folder)
+    out = {k: (v["active"], v["canceled"], v["route"], v["vehicle_number"], v["vehicle_last_updated"]) for k, v in state.items()}
+    for trip, (_, new, at) in last.items():
+        old = out.get(trip)
+        if old is not None and old[:4] == new:
+            continue
+        out[trip] = new + (at,)
+    return out

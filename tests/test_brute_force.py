@@ -85,3 +85,16 @@ def test_sweep_load_matches_sweep_by_sweep_simulation(spark, folder):
     assert got == want
     rows = fleet.per_sweep_rosters(inp.trips_info, c, sweeps).collect()
     assert {r.sweep_id: (r.updates, r.added, r.removed, r.total) for r in rows} == counts
+
+
+def test_upsert_trip_assignments(spark, folder):
+    inp = Inputs(spark, folder)
+    got = {r.trip_id: tuple(r)[1:] for r in arr.upsert_trip_assignments(inp.trips_info, inp.changes("sweep")).collect()}
+    assert got == brute.upsert_trip_assignments(folder)
+
+
+def test_touch_if_changed(spark, folder):
+    inp = Inputs(spark, folder)
+    got = {r.trip_id: tuple(r)[1:] for r in arr.touch_if_changed(
+        inp.trips_info, arr.assigned_arrivals(inp.arrivals, with_canceled=True)).collect()}
+    assert got == brute.touch_if_changed(folder)
