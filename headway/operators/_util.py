@@ -23,6 +23,11 @@ def small_side(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame
     return df
 
 
+def is_small(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> bool:
+    """True when ``df`` has at most ``row_limit`` rows (one small counting job)."""
+    return df.limit(row_limit + 1).count() <= row_limit
+
+
 def null_safe_equal(a: DataFrame, b: DataFrame, cols: list[str]):
     cond = None
     for c in cols:

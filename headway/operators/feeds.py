@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from headway.operators._util import small_side
+from headway.operators._util import is_small, small_side
 from headway.operators.schedule import current_table, feed_precedence, keys_present
 from headway.sources.schemas import SCHEDULE_COLUMNS, SCHEDULE_KEYS, SCHEDULE_TABLES, TEXT_LIMITS
 
@@ -65,10 +65,11 @@ def feed_violations(staged: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts).select(*VIOLATION_COLUMNS)
 
 
-def table_checks(staged: dict[str, DataFrame]) -> DataFrame:
+def table_checks(staged: dict[str, DataFrame], violations: DataFrame | None = None) -> DataFrame:
     """Per feed and staged table: distinct rows, distinct non-null keys, failed flag.
 
     The per-key counts serve both the duplicate-key rule and the key count.
+    Pass ``violations`` when they are already computed (for example stored).
     """
     d = distinct_staged(staged)
     parts = []
@@ -78,7 +79,9 @@ def table_checks(staged: dict[str, DataFrame]) -> DataFrame:
         per_key = keyed_counts(d[t], t)
         rows = d[t].groupBy("feed_id").agg(F.count(F.lit(1)).alias("staged_rows"))
         keyed = per_key.groupBy("feed_id").agg(F.count(F.lit(1)).alias("staged_keys"))
-        bad = table_violations(d[t], t, per_key).select("feed_id").distinct().withColumn("failed", F.lit(True))
+        found = (violations.filter(F.col("table_name") == t) if violations is not None
+                 else table_violations(d[t], t, per_key))
+        bad = found.select("feed_id").distinct().withColumn("failed", F.lit(True))
         parts.append(
             rows.join(keyed, "feed_id", "left").join(bad, "feed_id", "left")
             .select("feed_id", F.lit(t).alias("table_name"), "staged_rows",
@@ -201,17 +204,28 @@ def load_precedence(registry: DataFrame, checks: DataFrame, table: str) -> DataF
     return loaded.unionByName(pending)
 
 
-def schedule_load(staged: dict[str, DataFrame], registry: DataFrame, checks: DataFrame | None = None) -> dict[str, DataFrame]:
+def schedule_load(staged: dict[str, DataFrame], registry: DataFrame, checks: DataFrame | None = None,
+                  violations: DataFrame | None = None) -> dict[str, DataFrame]:
     """Apply pending feeds onto the loaded schedule.
 
     Returns the new tables (by name), plus ``report`` (one row per pending
     feed and staged table), ``registry`` (ok feeds marked consumed) and
     ``quarantine`` (violations of pending feeds).  ``checks`` are the
-    per-feed table checks; pass them stored once, since every output
-    depends on them.
+    per-feed table checks and ``violations`` the staged violations; pass
+    them stored once, since every output depends on them.
+
+    Each table's feed precedence has at most one row per registered feed,
+    so one count of the registry bounds all seven broadcasts.
     """
-    checks = checks if checks is not None else table_checks(staged)
-    out = {t: current_table(staged[t], t, small_side(load_precedence(registry, checks, t)), size_checked=True) for t in staged}
+    violations = violations if violations is not None else feed_violations(staged)
+    checks = checks if checks is not None else table_checks(staged, violations)
+    bounded = is_small(registry)
+
+    def precedence(t: str) -> DataFrame:
+        p = load_precedence(registry, checks, t)
+        return F.broadcast(p) if bounded else p
+
+    out = {t: current_table(staged[t], t, precedence(t), size_checked=True) for t in staged}
     pending = registry.filter(F.col("consumed") == F.lit(False)).select("feed_id")
     report = checks.join(pending, "feed_id", "left_semi").select(
         "feed_id", "table_name", "staged_rows",
@@ -220,7 +234,7 @@ def schedule_load(staged: dict[str, DataFrame], registry: DataFrame, checks: Dat
     )
     out["report"] = report
     out["registry"] = mark_feeds_consumed(registry, checks)
-    out["quarantine"] = feed_violations(staged).join(pending, "feed_id", "left_semi")
+    out["quarantine"] = violations.join(pending, "feed_id", "left_semi")
     return out
 
 

@@ -86,8 +86,9 @@ def load_schedule(spark: SparkSession, staged: dict[str, DataFrame], registry: D
     never applies a feed twice; tables are written as new versions and the
     registry last.
     """
-    checks = storage.store(fd.table_checks(staged), root, "feed_table_checks")
-    out = fd.schedule_load(staged, registry, checks)
+    violations = storage.store(fd.feed_violations(staged), root, "feed_violations")
+    checks = storage.store(fd.table_checks(staged, violations), root, "feed_table_checks")
+    out = fd.schedule_load(staged, registry, checks, violations)
     paths = write_schedule({t: out[t] for t in staged}, root)
     side = storage.write_all({
         "quarantine": lambda: storage.write_version(out["quarantine"], root, "feed_quarantine"),

@@ -8,6 +8,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from headway import storage
 from headway.operators import arrivals as arr
 from headway.operators import schedule as sch
 from headway.operators import vehicles as veh
@@ -64,14 +65,20 @@ class Inputs:
     def vehicle_docs(self) -> DataFrame:
         """One row per distinct vehicle response: envelope, status and latest report.
 
-        Status and latest reports both come from this one parse of each body.
+        Status and latest reports both come from this one parse of each body,
+        materialized once so that every branch of a job reads the result.
         """
-        return veh.vehicle_documents(resp.parse_vehicles(self.responses)).dropDuplicates(["response_id"])
+        docs = veh.vehicle_documents(resp.parse_vehicles(self.responses)).dropDuplicates(["response_id"])
+        return storage.materialize(docs)
+
+    @cached_property
+    def arrival_docs(self) -> DataFrame:
+        """One row per distinct arrivals response: envelope, status, stop and parsed arrivals."""
+        return storage.materialize(resp.parse_arrivals(self.responses).dropDuplicates(["response_id"]))
 
     @cached_property
     def arrival_status(self) -> DataFrame:
-        narrow = resp.ENVELOPE + ["status", "children"]
-        return resp.parse_arrivals(self.responses).select(*narrow).dropDuplicates(["response_id"])
+        return self.arrival_docs.select(*resp.ENVELOPE, "status", "children")
 
     @cached_property
     def vehicle_status(self) -> DataFrame:
@@ -85,7 +92,8 @@ class Inputs:
 
     @cached_property
     def arrivals(self) -> DataFrame:
-        return resp.arrivals_xml_scan(self.responses)
+        """One row per arrival of readable arrivals responses (copies already removed)."""
+        return resp.explode_arrivals(self.arrival_docs)
 
     @cached_property
     def vehicles(self) -> DataFrame:

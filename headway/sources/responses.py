@@ -119,21 +119,26 @@ _ARRIVAL_OUT = {
 }
 
 
-def arrivals_xml_scan(responses: DataFrame, dedupe: bool = True) -> DataFrame:
-    """One row per arrival child of readable ('ok' or 'empty') arrivals responses.
-
-    ``dedupe=False`` keeps copies of a response (for streams, which skip
-    them with their own state).
-    """
-    p = parse_arrivals(responses).filter(F.col("status").isin("ok", "empty"))
+def explode_arrivals(parsed: DataFrame) -> DataFrame:
+    """One row per arrival child of parsed readable arrivals responses (from :func:`parse_arrivals`)."""
+    p = parsed.filter(F.col("status").isin("ok", "empty"))
     e = p.select(
         "response_id", "sweep_id", "fetched_at", "stop",
         F.posexplode("arrival").alias("pos0", "a"),
     )
-    out = e.select(
+    return e.select(
         "response_id", "sweep_id", "fetched_at", "stop", (F.col("pos0") + 1).cast("int").alias("pos"),
         *[F.col(f"a.{k}").alias(v) for k, v in _ARRIVAL_OUT.items()],
     )
+
+
+def arrivals_xml_scan(responses: DataFrame, dedupe: bool = True) -> DataFrame:
+    """One row per arrival child of readable ('ok' or 'empty') arrivals responses.
+
+    ``dedupe=False`` keeps copies of a response (for streams, which skip
+    them with their own state).
+    """
+    out = explode_arrivals(parse_arrivals(responses))
     return out.dropDuplicates(["response_id", "pos"]) if dedupe else out
 
 

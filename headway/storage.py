@@ -138,3 +138,20 @@ def read_batches(spark: SparkSession, root: str, name: str, schema=None) -> Data
 def read_last_batch(spark: SparkSession, root: str, name: str) -> DataFrame | None:
     found = _batches(spark, root, name)
     return spark.read.parquet(found[-1][1]) if found else None
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and read it from there.
+
+    Used for parsed responses that several branches of one job read: each
+    branch prunes columns differently, so without this every branch would
+    parse the bodies again.  A reliable checkpoint (not a local one) also
+    survives the loss of executors.
+    """
+    from headway.session import checkpoint_root
+
+    spark = df.sparkSession
+    root = checkpoint_root(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
+    return df.checkpoint(eager=True)
