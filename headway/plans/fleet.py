@@ -275,7 +275,7 @@ def vehicle_tracking_load(spark: SparkSession, folder: str) -> DataFrame:
     """
     inp = Inputs(spark, folder)
     root = warehouse_root(spark)
-    docs = storage.store(inp.vehicle_docs, root, "vehicle_responses")
+    docs = storage.store(inp.vehicle_docs_plan(), root, "vehicle_responses")
     status = docs.select(*resp.ENVELOPE, "status", "children")
     reports = veh.reports_of_documents(docs)
     gate = storage.store(veh.vehicle_cadence_gate(reports), root, "vehicle_cadence")

@@ -61,6 +61,10 @@ class Inputs:
     def responses(self) -> DataFrame:
         return self.table("responses")
 
+    def vehicle_docs_plan(self) -> DataFrame:
+        """The (lazy) plan of :attr:`vehicle_docs`, for jobs that store it themselves."""
+        return veh.vehicle_documents(resp.parse_vehicles(self.responses)).dropDuplicates(["response_id"])
+
     @cached_property
     def vehicle_docs(self) -> DataFrame:
         """One row per distinct vehicle response: envelope, status and latest report.
@@ -68,8 +72,7 @@ class Inputs:
         Status and latest reports both come from this one parse of each body,
         materialized once so that every branch of a job reads the result.
         """
-        docs = veh.vehicle_documents(resp.parse_vehicles(self.responses)).dropDuplicates(["response_id"])
-        return storage.materialize(docs)
+        return storage.materialize(self.vehicle_docs_plan())
 
     @cached_property
     def arrival_docs(self) -> DataFrame:
