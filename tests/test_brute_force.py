@@ -98,3 +98,23 @@ def test_touch_if_changed(spark, folder):
     got = {r.trip_id: tuple(r)[1:] for r in arr.touch_if_changed(
         inp.trips_info, arr.assigned_arrivals(inp.arrivals, with_canceled=True)).collect()}
     assert got == brute.touch_if_changed(folder)
+
+
+def test_approximate_queries_within_tolerance(spark, folder):
+    import math
+    from collections import defaultdict
+
+    inp = Inputs(spark, folder)
+    gaps = defaultdict(list)
+    for r in veh.report_gaps(inp.latest).collect():
+        gaps[r.vehicle].append(r.gap)
+    for r in veh.report_gap_quantiles(inp.latest).collect():
+        g = sorted(gaps[r.vehicle])
+        assert r.gaps == len(g)
+        for q, v in ((0.5, r.p50_s), (0.9, r.p90_s)):
+            target, tol = math.ceil(q * len(g)), max(1, 0.01 * len(g))
+            assert min(abs(i + 1 - target) for i, x in enumerate(g) if x == v) <= tol
+    exact = {r.date: r.vehicles for r in veh.daily_fleet_summary(inp.latest).collect()}
+    est = {r.date: r.vehicles_est for r in veh.approx_daily_active_vehicles(inp.latest).collect()}
+    assert set(est) == set(exact)
+    assert all(abs(est[d] - exact[d]) <= 0.05 * exact[d] for d in exact)
