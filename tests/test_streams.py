@@ -118,3 +118,27 @@ def test_active_roster_stream_one_sweep_per_file(spark, tmp_path, sf0001):
     _, c = fleet.sweep_states(inp.trips_info, inp.changes("sweep"), order)
     batch = fleet.per_sweep_rosters(inp.trips_info, c, order).select(*out.columns)
     assert bag(out) == bag(batch)
+
+
+def test_feed_ingest_one_feed_per_batch(spark, tmp_path, sf001):
+    """Feeds land one at a time in apply order; the final report equals the batch load."""
+    from headway.plans import feeds as feed_jobs
+    from headway.sources.schemas import SCHEDULE_TABLES
+    from headway.streaming import feed_ingest
+
+    folder = tmp_path / "feeds"
+    folder.mkdir()
+    for t in SCHEDULE_TABLES:
+        shutil.copy(f"{sf001}/{t}.parquet", folder / f"{t}.parquet")
+    reg = pq.read_table(f"{sf001}/feed_registry.parquet").to_pylist()
+    pending = sorted([r for r in reg if r["consumed"] is False], key=lambda r: (r["date"], r["version"], r["feed_id"]))
+    others = [r for r in reg if r["consumed"] is not False]
+    schema = pq.read_table(f"{sf001}/feed_registry.parquet").schema
+    import pyarrow as pa
+
+    pieces = ([others] if others else []) + [[r] for r in pending]
+    for i, rows in enumerate(pieces):
+        pq.write_table(pa.Table.from_pylist(rows, schema=schema), folder / f"feed_registry-{i:04d}.parquet")
+    out = feed_ingest.stream_feed_ingest(spark, str(folder), max_files_per_trigger=1)
+    batch = feed_jobs.schedule_feed_load(spark, sf001)
+    assert bag(out) == bag(batch)
