@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from headway import storage
 from headway.functions.time import local_stamp
 from headway.operators import feeds as fd
+from headway.operators import schedule as sch
 from headway.plans.inputs import Inputs, instant
-from headway.plans.schedule import refresh_terminal_stops, write_schedule
+from headway.plans.schedule import write_schedule
 from headway.session import warehouse_root
 from headway.sources.schemas import SCHEDULE_TABLES
 
@@ -90,15 +91,16 @@ def load_schedule(spark: SparkSession, staged: dict[str, DataFrame], registry: D
     checks = storage.store(fd.table_checks(staged, violations), root, "feed_table_checks")
     out = fd.schedule_load(staged, registry, checks, violations)
     paths = write_schedule({t: out[t] for t in staged}, root)
+    stored = {t: spark.read.parquet(p) for t, p in paths.items()}
     side = storage.write_all({
         "quarantine": lambda: storage.write_version(out["quarantine"], root, "feed_quarantine"),
         "report": lambda: storage.write_version(out["report"], root, "feed_load_log"),
+        "terminal_stops": lambda: storage.write_version(
+            sch.terminal_stops(stored["trips"], stored["stop_times"]), root, "terminal_stops"),
     })
-    report_path = side["report"]
-    stored = {t: spark.read.parquet(p) for t, p in paths.items()}
-    refresh_terminal_stops(spark, stored["trips"], stored["stop_times"], root)
+    # The registry is written last: a load stopped before this point runs again in full.
     storage.write_version(out["registry"], root, "feed_registry")
-    return spark.read.parquet(report_path)
+    return spark.read.parquet(side["report"])
 
 
 def schedule_feed_load(spark: SparkSession, folder: str) -> DataFrame:
