@@ -88,6 +88,8 @@ def linked(ids: np.ndarray, sets: list[np.ndarray], limit: int = LIMIT) -> list[
     """(id, least id reachable) over links of at least ``limit`` percent."""
     sizes = np.array([len(s) for s in sets])
     sketches = np.stack([registers(s) for s in sets])
+    codes = np.split(np.unique(np.concatenate(sets), return_inverse=True)[1], np.cumsum(sizes)[:-1])
+    member = np.zeros(max(c.max() for c in codes) + 1, bool)
     rest, out = np.argsort(ids), []
     while len(rest):
         seed, rest = rest[0], rest[1:]
@@ -97,13 +99,13 @@ def linked(ids: np.ndarray, sets: list[np.ndarray], limit: int = LIMIT) -> list[
             n = sizes[at]
             near = np.flatnonzero((100 * np.minimum(n, sizes[rest]) >= limit * np.maximum(n, sizes[rest])))
             near = near[may_reach(sketches[at], sketches[rest[near]], n, sizes[rest[near]], limit / 100 - MARGIN)]
-            reached = []
-            for k in near:
-                other = sets[rest[k]]
-                where = np.minimum(np.searchsorted(sets[at], other), n - 1)
-                common = int((sets[at][where] == other).sum())
-                if 100 * common >= limit * (n + len(other) - common):
-                    reached.append(k)
+            if not len(near):
+                continue
+            member[codes[at]] = True
+            theirs = sizes[rest[near]]
+            common = np.add.reduceat(member[np.concatenate([codes[i] for i in rest[near]])], np.cumsum(theirs) - theirs, dtype=np.int64)
+            member[codes[at]] = False
+            reached = near[100 * common >= limit * (n + theirs - common)]
             found = rest[reached]
             queue += found.tolist()
             out += [(ids[i], ids[seed]) for i in found]
