@@ -28,45 +28,57 @@ from pyspark.sql import functions as F
 from headway.llm.inputs import read
 
 BUCKETS = 1 << 18
-MAX_ROWS = 20_000
+MAX_ROWS = 10_000
 FEATURES = 1500
 CACHED_WORDS = 400_000
 _SENTENCE = re.compile(r"[.!?\n]+")
 _EDGES = ".,;:!?\"'()[]#*$%&|<>-_"
 
 
-def word_runs(word: str) -> list[int]:
-    """Buckets of a word's character runs of 4 to 6, with its ends marked, and of the whole word."""
-    w = f"^{word.strip(_EDGES).lower()[:64]}$"
+def word_runs(word: str) -> set[bytes]:
+    """A word's runs of 4 and 6 bytes, with its ends marked, and the whole word."""
+    w = b"^" + word.strip(_EDGES).lower()[:64].encode() + b"$"
     if len(w) < 5:
-        return []
-    runs = {w[i : i + n] for n in (4, 5, 6) for i in range(len(w) - n + 1)} | {w}
-    return sorted({zlib.crc32(r.encode()) % BUCKETS for r in runs})
+        return set()
+    return {w[i : i + n] for n in (4, 6) for i in range(len(w) - n + 1)} | {w}
+
+
+def _buckets(word: str) -> set[int]:
+    return {zlib.crc32(r) % BUCKETS for r in word_runs(word)}
 
 
 def sentences(text: str | None) -> list[str]:
     return [s for s in _SENTENCE.split(text or "") if s.strip()] or [""]
 
 
+class _WordWeights(dict):
+    """Weight of each word met so far; emptied when it grows too large."""
+
+    def __init__(self, weights: dict[bytes, float]) -> None:
+        super().__init__()
+        self.weights = weights
+
+    def __missing__(self, word: str) -> float:
+        if len(self) > CACHED_WORDS:
+            self.clear()
+        w = self[word] = sum(self.weights[r] for r in word_runs(word) & self.weights.keys())
+        return w
+
+
 @dataclass
 class ToxicityModel:
     bias: float
-    weights: dict[int, float] = field(default_factory=dict)
+    weights: dict[bytes, float] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
-        self._words: dict[str, float] = {}
+        self.words = _WordWeights(self.weights)
 
-    def word(self, word: str) -> float:
-        found = self._words.get(word)
-        if found is None:
-            if len(self._words) > CACHED_WORDS:
-                self._words.clear()
-            found = self._words[word] = sum(self.weights.get(b, 0.0) for b in word_runs(word))
-        return found
+    def __reduce__(self):
+        return ToxicityModel, (self.bias, self.weights)
 
     def sentence_scores(self, text: str | None) -> np.ndarray:
         """Probability of each sentence that it offends."""
-        logits = np.array([sum(map(self.word, set(s.split()))) for s in sentences(text)]) + self.bias
+        logits = np.array([sum(map(self.words.__getitem__, set(s.split()))) for s in sentences(text)]) + self.bias
         return 1 / (1 + np.exp(-np.clip(logits, -40, 40)))
 
     def score(self, text: str | None) -> float:
@@ -83,7 +95,7 @@ def _run_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for text, y in zip(b["text"], b["y"]):
             words = set((text or "").split())
             for w in words - known.keys():
-                known[w] = word_runs(w)
+                known[w] = _buckets(w)
             counts[int(y), list({r for w in words for r in known[w]})] += 1
             if len(known) > CACHED_WORDS:
                 known.clear()
@@ -135,7 +147,17 @@ def fit(labelled: DataFrame, max_rows: int = MAX_ROWS) -> ToxicityModel:
     chosen = _choose(rows, clean, toxic) if clean and toxic else []
     if not chosen:
         return ToxicityModel(float(np.log((toxic + 0.5) / (clean + 1.5))))
-    place = {b: i for i, b in enumerate(chosen)}
+    at_bucket = {b: i for i, b in enumerate(chosen)}
+
+    def runs_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        met: set[str] = set()
+        for b in batches:
+            words = {w for text in b["text"] for w in (text or "").split()} - met
+            met |= words
+            yield pd.DataFrame({"run": list({r for w in words for r in word_runs(w) if zlib.crc32(r) % BUCKETS in at_bucket})})
+
+    # A bucket stands for the few runs that fall into it.
+    place = {bytes(r["run"]): at_bucket[zlib.crc32(r["run"]) % BUCKETS] for r in rows.mapInPandas(runs_of, "run binary").distinct().collect()}
 
     def weighed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known: dict[str, list[int]] = {}
@@ -147,7 +169,7 @@ def fit(labelled: DataFrame, max_rows: int = MAX_ROWS) -> ToxicityModel:
                     runs = []
                     for w in set(s.split()):
                         if w not in known:
-                            known[w] = [place[r] for r in word_runs(w) if r in place]
+                            known[w] = [place[r] for r in word_runs(w) & place.keys()]
                         runs += known[w]
                     if runs:
                         found.append(runs)
@@ -163,7 +185,7 @@ def fit(labelled: DataFrame, max_rows: int = MAX_ROWS) -> ToxicityModel:
     sizes = np.concatenate([np.asarray(x, np.int64) for x in seen["sizes"]])
     runs = np.concatenate([np.asarray(x, np.int64) for x in seen["runs"]])
     theta = _fit(seen["y"].to_numpy(), seen["empty"].to_numpy(), np.repeat(np.arange(len(seen)), per_doc), np.repeat(np.arange(len(sizes)), sizes), runs, len(chosen))
-    return ToxicityModel(float(theta[-1]), {b: float(w) for b, w in zip(chosen, theta)})
+    return ToxicityModel(float(theta[-1]), {r: float(theta[i]) for r, i in place.items()})
 
 
 def toxicity(text: Column, model: ToxicityModel) -> Column:
