@@ -45,7 +45,9 @@ XML_OPTIONS = {
 }
 
 ROOTS = {"arrivals": "stopTimes", "vehicle": "vehicles"}
-_ROOT_RE = r"^\s*(?:<\?xml[^>]*\?>\s*)?<([A-Za-z_][A-Za-z0-9._:-]*)"
+# What may stand around the root element: declarations, comments, a document type.
+_AROUND = r"(?:\s+|<\?[^>]*\?>|<!--(?:(?!-->)[\s\S])*-->|<!DOCTYPE[^>]*>)*"
+_ROOT_RE = rf"^{_AROUND}<([A-Za-z_][A-Za-z0-9._:-]*)"
 
 STATUSES = ("ok", "empty", "error", "no_valid_trip", "malformed", "no_body")
 ENVELOPE = ["response_id", "kind", "request_key", "sweep_id", "poll_id", "attempt", "fetched_at"]
@@ -53,7 +55,8 @@ ENVELOPE = ["response_id", "kind", "request_key", "sweep_id", "poll_id", "attemp
 
 def _status(kind: str, doc: Column, children: Column, body: Column) -> Column:
     root = F.regexp_extract(body, _ROOT_RE, 1)
-    malformed = doc["_corrupt_record"].isNotNull() | (root != F.lit(ROOTS[kind]))
+    ended = body.rlike(rf"(?:</{ROOTS[kind]}\s*>|/>){_AROUND}$")
+    malformed = doc["_corrupt_record"].isNotNull() | (root != F.lit(ROOTS[kind])) | ~ended
     n = F.coalesce(F.size(children), F.lit(0))
     s = (
         F.when(body.isNull(), "no_body")

@@ -13,27 +13,22 @@ from headway.streaming import state_kernels
 from headway.streaming.common import drain, stream_root, table_stream
 
 OUTPUT = "response_id long, pos int, sweep_id long, trip_id long, vehicle string, route string, canceled boolean"
-STATE = "seen boolean, last string, seen_rid long, seen_pos int, max_ms long"
+STATE = "seen boolean, last string, seen_rid long, seen_pos int"
 
 
 def assignment_change_stream(responses: DataFrame, scope: str = "sweep") -> DataFrame:
     """Streaming assignment changes in landing order, with the last vehicle per trip as state.
 
-    With scope 'sweep' the state is per (sweep, trip) and expires a day
-    (in fetch time) after the key was last seen; landed rows arrive at most
-    hours late, so expiry never changes a result.  Copies of a response
-    landing close together are dropped before parsing; a copy landing later
-    is skipped by the state, which remembers the last position processed.
+    With scope 'sweep' the state is per (sweep, trip), else per trip.  It never
+    expires, so rows count however late they land.  Copies of a response are
+    skipped by the state, which remembers the last position processed.
     """
-    landed = responses.withWatermark("fetched_at", "12 hours").dropDuplicatesWithinWatermark(["response_id"])
-    scan = resp.arrivals_xml_scan(landed, dedupe=False)
+    scan = resp.arrivals_xml_scan(responses, dedupe=False)
     rows = arr.assigned_arrivals(scan, with_canceled=True).filter(F.col("trip_id").isNotNull())
-    rows = rows.withColumn("fetched_ms", (F.unix_micros("fetched_at") / 1000).cast("long"))
     keys = ["sweep_id", "trip_id"] if scope == "sweep" else ["trip_id"]
     ship_by_value(state_kernels)
     return rows.groupBy(*keys).applyInPandasWithState(
-        state_kernels.assignment_changes_state, OUTPUT, STATE, "append",
-        GroupStateTimeout.EventTimeTimeout if scope == "sweep" else GroupStateTimeout.NoTimeout,
+        state_kernels.assignment_changes_state, OUTPUT, STATE, "append", GroupStateTimeout.NoTimeout,
     )
 
 

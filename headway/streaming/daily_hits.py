@@ -10,7 +10,8 @@ from headway.functions.time import local_date
 from headway.operators.usage import DAILY_LIMIT, PAUSE_RATIO
 from headway.streaming.common import drain, stream_root, table_stream
 
-LATENESS = "12 hours"
+# Rows may land up to 12 hours late; a row exactly at the watermark would be dropped.
+LATENESS = "18 hours"
 
 
 def daily_hit_stream(responses: DataFrame) -> DataFrame:

@@ -14,8 +14,6 @@ import pandas as pd
 
 from headway.operators.kernels import DEFAULT_CADENCE_S, HISTORY, cadence_of
 
-DAY_MS = 86_400_000
-
 
 def _rows(pdfs: Iterator[pd.DataFrame], keys: list[str]) -> pd.DataFrame:
     frames = [p for p in pdfs if len(p)]
@@ -30,17 +28,14 @@ ASSIGNMENT_OUT = ["response_id", "pos", "sweep_id", "trip_id", "vehicle", "route
 def assignment_changes_state(key, pdfs, state) -> Iterator[pd.DataFrame]:
     """Emit an arrival when its vehicle differs from the trip's previous one.
 
-    State: whether a vehicle was seen, the last vehicle, the last
-    (response_id, pos) processed and the latest fetch time (for expiry).
+    State: whether a vehicle was seen, the last vehicle, the and the last
+    (response_id, pos) processed.
     """
-    if state.hasTimedOut:
-        state.remove()
-        return
     rows = _rows(pdfs, ["response_id", "pos"])
     if state.exists:
-        seen, last, seen_rid, seen_pos, max_ms = state.get
+        seen, last, seen_rid, seen_pos = state.get
     else:
-        seen, last, seen_rid, seen_pos, max_ms = False, None, -1, -1, 0
+        seen, last, seen_rid, seen_pos = False, None, -1, -1
     keep = []
     for i, r in enumerate(rows.itertuples(index=False)):
         rid, pos = int(r.response_id), int(r.pos)
@@ -50,10 +45,7 @@ def assignment_changes_state(key, pdfs, state) -> Iterator[pd.DataFrame]:
         if not seen or v != last:
             keep.append(i)
         seen, last, seen_rid, seen_pos = True, v, rid, pos
-        max_ms = max(max_ms, int(r.fetched_ms))
-    state.update((seen, last, seen_rid, seen_pos, max_ms))
-    if max_ms:
-        state.setTimeoutTimestamp(max_ms + DAY_MS)
+    state.update((seen, last, seen_rid, seen_pos))
     if keep:
         yield rows.iloc[keep][ASSIGNMENT_OUT]
 

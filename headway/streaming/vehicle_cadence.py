@@ -20,11 +20,10 @@ GATE_OUTPUT = "vehicle string, response_id long, _t long, cadence_s long"
 def report_stream(responses: DataFrame) -> DataFrame:
     """Latest valid report of every landed vehicle response, picked row by row.
 
-    Copies landing within the allowed lateness are dropped here; later ones
-    are skipped by the gate's state (it remembers the last response seen).
+    Rows count however late they land.  Copies of a response are skipped by
+    the gate's state, which remembers the last response seen.
     """
-    landed = responses.withWatermark("fetched_at", "12 hours").dropDuplicatesWithinWatermark(["response_id"])
-    latest = veh.latest_reports_from_documents(resp.parse_vehicles(landed))
+    latest = veh.latest_reports_from_documents(resp.parse_vehicles(responses))
     return veh.timed_reports(latest)
 
 

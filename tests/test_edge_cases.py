@@ -128,6 +128,19 @@ def test_response_status_labels(spark):
     assert q == {(1, "error"), (4, "malformed"), (5, "malformed"), (6, "no_body"), (7, "duplicate")}
 
 
+def test_response_status_around_the_root(spark):
+    """Prolog, comments and space may surround the root element; other text may not."""
+    bodies = {
+        1: '<?xml version="1.0"?>\n<!-- made up > for the test -->\n<!DOCTYPE vehicles>\n' + VEHICLE_OK,
+        2: VEHICLE_OK + "\n<!-- end -->\n",
+        3: VEHICLE_OK + "text after the end",
+        4: VEHICLE_OK + "<other></other>",
+    }
+    df = responses_df(spark, [(i, "vehicle", "020", None, i, 1, ts(12), b) for i, b in bodies.items()])
+    got = {r.response_id: r.status for r in resp.response_status(df).collect()}
+    assert got == {1: "ok", 2: "ok", 3: "malformed", 4: "malformed"}
+
+
 def test_latest_report_prefers_time_then_first_position(spark):
     df = responses_df(spark, [(1, "vehicle", "020", None, 1, 1, ts(12), VEHICLE_OK)])
     row = veh.latest_reports_from_documents(resp.parse_vehicles(df)).collect()

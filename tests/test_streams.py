@@ -80,6 +80,26 @@ def test_vehicle_cadence_stream(spark, landing):
     assert out.count() == out.select("response_id").distinct().count()
 
 
+def test_rows_count_however_late_they_land(spark, landing, tmp_path):
+    """Made-up lateness: the last files hold responses fetched 13 and 48 hours before the others."""
+    import pyarrow as pa
+
+    folder, parts = landing
+    for t in ("vehicle_info", "trips_info", "feed_registry"):
+        shutil.copy(folder / f"{t}.parquet", tmp_path)
+    late = []
+    for part, hours in zip(parts, (0, 0, 13, 48)):
+        k = part.column_names.index("fetched_at")
+        at = pc.subtract(part["fetched_at"], pa.scalar(hours * 3600 * 10**6, pa.duration("us")))
+        late.append(part.set_column(k, "fetched_at", at.cast(part.schema.field(k).type)))
+    land(tmp_path, late, PARTS)
+    inp = Inputs(spark, str(tmp_path))
+    gated = vehicle_cadence.stream_vehicle_cadence(spark, str(tmp_path), max_files_per_trigger=1)
+    assert bag(gated) == bag(veh.vehicle_cadence_gate(inp.latest, order=["response_id"]).select(*gated.columns))
+    changes = assignment_changes.stream_assignment_changes(spark, str(tmp_path), max_files_per_trigger=1)
+    assert bag(changes) == bag(arr.assignment_changes(inp.arrivals, "sweep", order=["response_id", "pos"]).select(*changes.columns))
+
+
 def test_vehicle_positions_stream(spark, landing):
     folder, parts = landing
     out = run_in_two_steps(folder, parts, lambda: vehicle_positions.stream_vehicle_positions(
