@@ -24,7 +24,7 @@ from headway.llm.inputs import read, tokenizer_file
 from headway.llm.secrets import SPLIT_PATTERN, encoding
 
 LONG_PIECE = 256
-CACHED_WORDS = 300_000
+CACHED_WORDS = 1_000_000
 WORDS_A_QUERY = 20_000
 
 MERGED_TOKENS = """
