@@ -180,61 +180,73 @@ def feed_passes(checks: DataFrame) -> DataFrame:
 def mark_feeds_consumed(registry: DataFrame, checks: DataFrame) -> DataFrame:
     """Registry with consumed set on pending feeds whose every staged table passed."""
     ok = feed_passes(checks)
-    return registry.join(small_side(ok), "feed_id", "left").select(
+    return registry.join(ok, "feed_id", "left").select(
         *[c for c in registry.columns if c != "consumed"],
         F.when((F.col("consumed") == F.lit(False)) & F.col("ok").isNotNull(), F.lit(True))
         .otherwise(F.col("consumed")).alias("consumed"),
     ).select(*registry.columns)
 
 
-def load_precedence(registry: DataFrame, checks: DataFrame, table: str) -> DataFrame:
-    """Feeds that shape a table after a load, with their precedence.
+def next_merges(registry: DataFrame, checks: DataFrame, merged: DataFrame | None = None, load: int = 1) -> DataFrame:
+    """All merges up to and with this load: (feed_id, table_name, load).
 
-    Loaded (consumed) feeds come first in feed order, then the pending feeds
-    whose staged table passed validation, also in feed order; a later feed
-    replaces the rows of an earlier one key by key.
+    A load merges each staged table of a pending feed that passed validation,
+    unless an earlier load did; ``merged`` holds the merges of earlier loads.
     """
-    loaded = registry.filter(F.col("consumed") == F.lit(True)).select(
-        "feed_id", F.struct(F.lit(0).alias("phase"), "date", "version", "feed_id").alias("precedence")
-    )
-    passing = checks.filter((F.col("table_name") == table) & ~F.col("failed")).select("feed_id")
-    pending = registry.filter(F.col("consumed") == F.lit(False)).join(passing, "feed_id", "left_semi").select(
-        "feed_id", F.struct(F.lit(1).alias("phase"), "date", "version", "feed_id").alias("precedence")
+    passing = checks.filter(~F.col("failed")).join(pending_feeds(registry), "feed_id", "left_semi").select("feed_id", "table_name")
+    if merged is None:
+        return passing.withColumn("load", F.lit(load))
+    new = passing.join(merged, ["feed_id", "table_name"], "left_anti").withColumn("load", F.lit(load))
+    return merged.select(*new.columns).unionByName(new)
+
+
+def load_precedence(registry: DataFrame, merges: DataFrame, table: str, since: int = 0) -> DataFrame:
+    """Feeds that shape a table, with their precedence: a later one replaces an earlier one's rows key by key.
+
+    Feeds that came loaded are first, then what each load merged; within
+    each, by date, version and feed_id.  ``since`` leaves out loads before it.
+    """
+    of_table = merges.filter(F.col("table_name") == table).select("feed_id", "load")
+    load = F.coalesce("load", F.when(F.col("consumed") == F.lit(True), 0))
+    return registry.join(of_table, "feed_id", "left").filter(load >= since).select(
+        "feed_id", F.struct(load.alias("load"), "date", "version", "feed_id").alias("precedence")
     )
-    return loaded.unionByName(pending)
 
 
-def schedule_load(staged: dict[str, DataFrame], registry: DataFrame, checks: DataFrame | None = None,
-                  violations: DataFrame | None = None) -> dict[str, DataFrame]:
+def schedule_load(staged: dict[str, DataFrame], registry: DataFrame, checks: DataFrame, violations: DataFrame,
+                  merges: DataFrame, load: int = 1, current: dict[str, DataFrame] | None = None) -> dict[str, DataFrame]:
     """Apply pending feeds onto the loaded schedule.
 
     Returns the new tables (by name), plus ``report`` (one row per pending
     feed and staged table), ``registry`` (ok feeds marked consumed) and
-    ``quarantine`` (violations of pending feeds).  ``checks`` are the
-    per-feed table checks and ``violations`` the staged violations; pass
-    them stored once, since every output depends on them.
+    ``quarantine`` (violations of pending feeds).  ``checks`` and
+    ``violations`` are those of the pending feeds, ``merges`` comes from
+    :func:`next_merges`; pass them stored, since every output depends on them.
+
+    With ``current`` tables, only what this load merges is read from the
+    staged rows and upserted onto them; without, the tables are built from
+    the staged rows of all feeds that shape them.
 
     Each table's feed precedence has at most one row per registered feed,
     so one count of the registry bounds all seven broadcasts.
     """
-    violations = violations if violations is not None else feed_violations(staged)
-    checks = checks if checks is not None else table_checks(staged, violations)
     bounded = is_small(registry)
 
-    def precedence(t: str) -> DataFrame:
-        p = load_precedence(registry, checks, t)
-        return F.broadcast(p) if bounded else p
+    def table(t: str) -> DataFrame:
+        order = load_precedence(registry, merges, t, since=load if current else 0)
+        new = current_table(staged[t], t, F.broadcast(order) if bounded else order, size_checked=True)
+        if not current:
+            return new
+        return merge_keyed(current[t], new, list(SCHEDULE_KEYS[t])).select(*new.columns)
 
-    out = {t: current_table(staged[t], t, precedence(t), size_checked=True) for t in staged}
-    pending = registry.filter(F.col("consumed") == F.lit(False)).select("feed_id")
-    report = checks.join(pending, "feed_id", "left_semi").select(
+    out = {t: table(t) for t in staged}
+    out["report"] = checks.join(pending_feeds(registry), "feed_id", "left_semi").select(
         "feed_id", "table_name", "staged_rows",
         F.when(F.col("failed"), F.lit(0).cast("bigint")).otherwise(F.col("staged_keys")).alias("upserted_rows"),
         F.when(F.col("failed"), "failed").otherwise("ok").alias("status"),
     )
-    out["report"] = report
     out["registry"] = mark_feeds_consumed(registry, checks)
-    out["quarantine"] = violations.join(pending, "feed_id", "left_semi")
+    out["quarantine"] = violations
     return out
 
 

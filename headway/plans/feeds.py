@@ -12,6 +12,7 @@ from headway import storage
 from headway.functions.time import local_stamp
 from headway.operators import feeds as fd
 from headway.operators import schedule as sch
+from headway.operators._util import small_side
 from headway.plans.inputs import Inputs, instant
 from headway.plans.schedule import write_schedule
 from headway.session import warehouse_root
@@ -77,19 +78,34 @@ def feed_table_changes(spark: SparkSession, folder: str) -> DataFrame:
     return fd.feed_table_changes(inp.staged["trips"], inp.registry, "trips")
 
 
-def load_schedule(spark: SparkSession, staged: dict[str, DataFrame], registry: DataFrame, root: str) -> DataFrame:
+def load_schedule(spark: SparkSession, staged: dict[str, DataFrame], registry: DataFrame, root: str,
+                  go_on: bool = False, rebuild: bool = False) -> DataFrame:
     """Run the schedule load and write everything it produces.
 
-    Writes the seven tables, the quarantined violations, the registry with
-    ok feeds marked consumed, the per-feed report and the terminal stops.
-    The new state is derived from the staged rows and the registry alone,
-    so a job stopped half way and run again recomputes the same state and
-    never applies a feed twice; tables are written as new versions and the
-    registry last.
+    Writes the seven tables, the quarantined violations, which feed's tables
+    were merged by which load, the per-feed report, the terminal stops and
+    the registry with ok feeds marked consumed.  Only pending feeds are validated.
+
+    With ``go_on``, the load continues from what earlier loads stored below
+    ``root``: it merges onto their tables, and never a feed's table that one
+    of them has merged.  Add ``rebuild`` when the registry gained feeds that
+    came loaded: the tables are then built anew, in the same order of merges.
+
+    Tables are written as new versions, merges after them and the registry
+    last.  A load stopped half way and run again merges the same rows again,
+    which changes nothing.
     """
-    violations = storage.store(fd.feed_violations(staged), root, "feed_violations")
-    checks = storage.store(fd.table_checks(staged, violations), root, "feed_table_checks")
-    out = fd.schedule_load(staged, registry, checks, violations)
+    merged = storage.read_latest(spark, root, "feed_merges") if go_on else None
+    load = 1 if merged is None else (merged.agg(F.max("load")).first()[0] or 0) + 1
+    current = None
+    if merged is not None and not rebuild:
+        current = {t: storage.read_latest(spark, root, f"schedule/{t}") for t in staged}
+    pending = small_side(fd.pending_feeds(registry).select("feed_id"))
+    waiting = {t: rows.join(pending, "feed_id", "left_semi") for t, rows in staged.items()}
+    violations = storage.store(fd.feed_violations(waiting), root, "feed_violations")
+    checks = storage.store(fd.table_checks(waiting, violations), root, "feed_table_checks")
+    merges = fd.next_merges(registry, checks, merged, load)
+    out = fd.schedule_load(staged, registry, checks, violations, merges, load, current)
     paths = write_schedule({t: out[t] for t in staged}, root)
     stored = {t: spark.read.parquet(p) for t, p in paths.items()}
     side = storage.write_all({
@@ -98,7 +114,7 @@ def load_schedule(spark: SparkSession, staged: dict[str, DataFrame], registry: D
         "terminal_stops": lambda: storage.write_version(
             sch.terminal_stops(stored["trips"], stored["stop_times"]), root, "terminal_stops"),
     })
-    # The registry is written last: a load stopped before this point runs again in full.
+    storage.write_version(merges, root, "feed_merges")
     storage.write_version(out["registry"], root, "feed_registry")
     return spark.read.parquet(side["report"])
 

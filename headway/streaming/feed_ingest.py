@@ -18,9 +18,9 @@ OUTPUT = "feed_id long, table_name string, staged_rows long, upserted_rows long,
 def ingest_feeds(spark: SparkSession, root: str, folder: str):
     """foreachBatch body: add arrived registry rows and load every pending feed not yet ok.
 
-    The load derives the new state from the staged rows and the registry,
-    so a replayed batch writes the same tables again and never applies a
-    feed twice; ok feeds leave the batch marked consumed.
+    Each load goes on from the tables of the one before and merges only what
+    none has merged yet, so a replayed batch changes nothing; ok feeds leave
+    the batch marked consumed.  Feeds that land already loaded go below all merges.
     """
     staged = {t: read_table(spark, folder, t) for t in SCHEDULE_TABLES}
 
@@ -29,7 +29,8 @@ def ingest_feeds(spark: SparkSession, root: str, folder: str):
         arrived = batch.dropDuplicates(["feed_id"])
         registry = arrived if prev is None else prev.join(arrived.select("feed_id"), "feed_id", "left_anti").unionByName(arrived)
         registry = storage.store(registry, root, f"feed_registry_input/batch={batch_id:012d}")
-        report = load_schedule(spark, staged, registry, f"{root}/load")
+        came_loaded = bool(arrived.filter("consumed").take(1))
+        report = load_schedule(spark, staged, registry, f"{root}/load", go_on=True, rebuild=came_loaded)
         storage.write_batch(report.withColumn("batch_id", F.lit(batch_id)), root, "feed_load_log", batch_id)
         new_registry = storage.read_latest(spark, f"{root}/load", "feed_registry")
         storage.write_batch(new_registry, root, "feed_registry", batch_id)

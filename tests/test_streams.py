@@ -144,7 +144,10 @@ def test_feed_ingest_one_feed_per_batch(spark, tmp_path, sf001):
     """Feeds land one at a time in apply order; the final report equals the batch load."""
     from headway.plans import feeds as feed_jobs
     from headway.sources.schemas import SCHEDULE_TABLES
+    from headway import storage
+    from headway.session import warehouse_root
     from headway.streaming import feed_ingest
+    from headway.streaming.common import stream_root
 
     folder = tmp_path / "feeds"
     folder.mkdir()
@@ -162,3 +165,7 @@ def test_feed_ingest_one_feed_per_batch(spark, tmp_path, sf001):
     out = feed_ingest.stream_feed_ingest(spark, str(folder), max_files_per_trigger=1)
     batch = feed_jobs.schedule_feed_load(spark, sf001)
     assert bag(out) == bag(batch)
+    loads = f"{stream_root(spark, 'feed_ingest', str(folder))}/load"
+    for t in SCHEDULE_TABLES:
+        landed, loaded = (storage.read_latest(spark, root, f"schedule/{t}") for root in (loads, warehouse_root(spark)))
+        assert bag(landed.select(*loaded.columns)) == bag(loaded), t
