@@ -28,14 +28,6 @@ def is_small(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> bool:
     return df.limit(row_limit + 1).count() <= row_limit
 
 
-def null_safe_equal(a: DataFrame, b: DataFrame, cols: list[str]):
-    cond = None
-    for c in cols:
-        e = a[c].eqNullSafe(b[c])
-        cond = e if cond is None else cond & e
-    return cond
-
-
 def ship_by_value(module: ModuleType) -> None:
     """Send a kernel module's code with each task instead of importing it there."""
     cloudpickle.register_pickle_by_value(module)

@@ -29,15 +29,6 @@ def daily_api_hits(responses: DataFrame) -> DataFrame:
     return requests(responses).groupBy(local_date("fetched_at").alias("date")).agg(F.count(F.lit(1)).alias("hits"))
 
 
-def add_hits(existing: DataFrame | None, new: DataFrame) -> DataFrame:
-    """Add new daily counts to a stored counter table keyed by date."""
-    if existing is None:
-        return new
-    return existing.select("date", "hits").unionByName(new.select("date", "hits")).groupBy("date").agg(
-        F.sum("hits").alias("hits")
-    )
-
-
 def limit_reached(count_col, limit: int = DAILY_LIMIT, ratio: float = PAUSE_RATIO):
     """True once the day's count reaches the pause threshold (limit * ratio)."""
     return F.col(count_col) >= F.lit(limit * ratio)

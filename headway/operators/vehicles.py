@@ -220,11 +220,25 @@ _GATE_SCHEMA = T.StructType([
 ])
 
 
-def vehicle_cadence_gate(latest: DataFrame, order: list[str] | None = None) -> DataFrame:
+def rising_reports(reports: DataFrame, order: list[str], target_rows: int = ordered.DEFAULT_TARGET_ROWS) -> DataFrame:
+    """Reports whose time, in whole seconds, is later than that of every earlier report of their vehicle.
+
+    The gate accepts no other: accepted times lie at least the default cadence
+    apart, so the earliest acceptable time only rises.  What is left has at
+    most one row per vehicle and second, however many rows landed.
+    """
+    timed = reports.withColumn("_s", _seconds("last_message_at"))
+    seen = ordered.running_max_before(timed, "vehicle", order[0], order, "_s", target_rows)
+    return seen.filter(F.col("_max_before").isNull() | (F.col("_s") > F.col("_max_before"))).drop("_s", "_max_before")
+
+
+def vehicle_cadence_gate(latest: DataFrame, order: list[str] | None = None,
+                         target_rows: int = ordered.DEFAULT_TARGET_ROWS) -> DataFrame:
     """Replay the per-vehicle cadence gate over timed reports.
 
     The gate is recursive (acceptance depends on the cadence, which depends
-    on what was accepted), so no window expresses it.  Reports are hashed by
+    on what was accepted), so no window expresses it.  Windows first leave
+    out what it can never accept (:func:`rising_reports`).  The rest is hashed by
     vehicle, sorted by (vehicle, order) inside each partition and streamed
     through a vectorized Python iterator; only the current vehicle's last
     ten accepted times are held in memory, and rows carry their own times
@@ -235,7 +249,7 @@ def vehicle_cadence_gate(latest: DataFrame, order: list[str] | None = None) -> D
         "vehicle", "response_id", "fetched_at", "last_message_at",
         F.unix_micros("last_message_at").alias("_t"), F.unix_micros("fetched_at").alias("_f"),
     )
-    sorted_rows = t.repartition("vehicle").sortWithinPartitions("vehicle", *order)
+    sorted_rows = rising_reports(t, order, target_rows).repartition("vehicle").sortWithinPartitions("vehicle", *order)
     ship_by_value(kernels)
     acc = sorted_rows.select("vehicle", "response_id", "_t", "_f").mapInPandas(kernels.gate_batches, _GATE_SCHEMA)
     at = F.timestamp_micros("_t")
@@ -307,7 +321,7 @@ def upsert_vehicle_positions(vehicle_info: DataFrame, writes: DataFrame, order:
         "number", *[F.col(f"r.{c}").alias(c) for c in VEHICLE_COLUMNS[1:]]
     )
     target = normalized_vehicle_info(vehicle_info)
-    kept = target.join(last.select("number"), "number", "left_anti")
+    kept = target.join(last.select("number"), target["number"].eqNullSafe(last["number"]), "left_anti")
     return kept.unionByName(last)
 
 
@@ -326,11 +340,11 @@ def vehicle_audit(vehicle_info: DataFrame, writes: DataFrame, order: list[str] |
     row = F.struct(*VEHICLE_COLUMNS[1:])
     offset = F.col("entry_count") if "entry_count" in vehicle_info.columns else F.lit(0)
     target = vehicle_info.select(
-        normalize_id("number").alias("number"), row.alias("_old"), offset.cast("bigint").alias("_base")
+        F.struct(normalize_id("number").alias("number")).alias("_key"), row.alias("_old"), offset.cast("bigint").alias("_base")
     )
     w = write_rows(writes).select("number", *order, row.alias("row"), F.col("fetched_at").alias("log_time"))
     p = ordered.preceding_values(w, "number", order[0], order, "row", 1, target_rows, with_position=True)
-    j = p.join(target, "number", "left")
+    j = p.withColumn("_key", F.struct("number")).join(target, "_key", "left")
     has_target = F.col("_old").isNotNull()
     k = F.col("_pos")
     base = F.coalesce(F.col("_base"), F.lit(0))
@@ -361,39 +375,41 @@ def vehicle_state_from_audit(vehicle_info: DataFrame, audit: DataFrame) -> DataF
         .agg(F.max_by(F.struct(*VEHICLE_COLUMNS[1:]), "entry_no").alias("r"))
         .select("number", *[F.col(f"r.{c}").alias(c) for c in VEHICLE_COLUMNS[1:]])
     )
-    kept = normalized_vehicle_info(vehicle_info).join(last.select("number"), "number", "left_anti")
+    target = normalized_vehicle_info(vehicle_info)
+    kept = target.join(last.select("number"), target["number"].eqNullSafe(last["number"]), "left_anti")
     return kept.unionByName(last)
 
 
-def poll_outcomes(vehicle_status: DataFrame, latest: DataFrame) -> DataFrame:
+def poll_outcomes(docs: DataFrame) -> DataFrame:
     """Per poll: attempts taken and outcome 'accepted', 'rejected' or 'exhausted'.
 
-    ``vehicle_status`` has one row per distinct vehicle response.  An 'ok'
+    ``docs`` are distinct rows of :func:`vehicle_documents`.  An 'ok'
     attempt is fresh when its report time is later than every report time of
     the vehicle's earlier polls.  Responses without a poll id belong to no
     poll and are left out.
     """
-    a = vehicle_status.filter(F.col("poll_id").isNotNull()).select(
-        "response_id", "poll_id", "attempt", "fetched_at", "status",
+    a = docs.filter(F.col("poll_id").isNotNull()).select(
+        "poll_id", "attempt", "fetched_at", "status", F.col("r.last_message_at").alias("t"),
         normalize_id("request_key").alias("vehicle"),
-    ).join(latest.select("response_id", F.col("last_message_at").alias("t")), "response_id", "left")
-    polls = a.groupBy("vehicle", "poll_id").agg(
+    ).withColumn("poll", F.struct("vehicle", "poll_id"))
+    polls = a.groupBy("poll").agg(
         F.min_by("fetched_at", F.struct("attempt", "fetched_at")).alias("first_at"),
         F.max(F.when(F.col("status") == "ok", F.col("t"))).alias("poll_max"),
     )
+    polls = polls.select("poll", "poll.*", "first_at", "poll_max")
     polls = ordered.running_max_before(polls, "vehicle", "first_at", ["first_at", "poll_id"], "poll_max").select(
-        "vehicle", "poll_id", F.col("_max_before").alias("prev_max")
+        "poll", F.col("_max_before").alias("prev_max")
     )
-    b = a.join(polls, ["vehicle", "poll_id"])
+    b = a.join(polls, "poll")
     fresh = (F.col("status") == "ok") & (F.col("prev_max").isNull() | (F.col("t") > F.col("prev_max")))
     ends = fresh | F.col("status").isin("error", "empty", "no_valid_trip")
     label = F.when(fresh, "accepted").otherwise("rejected")
-    per = b.groupBy("poll_id", "vehicle").agg(
+    per = b.groupBy("poll").agg(
         F.min(F.when(ends, F.struct(F.col("attempt").alias("a"), label.alias("o")))).alias("end"),
         F.collect_list("attempt").alias("tries"),
     )
     return per.select(
-        "poll_id", "vehicle",
+        "poll.poll_id", "poll.vehicle",
         F.when(F.col("end").isNull(), F.size("tries"))
         .otherwise(F.size(F.filter("tries", lambda x: x <= F.col("end.a")))).cast("int").alias("attempts"),
         F.coalesce(F.col("end.o"), F.lit("exhausted")).alias("outcome"),

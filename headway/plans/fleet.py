@@ -78,6 +78,40 @@ def sweep_order(status: DataFrame) -> DataFrame:
     return s.withColumn("sweep_rank", F.row_number().over(w))
 
 
+SWEEP_ORDER = ["sweep_rank", "fetched_at", "response_id", "pos"]
+
+
+def trip_versions(trips_info: DataFrame, c: DataFrame) -> DataFrame:
+    """Every state of every trip, with the sweeps between which it holds.
+
+    ``since_rank`` is the sweep that wrote the row (0: the table before the
+    first sweep) and ``until_rank`` the sweep that replaced it (null: none).
+    A trip has at most one row per sweep.
+    """
+    o = F.struct(*SWEEP_ORDER)
+    written = c.groupBy("trip_id", F.col("sweep_rank").alias("since_rank")).agg(
+        F.min_by(F.struct("canceled", "route"), o).alias("first"), F.max_by(F.struct("vehicle", "fetched_at"), o).alias("last"),
+    ).select("trip_id", "since_rank", F.lit(True).alias("active"), "first", F.col("last.vehicle").alias("vehicle_number"),
+             F.col("last.fetched_at").alias("vehicle_last_updated"))
+    before = trips_info.select("trip_id", F.lit(0).alias("since_rank"), "active", F.struct("canceled", "route").alias("first"),
+                               "vehicle_number", "vehicle_last_updated")
+    by_sweep = Window.partitionBy("trip_id").orderBy("since_rank")
+    # Route and canceled keep the values of a trip's first row.
+    return before.unionByName(written).select(
+        "trip_id", "active", F.first("first").over(by_sweep).alias("first"), "vehicle_number", "vehicle_last_updated", "since_rank",
+        F.lead("since_rank").over(by_sweep).alias("until_rank"),
+    ).select("trip_id", "active", "first.canceled", "first.route", "vehicle_number", "vehicle_last_updated", "since_rank", "until_rank")
+
+
+def trips_after_sweep(versions: DataFrame, sweep_rank: int) -> DataFrame:
+    """The trip table as it stood after a sweep (0: before the first), from :func:`trip_versions`."""
+    holds = (F.col("since_rank") <= sweep_rank) & (F.col("until_rank").isNull() | (F.col("until_rank") > sweep_rank))
+    active = F.col("active") if sweep_rank == 0 else F.col("since_rank") == sweep_rank
+    return versions.filter(holds).select(
+        "trip_id", active.alias("active"), "canceled", "route", "vehicle_number", "vehicle_last_updated"
+    )
+
+
 def sweep_states(trips_info: DataFrame, changes: DataFrame, sweeps: DataFrame, route: str | None = "3"):
     """Trip table after the last sweep, plus per-sweep changed rows and rosters.
 
@@ -85,10 +119,13 @@ def sweep_states(trips_info: DataFrame, changes: DataFrame, sweeps: DataFrame, r
     sweep's changes) leaves, for every trip, the vehicle and time of its
     last change in sweep order and keeps route and canceled from the first;
     only trips changed in the last sweep stay active.  That closed form is
-    computed in one pass instead of a loop over sweeps.
+    computed in one pass instead of a loop over sweeps.  Without any sweep
+    the table stays as it is.
     """
     c = changes.join(sweeps, "sweep_id")
-    order = ["sweep_rank", "fetched_at", "response_id", "pos"]
+    order = SWEEP_ORDER
+    if not sweeps.take(1):
+        return arr.upsert_trip_assignments(trips_info, c, order=order), c
     final = arr.upsert_trip_assignments(arr.deactivate_trips(trips_info), c, order=order)
     last_rank = sweeps.agg(F.max("sweep_rank").alias("r"))
     in_last = c.join(last_rank, c["sweep_rank"] == last_rank["r"], "left_semi").select("trip_id").distinct()
@@ -155,9 +192,10 @@ def arrivals_sweep_load(spark: SparkSession, folder: str, route: str | None = "3
     """The arrivals flow over all sweeps; stores the trip table and per-sweep results.
 
     Statuses and assignment changes are stored once and everything else is
-    derived from them: the final trip table, the changed trip rows of every
-    sweep (partitioned by the sweep's local date, from which the table after
-    any sweep follows), the per-sweep roster counts, the update counts and the
+    derived from them: the final trip table, the table after every sweep (as
+    trip rows with the sweeps between which they hold, see
+    :func:`trips_after_sweep`), the changes by the sweep's local date, the
+    per-sweep roster counts, the update counts and the
     quarantine of unusable arrival responses.
     """
     inp = Inputs(spark, folder)
@@ -180,6 +218,7 @@ def arrivals_sweep_load(spark: SparkSession, folder: str, route: str | None = "3
         "quarantine": lambda: storage.write_version(
             arrivals.filter(F.col("status").isin("error", "malformed", "no_body")), root, "arrivals_quarantine"),
         "trips_info": lambda: storage.write_version(final, root, "trips_info"),
+        "versions": lambda: storage.write_version(trip_versions(inp.trips_info, c), root, "trip_versions"),
     })
     return spark.read.parquet(paths["trips_info"])
 
@@ -187,7 +226,7 @@ def arrivals_sweep_load(spark: SparkSession, folder: str, route: str | None = "3
 def poll_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     """Per vehicle poll: attempts taken and accepted, rejected or exhausted."""
     inp = Inputs(spark, folder)
-    return veh.poll_outcomes(inp.vehicle_status, inp.latest)
+    return veh.poll_outcomes(inp.vehicle_docs)
 
 
 def recent_reports(spark: SparkSession, folder: str, n: int = veh.HISTORY) -> DataFrame:
@@ -249,8 +288,8 @@ def vehicle_audit(spark: SparkSession, folder: str) -> DataFrame:
     """History images of every write; appended to a history partitioned by log date."""
     inp = Inputs(spark, folder)
     audit = veh.vehicle_audit(inp.vehicle_info, inp.latest)
-    return storage.store(audit.withColumn("log_date", local_date("log_time")), warehouse_root(spark),
-                         "vehicle_info_audit", partition_by=["log_date"]).drop("log_date")
+    return storage.store_run(audit.withColumn("log_date", local_date("log_time")), warehouse_root(spark),
+                             "vehicle_info_audit", folder, ["log_date"]).drop("log_date")
 
 
 def vehicle_state_from_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -282,9 +321,9 @@ def vehicle_tracking_load(spark: SparkSession, folder: str) -> DataFrame:
     writes = reports.join(gate.select("response_id"), "response_id", "left_semi")
     audit = veh.vehicle_audit(inp.vehicle_info, writes)
     paths = storage.write_all({
-        "audit": lambda: storage.write_version(audit.withColumn("log_date", local_date("log_time")), root,
-                                               "vehicle_info_audit", partition_by=["log_date"]),
-        "polls": lambda: storage.write_version(veh.poll_outcomes(status, reports), root, "poll_outcomes"),
+        "audit": lambda: storage.store_run(audit.withColumn("log_date", local_date("log_time")), root,
+                                           "tracked_vehicle_audit", folder, ["log_date"]),
+        "polls": lambda: storage.write_version(veh.poll_outcomes(docs), root, "poll_outcomes"),
         "quarantine": lambda: storage.write_version(
             status.filter(F.col("status").isin("error", "malformed", "no_body")), root, "vehicle_quarantine"),
         "vehicle_info": lambda: storage.write_version(veh.upsert_vehicle_positions(inp.vehicle_info, writes), root,

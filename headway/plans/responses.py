@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headway import storage
+from headway.functions.time import local_date as local_day
 from headway.operators import arrivals as arr
 from headway.operators import usage
 from headway.operators import vehicles as veh
@@ -59,13 +60,23 @@ def local_date(spark: SparkSession, folder: str) -> DataFrame:
 def daily_api_hits(spark: SparkSession, folder: str) -> DataFrame:
     """Requests per local day, added to the stored daily counter.
 
-    The counter is rebuilt from the distinct responses it has seen, so a
-    rerun or a restart counts each response once.
+    Counted requests are kept by day, each under the run of its folder.  The
+    counter is recounted for the days this folder touches and stays as it was
+    for the others, so a rerun or an overlap counts each response once.
     """
-    inp = Inputs(spark, folder)
     root = warehouse_root(spark)
-    hits = usage.daily_api_hits(inp.responses)
-    return storage.store(hits, root, "api_hits_count")
+    requests = usage.requests(Inputs(spark, folder).responses).withColumn("date", local_day("fetched_at"))
+    new = storage.store_run(requests.select("response_id", "date"), root, "counted_requests", folder)
+    hits = new.groupBy("date").agg(F.count(F.lit(1)).alias("hits"))
+    days = [r["date"] for r in hits.select("date").collect()]  # one row a day
+    touched = F.coalesce(F.col("date").isin(days), F.lit(True))
+    recount = storage.read_runs(spark, root, "counted_requests").filter(touched).dropDuplicates(["response_id"])
+    counter = recount.groupBy("date").agg(F.count(F.lit(1)).alias("hits"))
+    stored = storage.read_latest(spark, root, "api_hits_count")
+    if stored is not None:
+        counter = counter.unionByName(stored.filter(~touched))
+    storage.write_version(counter, root, "api_hits_count")
+    return hits
 
 
 def quota_status(spark: SparkSession, folder: str, first_day: dt.date = SPAN_FIRST_DAY,

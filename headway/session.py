@@ -15,8 +15,10 @@ def prepare(spark: SparkSession) -> SparkSession:
     Instants are stored in UTC; local (service-area) times are computed with
     explicit offsets, so the session zone only affects how timestamps print.
     It is pinned to UTC so that printed values and casts agree everywhere.
+    Names are case-sensitive, as element names in XML are.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.caseSensitive", "true")
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
     return spark

@@ -9,8 +9,10 @@ replayed write produces a new version and never touches older ones.
 
 from __future__ import annotations
 
+import hashlib
 import time
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -66,12 +68,28 @@ def store(df: DataFrame, root: str, name: str, partition_by: list[str] | None =
     return df.sparkSession.read.parquet(path)
 
 
-def append(df: DataFrame, root: str, name: str, partition_by: list[str] | None = None) -> None:
-    """Append rows to an append-only table (a history or a log)."""
-    writer = df.write.mode("append")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(f"{root.rstrip('/')}/{name}")
+def store_run(df: DataFrame, root: str, name: str, run: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Add the rows of one run (named by what it read) to a history, and return them as stored.
+
+    A rerun adds a new version of its own rows; readers take the newest of
+    each run, so other runs' rows stay and none counts twice.
+    """
+    return store(df, root, f"{name}/{_run_folder(run)}", partition_by)
+
+
+def _run_folder(run: str) -> str:
+    return "run=" + hashlib.sha256(run.rstrip("/").encode()).hexdigest()[:16]
+
+
+def read_runs(spark: SparkSession, root: str, name: str) -> DataFrame | None:
+    """A whole history: the newest version of every run's rows."""
+    folder = f"{root.rstrip('/')}/{name}"
+    fs, jpath = _fs(spark, folder)
+    if not fs.exists(jpath):
+        return None
+    runs = [s.getPath().getName() for s in fs.listStatus(jpath) if s.getPath().getName().startswith("run=")]
+    parts = [part for run in sorted(runs) if (part := read_latest(spark, folder, run)) is not None]
+    return reduce(DataFrame.unionByName, parts) if parts else None
 
 
 def write_all(jobs: dict[str, "callable"], threads: int = 8) -> dict[str, str]:

@@ -55,7 +55,7 @@ def test_response_status(spark, folder):
 def test_poll_outcomes(spark, folder):
     inp = Inputs(spark, folder)
     expected = brute.poll_outcomes(folder)
-    got = {r.poll_id: (r.vehicle, r.attempts, r.outcome) for r in veh.poll_outcomes(inp.vehicle_status, inp.latest).collect()}
+    got = {r.poll_id: (r.vehicle, r.attempts, r.outcome) for r in veh.poll_outcomes(inp.vehicle_docs).collect()}
     assert got == expected
 
 

@@ -14,6 +14,7 @@ from headway.operators import rider
 from headway.operators import schedule as sch
 from headway.operators import usage
 from headway.operators import vehicles as veh
+from headway.session import prepare
 from headway.sources import responses as resp
 from headway.sources.schemas import SCHEDULE_COLUMNS, staged_schema
 
@@ -141,6 +142,36 @@ def test_response_status_around_the_root(spark):
     assert got == {1: "ok", 2: "ok", 3: "malformed", 4: "malformed"}
 
 
+def test_element_names_are_case_sensitive(spark):
+    """Elements that differ in case only (made up here) are no reports and no error."""
+    prepare(spark)
+    bodies = {
+        1: "<vehicles><Vehicle><number>020</number><trip>1</trip></Vehicle></vehicles>",
+        2: VEHICLE_OK.replace("</vehicles>", "<ErrorMessage>none</ErrorMessage></vehicles>"),
+    }
+    df = responses_df(spark, [(i, "vehicle", "020", None, i, 1, ts(12), b) for i, b in bodies.items()])
+    got = {r.response_id: (r.status, r.children) for r in resp.response_status(df).collect()}
+    assert got == {1: ("empty", 0), 2: ("ok", 3)}
+
+
+def test_history_keeps_a_null_vehicle(spark):
+    """Reports without a vehicle number (made up here) count as one vehicle in cadence, gate and history."""
+    reports = spark.createDataFrame(
+        [(i, 1, i, 1, ts(12, i), ts(11, i), 5, v, None, 21.0, -157.0, 0.0, "3", None) for i, v in enumerate([None, "020", None], 1)],
+        "response_id long, pos int, poll_id long, attempt int, fetched_at timestamp, last_message_at timestamp, trip_id long, "
+        "vehicle string, driver long, latitude double, longitude double, adherence double, route string, headsign string",
+    )
+    table = spark.createDataFrame([], "number string, driver long, latitude double, longitude double, adherence double, "
+                                      "last_message timestamp, route string, updated_on timestamp")
+    assert veh.report_cadence(reports).count() == 3
+    assert veh.vehicle_cadence_gate(reports).count() == 3
+    for prior in (table, veh.upsert_vehicle_positions(table, reports.limit(1))):
+        audit = veh.vehicle_audit(prior, reports)
+        state = {tuple(r) for r in veh.vehicle_state_from_audit(prior, audit).collect()}
+        assert state == {tuple(r) for r in veh.upsert_vehicle_positions(prior, reports).collect()}
+        assert len(state) == 2
+
+
 def test_latest_report_prefers_time_then_first_position(spark):
     df = responses_df(spark, [(1, "vehicle", "020", None, 1, 1, ts(12), VEHICLE_OK)])
     row = veh.latest_reports_from_documents(resp.parse_vehicles(df)).collect()
