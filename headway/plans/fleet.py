@@ -18,7 +18,7 @@ from headway.sources import responses as resp
 
 def assignment_changes(spark: SparkSession, folder: str, scope: str = "sweep") -> DataFrame:
     """Arrivals whose vehicle differs from the trip's previous one (per sweep or lifetime)."""
-    return Inputs(spark, folder).changes(scope)
+    return arr.assignment_changes(Inputs(spark, folder).scanned_arrivals, scope)
 
 
 def deactivate_trips(spark: SparkSession, folder: str) -> DataFrame:
@@ -29,7 +29,7 @@ def deactivate_trips(spark: SparkSession, folder: str) -> DataFrame:
 def upsert_trip_assignments(spark: SparkSession, folder: str) -> DataFrame:
     """Trip table after applying all assignment changes."""
     inp = Inputs(spark, folder)
-    return arr.upsert_trip_assignments(inp.trips_info, inp.changes("sweep"))
+    return arr.upsert_trip_assignments(inp.trips_info, arr.assignment_changes(inp.scanned_arrivals, "sweep"))
 
 
 def active_vehicles_on_route(spark: SparkSession, folder: str, route: str | None = "3") -> DataFrame:
@@ -40,7 +40,8 @@ def active_vehicles_on_route(spark: SparkSession, folder: str, route: str | None
 def _roster_diff(inp: Inputs, route: str | None) -> DataFrame:
     previous = arr.active_vehicles_on_route(inp.trips_info, route)
     first = arr.first_sweep(inp.arrival_status)
-    changes = inp.changes("sweep").join(first, "sweep_id", "left_semi")
+    arrivals = resp.explode_arrivals(inp.arrival_docs.join(first, "sweep_id", "left_semi"))
+    changes = arr.assignment_changes(arrivals, "sweep")
     state = arr.upsert_trip_assignments(arr.deactivate_trips(inp.trips_info), changes)
     return arr.roster_diff(previous, arr.active_vehicles_on_route(state, route))
 
@@ -64,7 +65,7 @@ def sweep_update_counts(spark: SparkSession, folder: str, scope: str = "sweep")
 def touch_if_changed(spark: SparkSession, folder: str) -> DataFrame:
     """Trip table refreshed only where an assignment really changed."""
     inp = Inputs(spark, folder)
-    return arr.touch_if_changed(inp.trips_info, arr.assigned_arrivals(inp.arrivals, with_canceled=True))
+    return arr.touch_if_changed(inp.trips_info, arr.assigned_arrivals(inp.scanned_arrivals, with_canceled=True))
 
 
 def sweep_order(status: DataFrame) -> DataFrame:

@@ -76,13 +76,27 @@ class Inputs:
 
     @cached_property
     def arrival_docs(self) -> DataFrame:
-        """One row per distinct arrivals response: envelope, status, stop and parsed arrivals."""
+        """One row per distinct arrivals response: envelope, status, stop and parsed arrivals.
+
+        Stored once, for jobs with several branches; jobs with one branch read
+        :attr:`scanned_arrivals` or :attr:`scanned_arrival_status`.
+        """
         return storage.materialize(resp.parse_arrivals(self.responses).dropDuplicates(["response_id"]))
 
     @cached_property
     def arrival_status(self) -> DataFrame:
         return self.arrival_docs.select(*resp.ENVELOPE, "status", "children")
 
+    @cached_property
+    def scanned_arrivals(self) -> DataFrame:
+        """Like :attr:`arrivals`, computed in place: copies go after the parse, on the columns in use."""
+        return resp.arrivals_xml_scan(self.responses)
+
+    @cached_property
+    def scanned_arrival_status(self) -> DataFrame:
+        """Like :attr:`arrival_status`, computed in place on narrow rows."""
+        return resp.parse_arrivals(self.responses).select(*resp.ENVELOPE, "status", "children").dropDuplicates(["response_id"])
+
     @cached_property
     def vehicle_status(self) -> DataFrame:
         return self.vehicle_docs.select(*resp.ENVELOPE, "status", "children")

@@ -90,7 +90,7 @@ def quota_status(spark: SparkSession, folder: str, first_day: dt.date = SPAN_FIR
 
 def sweep_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Per arrivals sweep: start, stops asked and usable, empty or failed answers."""
-    return arr.sweep_coverage(Inputs(spark, folder).arrival_status)
+    return arr.sweep_coverage(Inputs(spark, folder).scanned_arrival_status)
 
 
 def report_time(spark: SparkSession, folder: str) -> DataFrame:
@@ -100,22 +100,22 @@ def report_time(spark: SparkSession, folder: str) -> DataFrame:
 
 def arrival_time(spark: SparkSession, folder: str) -> DataFrame:
     """Every arrival's date and clock texts as a UTC instant."""
-    return arr.arrival_times(Inputs(spark, folder).arrivals)
+    return arr.arrival_times(Inputs(spark, folder).scanned_arrivals)
 
 
 def normalize_fields(spark: SparkSession, folder: str) -> DataFrame:
     """Normalized route and vehicle texts and a boolean canceled flag per arrival."""
-    return arr.normalize_fields(Inputs(spark, folder).arrivals)
+    return arr.normalize_fields(Inputs(spark, folder).scanned_arrivals)
 
 
 def assigned_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     """Arrivals naming a real vehicle, with numeric trip and normalized ids."""
-    return arr.assigned_arrivals(Inputs(spark, folder).arrivals)
+    return arr.assigned_arrivals(Inputs(spark, folder).scanned_arrivals)
 
 
 def arrival_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Rider view of every parsed arrival: stop, vehicle, instant, route, position."""
-    return arr.arrival_rows(Inputs(spark, folder).arrivals)
+    return arr.arrival_rows(Inputs(spark, folder).scanned_arrivals)
 
 
 def valid_trip_reports(spark: SparkSession, folder: str) -> DataFrame:

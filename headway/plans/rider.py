@@ -11,6 +11,7 @@ from headway.operators import arrivals as arr
 from headway.operators import rider
 from headway.operators import vehicles as veh
 from headway.plans.inputs import Inputs, instant
+from headway.sources import responses as resp
 
 
 def search_box(spark: SparkSession, folder: str, offset: float = rider.DEFAULT_OFFSET) -> DataFrame:
@@ -27,7 +28,8 @@ def nearby_stops(spark: SparkSession, folder: str, offset: float = rider.DEFAULT
 
 def _board(inp: Inputs, keep_position: bool = False) -> DataFrame:
     latest = arr.latest_ok_responses(inp.arrival_status)
-    return arr.arrival_board(latest, arr.arrival_rows(inp.arrivals), keep_position)
+    newest = inp.arrival_docs.join(latest.select("response_id"), "response_id", "left_semi")
+    return arr.arrival_board(latest, arr.arrival_rows(resp.explode_arrivals(newest)), keep_position)
 
 
 def arrival_board(spark: SparkSession, folder: str) -> DataFrame:

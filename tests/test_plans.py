@@ -53,3 +53,11 @@ def test_scans_read_only_needed_columns(spark, sf0001):
     plan = plan_text(usage.daily_api_hits(read_table(spark, sf0001, "responses")))
     schema = plan.split("ReadSchema: ")[1].split("\n")[0] if "ReadSchema: " in plan else plan
     assert "response_id" in plan and "body" not in schema
+
+
+@pytest.mark.parametrize("job", [responses.sweep_coverage, responses.arrival_rows, fleet.assignment_changes, fleet.touch_if_changed])
+def test_jobs_with_one_branch_store_nothing_between(spark, sf0001, job):
+    """They read the table itself, and no arrays of arrivals are shuffled."""
+    plan = plan_text(job(spark, sf0001))
+    assert "Scan ExistingRDD" not in plan
+    assert not any("arrival#" in line for line in plan.split("\n") if "Exchange" in line)
