@@ -20,6 +20,8 @@ Null and empty texts hold the end token alone.  An empty table gives an empty re
 from __future__ import annotations
 
 import functools
+import os
+import re
 import struct
 import zlib
 from bisect import bisect_left, insort
@@ -33,12 +35,14 @@ from headway.llm.inputs import read, tokenizer_file
 
 CAPACITY = 4096
 END = 1
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_000_000
 BLOCKS = 1024
+_PLAIN = re.compile(r"([A-Za-z]+)([!-&(-/:-@\[-`{-~]*)")  # punctuation but the apostrophe
 
 
 @functools.lru_cache(maxsize=1)
 def _tokenizer(path: str):
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
     from tokenizers import Tokenizer
 
     t = Tokenizer.from_file(path)
@@ -54,6 +58,34 @@ def _known(path: str) -> dict[str, bytes]:
     return {}
 
 
+def _encode_words(words: set[str], known: dict[str, bytes], path: str) -> None:
+    """Add the ids of ``words`` to ``known``.
+
+    Most words are ASCII letters with or without punctuation behind.  The tokenizer lower-cases such letters and
+    cuts them off as a unit, so its merge model alone encodes them, once for all punctuation that follows.
+    """
+    tokenizer = _tokenizer(path)
+    model = tokenizer.model
+    plain, other = [], set()
+    for word in words:
+        if m := _PLAIN.fullmatch(word):
+            plain.append((word, m[1].lower(), m[2]))
+            other.add(m[2])
+        else:
+            other.add(word)
+    whole = list(other.difference(known))
+    for k in range(0, len(whole), 50_000):
+        part = whole[k : k + 50_000]
+        for word, e in zip(part, tokenizer.encode_batch_fast(part, add_special_tokens=False)):
+            known[word] = struct.pack(f"<{len(e.ids)}I", *e.ids)
+    for word, letters, end in plain:
+        ids = known.get(letters)
+        if ids is None:
+            found = [t.id for t in model.tokenize(letters)]
+            ids = known[letters] = struct.pack(f"<{len(found)}I", *found)
+        known[word] = ids + known[end]
+
+
 def encode_texts(texts, path: str) -> Iterator[bytes]:
     """Token ids of each text as little-endian 32-bit integers.
 
@@ -64,11 +96,7 @@ def encode_texts(texts, path: str) -> Iterator[bytes]:
     if len(known) > CACHED_WORDS:
         known.clear()
     split = [(t or "").replace("\n", " ").split(" ") for t in texts]
-    new = list({w for ws in split for w in ws}.difference(known))
-    for k in range(0, len(new), 50_000):
-        part = new[k : k + 50_000]
-        for word, e in zip(part, _tokenizer(path).encode_batch_fast(part, add_special_tokens=False)):
-            known[word] = struct.pack(f"<{len(e.ids)}I", *e.ids)
+    _encode_words({w for ws in split for w in ws}.difference(known), known, path)
     for words in split:
         yield b"".join(map(known.__getitem__, words))
 
