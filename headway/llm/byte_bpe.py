@@ -16,6 +16,7 @@ import functools
 import hashlib
 import struct
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,32 +26,36 @@ from headway.llm.secrets import SPLIT_PATTERN, encoding
 
 LONG_PIECE = 256
 CACHED_WORDS = 1_000_000
-WORDS_A_QUERY = 20_000
+WORDS_A_QUERY = 5_000
 
+# Rows are keyed by word * 1024 + position.  Each round finds every open word's best pair, the least rank and then
+# the leftmost place, writes the merged token over its first half and closes the gap; a word without a pair is done.
 MERGED_TOKENS = """
 with recursive tokens as (
-    select word, pos, token, 0 as round from bytes
+    select key, token, false as done from bytes
     union all
     (
         with pairs as (
-            select word, pos, token, round,
-                lead(token) over near as next_token, lag(pos) over near as before
-            from tokens window near as (partition by word order by pos)
-        ), ranked as (
-            select p.*, m.merged from pairs p left join merges m on p.token = m.first and p.next_token = m.second
+            select a.key, a.token, m.merged
+            from tokens a
+            left join tokens b on b.key = a.key + 1
+            left join merges m on m.pair = a.token * 65536 + b.token
+            where not a.done
         ), chosen as (
-            select word, min(merged * 1024 + pos) as best from ranked where merged is not null group by word
+            select key // 1024 as word, min(merged * 1024 + key % 1024) as best from pairs group by word
+        ), placed as (
+            select p.key, p.token, p.key % 1024 as pos, c.best % 1024 as place, c.best // 1024 as merged
+            from pairs p join chosen c on p.key // 1024 = c.word
         )
-        select r.word, r.pos, if(r.pos = c.best % 1024, r.merged, r.token) as token, r.round + 1 as round
-        from ranked r join chosen c on r.word = c.word
-        where r.before is null or r.before <> c.best % 1024
+        select if(pos > place, key - 1, key) as key, if(pos = place, merged, token) as token, place is null as done
+        from placed
+        where place is null or pos <> place + 1
     )
 )
-select t.word, list(t.token order by t.pos) as ids, string_agg(hex(v.bytes), '' order by t.pos) as decoded
-from tokens t
-join (select word, max(round) as round from tokens group by word) l on t.word = l.word and t.round = l.round
-join vocabulary v on v.id = t.token
-group by t.word
+select t.key // 1024 as word, list(t.token order by t.key) as ids, list(v.bytes order by t.key) as decoded
+from tokens t join vocabulary v on v.id = t.token
+where t.done
+group by word
 """
 
 
@@ -60,10 +65,10 @@ def _database(ranks_file: str):
     import duckdb
 
     ranks = encoding(ranks_file)._mergeable_ranks
-    merges = [(ranks[t[:k]], ranks[t[k:]], i) for t, i in ranks.items() for k in range(1, len(t)) if t[:k] in ranks and t[k:] in ranks]
+    merges = [(ranks[t[:k]] * 65536 + ranks[t[k:]], i) for t, i in ranks.items() for k in range(1, len(t)) if t[:k] in ranks and t[k:] in ranks]
     con = duckdb.connect(config={"threads": 1, "memory_limit": "400MB", "temp_directory": ""})
     vocabulary = pd.DataFrame({"id": list(ranks.values()), "bytes": list(ranks)})
-    pairs = pd.DataFrame(merges, columns=["first", "second", "merged"])
+    pairs = pd.DataFrame(merges, columns=["pair", "merged"])
     con.register("v", vocabulary)
     con.register("m", pairs)
     con.execute("create table vocabulary as select * from v; create table merges as select * from m")
@@ -72,11 +77,18 @@ def _database(ranks_file: str):
     return con
 
 
+def _byte_rows(words: list[bytes], token_of: np.ndarray) -> pd.DataFrame:
+    """One row (key, token) for each byte of each word."""
+    sizes = np.fromiter(map(len, words), np.int64, len(words))
+    starts = np.cumsum(sizes) - sizes
+    keys = np.arange(sizes.sum()) + np.repeat(np.arange(len(words)) * 1024 - starts, sizes)
+    return pd.DataFrame({"key": keys, "token": token_of[np.frombuffer(b"".join(words), np.uint8)]})
+
+
 def encode_words(words: list[str], ranks_file: str) -> dict[str, tuple[bytes, bytes]]:
     """Ids (little-endian 32-bit) and decoded bytes of each distinct pre-token."""
     enc, con, out = encoding(ranks_file), _database(ranks_file), {}
-    single = {bytes([b]): enc._mergeable_ranks[bytes([b])] for b in range(256)}
-    by_byte = [single[bytes([b])] for b in range(256)]
+    token_of = np.array([enc.encode_single_token(bytes([b])) for b in range(256)], np.int64)
     short = []
     for w in words:
         if len(data := w.encode()) > LONG_PIECE:
@@ -86,10 +98,9 @@ def encode_words(words: list[str], ranks_file: str) -> dict[str, tuple[bytes, by
             short.append((w, data))
     for k in range(0, len(short), WORDS_A_QUERY):
         part = short[k : k + WORDS_A_QUERY]
-        rows = [(i, p, by_byte[b]) for i, (_, data) in enumerate(part) for p, b in enumerate(data)]
-        con.register("bytes", pd.DataFrame(rows, columns=["word", "pos", "token"]))
+        con.register("bytes", _byte_rows([data for _, data in part], token_of))
         for i, ids, decoded in con.execute(MERGED_TOKENS).fetchall():
-            out[part[i][0]] = struct.pack(f"<{len(ids)}I", *ids), bytes.fromhex(decoded)
+            out[part[i][0]] = struct.pack(f"<{len(ids)}I", *ids), b"".join(decoded)
         con.unregister("bytes")
     return out
 
