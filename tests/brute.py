@@ -92,7 +92,7 @@ def latest_reports(folder: str) -> dict[int, dict]:
             rank = (t is not None, t or dt.datetime.min, -pos)
             if best is None or rank > best[0]:
                 best = (rank, {"response_id": r["response_id"], "pos": pos, "vehicle": norm(k.get("number")),
-                               "trip_id": int(trip), "last_message_at": t,
+                               "trip_id": int(trip), "last_message_at": t, "child": k,
                                "fetched_at": r["fetched_at"].astimezone(UTC).replace(tzinfo=None)})
         if best:
             out[r["response_id"]] = best[1]
