@@ -302,3 +302,19 @@ def feed_table_changes(staged: DataFrame, registry: DataFrame, table: str = "tri
         .otherwise("same")
     )
     return j.select("feed_id", *keys, change.alias("change"))
+
+
+def feed_diff_summary(staged: dict[str, DataFrame], registry: DataFrame) -> DataFrame:
+    """Per pending feed and table it stages: keys to add, to change, unchanged, and in conflict within the feed."""
+    pending = small_side(registry.filter(F.col("consumed") == F.lit(False)).select("feed_id"))
+    classes = {"added": "added", "changed": "changed", "unchanged": "same", "conflicting": "conflict"}
+    parts = []
+    for table, rows in staged.items():
+        counts = feed_table_changes(rows, registry, table).groupBy("feed_id").agg(
+            *[F.count_if(F.col("change") == c).alias(name) for name, c in classes.items()]
+        )
+        staging = rows.select("feed_id").join(pending, "feed_id", "left_semi").distinct()
+        parts.append(staging.join(counts, "feed_id", "left").select(
+            "feed_id", F.lit(table).alias("table_name"), *[F.coalesce(n, F.lit(0)).cast("bigint").alias(n) for n in classes]
+        ))
+    return reduce(DataFrame.unionByName, parts)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from headway.functions.time import clock_seconds, service_instant
+from headway.functions.time import clock_seconds, service_instant, yyyymmdd_date
 from headway.operators._util import small_side
 from headway.sources.schemas import SCHEDULE_COLUMNS, SCHEDULE_KEYS
 
@@ -178,3 +178,29 @@ def service_times(stop_times: DataFrame, service_date: Column, rollover: bool =
         "trip_id", "stop_sequence", "arrival_time",
         service_instant("arrival_time", service_date, rollover).alias("arrival_at"),
     )
+
+
+WEEKDAYS = ("monday", "tuesday", "wednesday", "thursday", "friday", "saturday", "sunday")
+
+
+def service_days(calendar: DataFrame, calendar_dates: DataFrame) -> DataFrame:
+    """(service_id, date, added) for every date on which a service runs.
+
+    Exceptions of type 2 take a date from the weekly calendar and those of type 1
+    add one; ``added`` marks dates that only an exception makes run.
+    """
+    runs = F.array(*[F.col(d) == 1 for d in WEEKDAYS])
+    weekly = (
+        calendar.select("service_id", yyyymmdd_date("start_date").alias("start"), yyyymmdd_date("end_date").alias("end"), runs.alias("runs"))
+        .filter(F.col("start") <= F.col("end"))
+        .select("service_id", "runs", F.explode(F.sequence("start", "end")).alias("date"))
+        .filter(F.get("runs", F.weekday("date")))
+        .select("service_id", "date", F.lit(True).alias("weekly"))
+    )
+    exceptions = calendar_dates.select("service_id", yyyymmdd_date("date").alias("date"), "exception_type").filter(
+        F.col("date").isNotNull() & F.col("exception_type").isin(1, 2)
+    )
+    both = weekly.join(exceptions, ["service_id", "date"], "full_outer")
+    return both.filter(F.col("exception_type").isNull() | (F.col("exception_type") == 1)).select(
+        "service_id", "date", F.col("weekly").isNull().alias("added")
+    )

@@ -78,6 +78,12 @@ def feed_table_changes(spark: SparkSession, folder: str) -> DataFrame:
     return fd.feed_table_changes(inp.staged["trips"], inp.registry, "trips")
 
 
+def feed_diff_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """What loading each pending feed would change: keys per table by kind of change."""
+    inp = Inputs(spark, folder)
+    return fd.feed_diff_summary(inp.staged, inp.registry)
+
+
 def load_schedule(spark: SparkSession, staged: dict[str, DataFrame], registry: DataFrame, root: str,
                   go_on: bool = False, rebuild: bool = False) -> DataFrame:
     """Run the schedule load and write everything it produces.

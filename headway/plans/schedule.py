@@ -141,3 +141,8 @@ def stops_in_box(spark: SparkSession, folder: str, south: float = 21.30, north:
     inp = Inputs(spark, folder)
     return rider.stops_in_box(inp.current("stops"), south, north, west, east, only_stop)
 
+
+def service_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Dates on which each service runs, by the weekly calendar and its exceptions."""
+    inp = Inputs(spark, folder)
+    return sch.service_days(inp.current("calendar"), inp.current("calendar_dates"))

@@ -8,9 +8,11 @@ from collections import Counter, defaultdict
 import pyarrow.parquet as pq
 import pytest
 
-from headway.plans import feeds, fleet, rider
+from headway.operators.schedule import WEEKDAYS, current_table, feed_precedence, service_days
+from headway.plans import feeds, fleet, rider, schedule
 from headway.plans import responses as response_jobs
 from headway.plans.inputs import Inputs
+from headway.sources.schemas import SCHEDULE_COLUMNS, SCHEDULE_KEYS, SCHEDULE_TABLES
 
 import brute
 
@@ -172,3 +174,58 @@ def test_feed_snapshot(spark, folder):
     names = ("routes", "calendar", "calendar_dates", "stops", "trips", "stop_times", "shapes")
     got = {tuple(r) for r in feeds.feed_snapshot(spark, folder, "2026-02-10T05:06:07Z").collect()}
     assert got == {(t, f"{t}_20260209190607", inp.current(t).count()) for t in names}
+
+
+def as_date(n):
+    try:
+        return dt.datetime.strptime(str(n), "%Y%m%d").date()
+    except ValueError:
+        return None
+
+
+def test_service_days(spark, folder):
+    inp, expected = Inputs(spark, folder), {}
+    for r in inp.current("calendar").collect():
+        start, end = as_date(r.start_date), as_date(r.end_date)
+        week = (r.monday, r.tuesday, r.wednesday, r.thursday, r.friday, r.saturday, r.sunday)
+        while start and end and start <= end:
+            if week[start.weekday()] == 1:
+                expected[r.service_id, start] = False
+            start += dt.timedelta(days=1)
+    for r in inp.current("calendar_dates").collect():
+        key = r.service_id, as_date(r.date)
+        if r.exception_type == 2:
+            expected.pop(key, None)
+        elif r.exception_type == 1 and key[1]:
+            expected.setdefault(key, True)
+    got = schedule.service_days(spark, folder).collect()
+    assert {(r.service_id, r.date): r.added for r in got} == expected and len(got) == len(expected)
+
+
+def test_service_days_of_odd_rows(spark):
+    names = "service_id long, start_date int, end_date int, " + ", ".join(f"{d} int" for d in WEEKDAYS)
+    calendar = spark.createDataFrame([(1, 20260202, 20260208, 1, None, 0, 2, 1, 0, 0), (2, 20260231, 20260305, *[1] * 7), (3, None, 20260305, *[1] * 7)], names)
+    changes = [(1, 20260202, 2), (1, 20260206, 1), (1, 20260207, 1), (1, 20260231, 1), (4, 20260101, 1), (4, 20260102, None)]
+    got = service_days(calendar, spark.createDataFrame(changes, "service_id long, date int, exception_type int")).collect()
+    assert {(r.service_id, str(r.date), r.added) for r in got} == {(1, "2026-02-06", False), (1, "2026-02-07", True), (4, "2026-01-01", True)}
+
+
+def test_feed_diff_summary(spark, folder):
+    inp = Inputs(spark, folder)
+    pending = {r.feed_id for r in inp.registry.collect() if r.consumed is False}
+    consumed = feed_precedence(inp.registry, consumed=True)
+    expected = {}
+    for table in SCHEDULE_TABLES:
+        names, keys = SCHEDULE_COLUMNS[table].names, SCHEDULE_KEYS[table]
+        loaded = {tuple(r[k] for k in keys): tuple(r[c] for c in names) for r in current_table(inp.staged[table], table, consumed).collect()}
+        found = defaultdict(set)
+        for r in inp.staged[table].collect():
+            if r.feed_id in pending:
+                expected.setdefault((r.feed_id, table), Counter())
+                found[r.feed_id, tuple(r[k] for k in keys)].add(tuple(r[c] for c in names))
+        for (feed, key), rows in found.items():
+            if None not in key:
+                kind = "conflicting" if len(rows) > 1 else "added" if key not in loaded else "unchanged" if rows == {loaded[key]} else "changed"
+                expected[feed, table][kind] += 1
+    got = {(r.feed_id, r.table_name): tuple(r)[2:] for r in feeds.feed_diff_summary(spark, folder).collect()}
+    assert got == {k: tuple(n[c] for c in ("added", "changed", "unchanged", "conflicting")) for k, n in expected.items()}
