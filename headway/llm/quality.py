@@ -1,17 +1,20 @@
 """Quality rules: counts per text, and divergence from what a language looks like.
 
 Two histograms of each text are compared with language references by
-Jensen-Shannon distance: character classes, and common words.  References are
+Jensen-Shannon distance: character classes, and common words.  Words made of marks alone, as
+between the items of a list, are counted apart from other words.  References are
 measured over the whole corpus, one per language with a word list below.
 A text is held against its nearest reference, so a wrong language label does
-not cost it its place.  Short texts have noisy histograms; each comparison
-applies only from a minimum length on.
+not cost it its place.  Short texts have noisy histograms: the limit for common words falls
+with the number of words as sampling noise does.  Character classes are compared only from a
+minimum length on, as one long number outweighs the rest of a shorter text.
 
 Null and empty texts have no words: all counts are 0 and they fail the base rules.
 """
 
 from __future__ import annotations
 
+import string
 from collections.abc import Iterator
 
 import numpy as np
@@ -35,14 +38,17 @@ MIN_WORDS = 10
 MAX_REPEATED_SHARE = 0.20
 WINDOW = 5
 
-# Distances lie between 0 and 1; lengths below which a comparison does not apply.
+# Distances lie between 0 and 1.
 MAX_CHAR_DISTANCE = 0.27
-MAX_WORD_DISTANCE = 0.315
 MIN_CHARS = 150
-MIN_COMPARED_WORDS = 80
+# Limit of the word distance for endless texts, and what sampling noise adds for a single word.
+MAX_WORD_DISTANCE = 0.25
+WORD_NOISE = 1.2
 
 _WORD_BINS = {w.encode(): i for i, w in enumerate(sorted({w for ws in COMMON_WORDS.values() for w in ws}))}
 _OTHER = len(_WORD_BINS)
+_MARKS = _OTHER + 1
+_ASCII_MARKS = string.punctuation.encode()
 
 
 def _char_classes() -> np.ndarray:
@@ -60,7 +66,10 @@ def _histograms(data: bytes, words: list[bytes]) -> tuple[np.ndarray, np.ndarray
     by_byte = np.bincount(np.frombuffer(data, np.uint8), minlength=256)
     chars = np.bincount(_CLASSES, weights=by_byte, minlength=8)[:7]
     bins = np.fromiter((_WORD_BINS.get(w, _OTHER) for w in words), np.int64, len(words))
-    return chars, np.bincount(bins, minlength=_OTHER + 1).astype(float)
+    common = np.bincount(bins, minlength=_MARKS + 1).astype(float)
+    common[_MARKS] = sum(not w.strip(_ASCII_MARKS) for w in words)
+    common[_OTHER] -= common[_MARKS]
+    return chars, common
 
 
 def js_distance(p: np.ndarray, q: np.ndarray) -> float:
@@ -117,7 +126,7 @@ def language_references(docs: DataFrame, text: str = "text", lang: str = "lang")
         .mapInPandas(_batch_references, "lang string, bin int, n double")
         .groupBy("lang", "bin").agg(F.sum("n").alias("n")).collect()
     )
-    whole = {k: np.zeros(7 + _OTHER + 1) for k in {r.lang for r in rows}}
+    whole = {k: np.zeros(7 + _MARKS + 1) for k in {r.lang for r in rows}}
     for r in rows:
         whole[r.lang][r.bin] = r.n
     return {k: (h[:7], h[7:]) for k, h in whole.items() if h[:7].sum() and h[7:].sum()}
@@ -141,9 +150,9 @@ def _judge(text: str | None, references) -> tuple:
         chars, common = _histograms(data, data.lower().split())
         if len(text) >= MIN_CHARS:
             char_distance = min(js_distance(chars, r[0]) for r in references.values())
-        if len(words) >= MIN_COMPARED_WORDS:
-            word_distance = min(js_distance(common, r[1]) for r in references.values())
-    kept = not failed and (char_distance or 0) <= MAX_CHAR_DISTANCE and (word_distance or 0) <= MAX_WORD_DISTANCE
+        word_distance = min(js_distance(common, r[1]) for r in references.values())
+    max_word_distance = MAX_WORD_DISTANCE + WORD_NOISE / max(len(words), 1) ** 0.5
+    kept = not failed and (char_distance or 0) <= MAX_CHAR_DISTANCE and (word_distance or 0) <= max_word_distance
     return (
         len(words), len(text) - sum(map(text.count, WHITE)), sum(map(text.count, SYMBOLS)), len(lines) - len(set(lines)),
         repeated, failed, char_distance, word_distance, kept,
