@@ -1,10 +1,11 @@
 """Licence scans by a positional index of rare words.
 
-Licence notices are short templates.  Corpus statistics tell which words of each
-template are rarest; the index holds these words with their places in the
-templates.  A text's occurrences of indexed words, shifted by those places, give the starts at which a
-template could stand; starts on which all its rare words agree are
-intersected, then verified word by word, key phrase included.
+Licence notices are short templates around a key phrase.  Corpus statistics tell which words of each
+phrase are rarest; the index holds these words with their places in the
+phrases.  A text's occurrences of indexed words, shifted by those places, give the starts at which a
+phrase could stand; starts on which all its rare words agree are
+intersected, then verified word by word.  Where a key phrase stands whole, the rest of its notice is
+looked for around it: words may be changed, left out or put in, and the text may begin or end within the notice.
 
 Everything is a column expression on the words of one text: no rows are exchanged but for the
 small table of word frequencies.  Null and empty texts have no words and no labels.
@@ -39,7 +40,7 @@ NOTICES = {
     "mit": ("permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files", "free of charge"),
     "mpl": ("this source code form is subject to the terms of the mozilla public license v 2 0", "mozilla public license"),
 }
-RARE_WORDS = 3
+RARE_WORDS = 2
 MIN_MATCHED = 0.8
 
 
@@ -58,44 +59,43 @@ def word_rarity(texts: DataFrame) -> dict[str, float]:
     return {w: math.log((counts["n"] + 1) / (counts[f"w{i}"] + 1)) for i, w in enumerate(vocabulary)}
 
 
-def _starts(hits: Column, template: list[str], rarity: dict[str, float]) -> Column:
-    """Starts on which the template's rarest words agree."""
-    places = {w: i for i, w in enumerate(template) if template.count(w) == 1}
-    rare = sorted(places, key=lambda w: (-rarity[w], w))[:RARE_WORDS]
-    starts = None
-    for w in rare:
-        own = F.transform(F.filter(hits, lambda h: h["w"] == w), lambda h: h["i"] - places[w])
-        starts = own if starts is None else F.array_intersect(starts, own)
-    return F.filter(starts, lambda s: s >= 0)
-
-
-def _matched(all_words: Column, start: Column, template: list[str]) -> Column:
-    """Share of the template's words that stand at their place."""
-    same = [F.when(F.get(all_words, start + i) == w, 1).otherwise(0) for i, w in enumerate(template)]
-    return sum(same[1:], same[0]) / len(template)
+def _rarest(phrase: list[str], rarity: dict[str, float]) -> list[str]:
+    return sorted({w for w in phrase if phrase.count(w) == 1}, key=lambda w: (-rarity[w], w))[:RARE_WORDS]
 
 
 def _phrase_places(all_words: Column, hits: Column, phrase: list[str], rarity: dict[str, float]) -> Column:
     """Starts of a phrase whose words all stand in a row."""
-    return F.filter(_starts(hits, phrase, rarity), lambda s: _matched(all_words, s, phrase) == 1.0)
+    starts = None
+    for w in _rarest(phrase, rarity):
+        own = F.transform(F.filter(hits, lambda h: h["w"] == w), lambda h: h["i"] - phrase.index(w))
+        starts = own if starts is None else F.array_intersect(starts, own)
+    return F.filter(starts, lambda s: (s >= 0) & (F.slice(all_words, F.greatest(s, F.lit(0)) + 1, len(phrase)) == F.array(*map(F.lit, phrase))))
 
 
 def _notice_score(all_words: Column, hits: Column, notice: list[str], key: list[str], rarity: dict[str, float]) -> Column:
-    """Best share of a notice's words found at one start where its key phrase stands whole."""
+    """Best share of a notice's words found around one place of its key phrase.
+
+    A word counts if it stands at most as far from its place as words of the notice may be missing.
+    """
     at = next(j for j in range(len(notice)) if notice[j : j + len(key)] == key)
-    return F.array_max(F.transform(
-        _starts(hits, notice, rarity),
-        lambda s: F.when(_matched(all_words, s + at, key) == 1.0, _matched(all_words, s, notice)).otherwise(0.0),
-    ))
+    shift = math.floor(len(notice) * (1 - MIN_MATCHED) + 1e-9)
+
+    def near(place: Column, word: str) -> Column:
+        first, end = F.greatest(place - shift, F.lit(0)), F.greatest(place + shift + 1, F.lit(0))
+        return F.array_contains(F.slice(all_words, first + 1, end - first), word).cast("int")
+
+    def share(key_place: Column) -> Column:
+        others = [near(key_place + (i - at), w) for i, w in enumerate(notice) if not at <= i < at + len(key)]
+        return sum(others, F.lit(len(key))) / len(notice)
+
+    return F.array_max(F.transform(_phrase_places(all_words, hits, key, rarity), share))
 
 
 def licences(texts: DataFrame, rarity: dict[str, float]) -> DataFrame:
     """Add n_words, n_base, first_word, last_word, base_labels, labels and score to rows with a column words."""
     phrases = {p: p.split() for p in PHRASES}
     notices = {k: n.split() for k, (n, _) in NOTICES.items()}
-    rare = set()
-    for t in [*phrases.values(), *notices.values()]:
-        rare |= set(sorted({w for w in t if t.count(w) == 1}, key=lambda w: (-rarity[w], w))[:RARE_WORDS])
+    rare = {w for p in [*PHRASES, *(key for _, key in NOTICES.values())] for w in _rarest(p.split(), rarity)}
     indexed = F.filter(F.transform("words", lambda w, i: F.struct(w.alias("w"), i.alias("i"))), lambda h: h["w"].isin(sorted(rare)))
     some = F.arrays_overlap("words", F.array(*map(F.lit, sorted(rare))))
     nothing = F.array().cast("array<struct<w:string,i:int>>")
