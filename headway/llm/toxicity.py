@@ -17,8 +17,9 @@ from __future__ import annotations
 
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -31,15 +32,18 @@ BUCKETS = 1 << 18
 MAX_ROWS = 10_000
 FEATURES = 1500
 CACHED_WORDS = 400_000
+CACHED_LENGTH = 64  # longer words, such as sentences written without spaces, are weighed anew each time
 _SENTENCE = re.compile(r"[.!?\n]+")
 _EDGES = ".,;:!?\"'()[]#*$%&|<>-_"
 
 
-def word_runs(word: str) -> set[bytes]:
-    """A word's runs of 4 and 6 bytes, with its ends marked, and the whole word."""
-    w = b"^" + word.strip(_EDGES).lower()[:64].encode() + b"$"
+def word_runs(word: str) -> Iterable[bytes]:
+    """A word's runs of 4 and 6 bytes, with its ends marked, and the whole word; those of a long word come one by one."""
+    w = b"^" + word.strip(_EDGES).lower().encode() + b"$"
     if len(w) < 5:
         return set()
+    if len(word) > CACHED_LENGTH:
+        return chain((w[i : i + n] for n in (4, 6) for i in range(len(w) - n + 1)), (w,))
     return {w[i : i + n] for n in (4, 6) for i in range(len(w) - n + 1)} | {w}
 
 
@@ -61,7 +65,9 @@ class _WordWeights(dict):
     def __missing__(self, word: str) -> float:
         if len(self) > CACHED_WORDS:
             self.clear()
-        w = self[word] = sum(self.weights[r] for r in word_runs(word) & self.weights.keys())
+        w = sum(self.weights[r] for r in self.weights.keys() & word_runs(word))
+        if len(word) <= CACHED_LENGTH:
+            self[word] = w
         return w
 
 
@@ -94,9 +100,11 @@ def _run_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for b in batches:
         for text, y in zip(b["text"], b["y"]):
             words = set((text or "").split())
+            long = {w for w in words if len(w) > CACHED_LENGTH}
+            words -= long
             for w in words - known.keys():
                 known[w] = _buckets(w)
-            counts[int(y), list({r for w in words for r in known[w]})] += 1
+            counts[int(y), list({r for w in words for r in known[w]}.union(*map(_buckets, long)))] += 1
             if len(known) > CACHED_WORDS:
                 known.clear()
     at = np.flatnonzero(counts.sum(0))
@@ -153,7 +161,7 @@ def fit(labelled: DataFrame, max_rows: int = MAX_ROWS) -> ToxicityModel:
         met: set[str] = set()
         for b in batches:
             words = {w for text in b["text"] for w in (text or "").split()} - met
-            met |= words
+            met |= {w for w in words if len(w) <= CACHED_LENGTH}
             yield pd.DataFrame({"run": list({r for w in words for r in word_runs(w) if zlib.crc32(r) % BUCKETS in at_bucket})})
 
     # A bucket stands for the few runs that fall into it.
@@ -168,9 +176,12 @@ def fit(labelled: DataFrame, max_rows: int = MAX_ROWS) -> ToxicityModel:
                 for s in sentences(text):
                     runs = []
                     for w in set(s.split()):
-                        if w not in known:
-                            known[w] = [place[r] for r in word_runs(w) & place.keys()]
-                        runs += known[w]
+                        own = known.get(w)
+                        if own is None:
+                            own = [place[r] for r in place.keys() & word_runs(w)]
+                            if len(w) <= CACHED_LENGTH:
+                                known[w] = own
+                        runs += own
                     if runs:
                         found.append(runs)
                     else:
