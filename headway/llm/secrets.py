@@ -3,7 +3,8 @@
 Byte-pair vocabularies spend few tokens on language and many on random
 strings.  A run of key characters that mixes letters and digits and yields few
 characters per token is taken for a secret, unless it is a known digest (hex of
-a usual length), a UUID or an identifier of readable parts.
+a usual length), a UUID or an identifier of readable parts.  What the patterns found is taken out
+of a run first; where the rest as a whole reads well, as a path does, its parts are judged one by one.
 
 Spans are in code points, end exclusive.  Null and empty texts have none.
 """
@@ -28,6 +29,8 @@ _ASSIGN = re.compile(r"""(?ai:(password|passwd|secret|token|api_?key))["']?\x20*
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{16,}")
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+# Parts of a run: between slashes and equal signs, then between all separators.
+_PARTS = (re.compile(r"[A-Za-z0-9+_-]{20,}"), re.compile(r"[A-Za-z0-9]{20,}"))
 _DIGEST_LENGTHS = {32, 40, 56, 64, 96, 128}  # hex digits of MD5, SHA-1 and the SHA-2 family
 _UUID = re.compile(r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}")
 MAX_CHARS_PER_TOKEN = 2.2
@@ -54,6 +57,15 @@ def looks_random(run: str, enc) -> bool:
     return len(run) <= MAX_CHARS_PER_TOKEN * len(enc.encode_ordinary(run))
 
 
+def _random_spans(text: str, start: int, end: int, enc, parts: tuple[re.Pattern, ...] = _PARTS) -> list[tuple[int, int, str]]:
+    """The whole span if it looks random, else those of its parts that do."""
+    if end - start < 20:
+        return []
+    if looks_random(text[start:end], enc):
+        return [(start, end, "random")]
+    return [s for p in parts[:1] for m in p.finditer(text, start, end) for s in _random_spans(text, *m.span(), enc, parts[1:])]
+
+
 def find_secrets(text: str | None, enc) -> list[tuple[int, int, str]]:
     """Spans (start, end, kind) of a text, by start and then kind."""
     text = text or ""
@@ -63,10 +75,14 @@ def find_secrets(text: str | None, enc) -> list[tuple[int, int, str]]:
     if "AKIA" in text:
         spans += [(*m.span(), "access") for m in _ACCESS.finditer(text) if len(m[0]) >= 18]
     spans += [(*m.span(), "hex") for m in _HEX.finditer(text)]
-    known = list(spans)
+    known = sorted(spans)
     for m in _CANDIDATE.finditer(text):
-        if not any(a < m.end() and m.start() < b for a, b, _ in known) and looks_random(m[0], enc):
-            spans.append((*m.span(), "random"))
+        at = m.start()
+        for a, b, _ in known:
+            if at < b and a < m.end():
+                spans += _random_spans(text, at, a, enc)
+                at = b
+        spans += _random_spans(text, at, m.end(), enc)
     return sorted(spans, key=lambda s: (s[0], KINDS.index(s[2])))
 
 
