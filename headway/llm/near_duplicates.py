@@ -128,7 +128,10 @@ def _sketched(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text: str = "text", limit: int = LIMIT) -> DataFrame:
-    """One row per text: id, n_shingles, component_id (least id reachable) and kept (it is that id)."""
+    """One row per text: id, n_shingles, component_id (least id reachable) and kept (it is that id).
+
+    Texts that share an id are taken for one node: their groups run together.
+    """
     narrow = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text).alias("text"))
     sketched = narrow.mapInPandas(_sketched, "id long, n_shingles long, digest binary, bands array<long>").checkpoint()
     sets = sketched.where("digest is not null and id is not null").groupBy("digest").agg(
@@ -166,15 +169,19 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text: str = "tex
 def keep_one_each(docs: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
     """The rows whose text stands for its group; all columns stay as they are.
 
-    Rows without an id stay.  Of rows that repeat an id, one for each text stays.
+    Rows without an id stay.  Where ids repeat, rows are told apart by a number in the order of the ids.
     """
-    found = near_duplicates(docs, id_column, text).select(F.col(id_column).alias("_id"), "kept").checkpoint()
-    copies = found.where(~F.col("kept")).select("_id").distinct()
-    left = docs.join(copies, docs[id_column] == copies["_id"], "left_anti")
-    repeated = found.where("_id is not null").groupBy("_id").count().where("count > 1").limit(1).count()
-    if not repeated:
-        return left
-    return left.where(F.col(id_column).isNotNull()).dropDuplicates([id_column, text]).unionByName(left.where(F.col(id_column).isNull()))
+    has_id = F.col(id_column).isNotNull()
+    if docs.where(has_id).groupBy(id_column).count().where("count > 1").limit(1).count():
+        once = docs.where(has_id).dropDuplicates([id_column, text]).orderBy(id_column, text)
+        numbered = once.withColumn("_row", F.monotonically_increasing_id()).checkpoint()
+        return _without_copies(numbered, "_row", text).drop("_row").unionByName(docs.where(~has_id))
+    return _without_copies(docs, id_column, text)
+
+
+def _without_copies(docs: DataFrame, id_column: str, text: str) -> DataFrame:
+    copies = near_duplicates(docs, id_column, text).where(~F.col("kept")).select(F.col(id_column).alias("_id")).distinct().checkpoint()
+    return docs.join(copies, docs[id_column] == copies["_id"], "left_anti")
 
 
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
