@@ -8,7 +8,8 @@ A sentence's logit is a bias plus the weights of its distinct words; a word's we
 character runs, so inflected and compound forms share what was learned.  The runs
 that the model weighs are chosen by how much more often toxic texts have them.
 
-The model is fitted on at most ``max_rows`` labelled texts, chosen by a hash of their id.
+The model is fitted on at most ``max_rows`` labelled texts, chosen by a hash of their id before any text is read.
+Ids that several rows share are not used, as it's unclear which text their label is for.
 Null and empty texts count as one sentence without words.  Without labels of both kinds every
 text scores the smoothed share of toxic labels.
 """
@@ -33,7 +34,7 @@ MAX_ROWS = 10_000
 FEATURES = 1500
 CACHED_WORDS = 400_000
 CACHED_LENGTH = 64  # longer words, such as sentences written without spaces, are weighed anew each time
-_SENTENCE = re.compile(r"[.!?\n]+")
+_SENTENCE = re.compile(r"[^.!?\n。！？]+")
 _EDGES = ".,;:!?\"'()[]#*$%&|<>-_"
 
 
@@ -52,7 +53,7 @@ def _buckets(word: str) -> set[int]:
 
 
 def sentences(text: str | None) -> list[str]:
-    return [s for s in _SENTENCE.split(text or "") if s.strip()] or [""]
+    return [s for s in _SENTENCE.findall(text or "") if s.strip()] or [""]
 
 
 class _WordWeights(dict):
@@ -90,9 +91,14 @@ class ToxicityModel:
     def score(self, text: str | None) -> float:
         return float(-np.expm1(np.log1p(-np.minimum(self.sentence_scores(text), 1 - 1e-12)).sum()))
 
+    def offending_spans(self, text: str | None, threshold: float = 0.5) -> list[tuple[int, int]]:
+        """Where the sentences stand that score at or above a threshold, in code points."""
+        spans = [m.span() for m in _SENTENCE.finditer(text or "") if m[0].strip()]
+        return [s for s, p in zip(spans, self.sentence_scores(text)) if p >= threshold]
+
     def offending(self, text: str | None, threshold: float = 0.5) -> list[str]:
         """The sentences that score at or above a threshold."""
-        return [s for s, p in zip(sentences(text), self.sentence_scores(text)) if p >= threshold]
+        return [text[a:b] for a, b in self.offending_spans(text, threshold)]
 
 
 def _run_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -147,9 +153,9 @@ def _fit(y: np.ndarray, empty: np.ndarray, doc: np.ndarray, sentence: np.ndarray
     return theta
 
 
-def fit(labelled: DataFrame, max_rows: int = MAX_ROWS) -> ToxicityModel:
-    """Fit on rows (id, text, y) with y 0 or 1."""
-    rows = labelled.where("y in (0, 1)").orderBy(F.xxhash64("id"), "id").limit(max_rows).select("text", "y").repartition(24).checkpoint()
+def fit(labelled: DataFrame) -> ToxicityModel:
+    """Fit on rows (text, y) with y 0 or 1; they are held in memory as lists of the runs they have."""
+    rows = labelled.where("y in (0, 1)").select("text", "y").repartition(24).checkpoint()
     n = {r["y"]: r["count"] for r in rows.groupBy("y").count().collect()}
     clean, toxic = n.get(0, 0), n.get(1, 0)
     chosen = _choose(rows, clean, toxic) if clean and toxic else []
@@ -200,12 +206,14 @@ def fit(labelled: DataFrame, max_rows: int = MAX_ROWS) -> ToxicityModel:
 
 
 def toxicity(text: Column, model: ToxicityModel) -> Column:
-    """Probability of each text that it is toxic."""
+    """Struct of a text's probability to be toxic and, from one half on, the spans (start:end) of its offending sentences."""
 
-    @F.pandas_udf("double")
-    def scored(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.pandas_udf("score double, offending string")
+    def scored(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for t in texts:
-            yield pd.Series([model.score(x) for x in t], dtype="float64")
+            scores = [model.score(x) for x in t]
+            spans = [",".join(f"{a}:{b}" for a, b in model.offending_spans(x)) if p >= 0.5 else "" for x, p in zip(t, scores)]
+            yield pd.DataFrame({"score": np.array(scores, np.float64), "offending": pd.Series(spans, dtype=object)})
 
     return scored(text)
 
@@ -215,20 +223,23 @@ def held_out(id_column: str = "doc_id") -> Column:
     return F.coalesce(F.crc32(F.col(id_column).cast("string")) % 5 == 0, F.lit(False))
 
 
-def training_rows(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Labelled documents outside the held-out fifth."""
-    marks = labels.where("toxic is not null").select(F.col("doc_id").alias("id"), F.col("toxic").alias("y")).where(~held_out("id"))
-    return docs.select(F.col("doc_id").alias("id"), "text").join(marks, "id")
+def training_rows(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_ROWS) -> DataFrame:
+    """At most ``max_rows`` labelled documents outside the held-out fifth."""
+    marks = labels.where("toxic in (0, 1)").select(F.col("doc_id").alias("id"), F.col("toxic").alias("y")).where(~held_out("id"))
+    marks = marks.groupBy("id").agg(F.max("y").alias("y"))
+    single = docs.groupBy(F.col("doc_id").alias("id")).agg(F.count("*").alias("n")).where("n = 1")
+    chosen = marks.join(single, "id", "left_semi").orderBy(F.xxhash64("id"), "id").limit(max_rows)
+    return docs.select(F.col("doc_id").alias("id"), "text").join(F.broadcast(chosen), "id")
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """The rows whose text scores below one half; all columns stay as they are."""
-    return docs.where(toxicity(F.col("text"), model) < 0.5)
+    return docs.where(toxicity(F.col("text"), model)["score"] < 0.5)
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity score of every document, by a model that never saw the held-out fifth."""
     docs = read(spark, folder, "documents")
     model = fit(training_rows(docs, read(spark, folder, "labels")))
-    scored = docs.select("doc_id", held_out().alias("held_out"), toxicity(F.col("text"), model).alias("score"))
-    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+    scored = docs.select("doc_id", held_out().alias("held_out"), toxicity(F.col("text"), model).alias("t"))
+    return scored.select("doc_id", "held_out", "t.score", (F.col("t.score") >= 0.5).cast("int").alias("predicted"), "t.offending")
