@@ -21,6 +21,7 @@ import hashlib
 import re
 from array import array
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +32,7 @@ from pyspark.sql import types as T
 from headway.llm.inputs import read, tokenizer_file
 from headway.session import scratch_folder
 
-CHUNKS_BYTES = 150 << 20  # text and links of the chunks a process remembers
+CHUNKS_BYTES = 200 << 20  # text and links of the chunks a process remembers
 #: Pairs that hold at least this part of all links are looked up in a broadcast table, which so has no more rows than this.
 FREQUENT = 100_000
 
@@ -85,22 +86,25 @@ class Tokenizers:
         # B puts a space before its input: the text's own, or one to leave out again.
         own = int(text[0] == " ")
         pieces = self.b.encode(text[own:], return_type="proto").pieces[1 - own :]
-        a_ids, b_ids = a.ids, [p.id for p in pieces]
-        if b"".join([self.a_bytes[i] for i in a_ids]) != data or b"".join([self.b_bytes[i] for i in b_ids]) != data:
+        a_ids, b_ids = np.array(a.ids), [p.id for p in pieces]
+        # A's tokens are the text's own bytes, so none can differ unless some are missing.
+        if self.a_sizes[a_ids].sum() != len(data) or b"".join(map(self.b_bytes.__getitem__, b_ids)) != data:
             return None
-        a_spans, b_spans = np.array(a.offsets), np.array([(p.begin, p.end) for p in pieces]) + own
+        b_ids = np.array(b_ids)
+        start, a_end = np.fromiter(chain.from_iterable(a.offsets), np.int64, 2 * len(a_ids)).reshape(-1, 2).T
+        b_end = np.array([p.end for p in pieces]) + own
         if len(data) > len(text):
             points = np.frombuffer(text.encode("utf-32-le"), np.uint32)
-            a_spans = np.append(0, np.cumsum(1 + (points > 0x7F) + (points > 0x7FF) + (points > 0xFFFF)))[a_spans]
-        a_ids, b_ids = np.array(a_ids), np.array(b_ids)
-        return a_ids, _ends(a_spans, self.a_sizes[a_ids]), b_ids, _ends(b_spans, self.b_sizes[b_ids])
+            at = np.append(0, np.cumsum(1 + (points > 0x7F) + (points > 0x7FF) + (points > 0xFFFF)))
+            start, a_end = at[start], at[a_end]
+        # A token of A may share a character with the next one, and one of B may cover nothing: the space before the text, or a byte.
+        shared, bare = np.append(start[1:] < a_end[:-1], False), np.diff(b_end, prepend=own) == 0
+        return a_ids, _refined(a_end, shared, self.a_sizes[a_ids]), b_ids, _refined(b_end, bare, self.b_sizes[b_ids])
 
 
-def _ends(spans: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """Where each token ends: as its span says, but by decoded bytes where it has no span or shares a character with the next."""
-    start, end = spans.T
-    sure = (start < end) & (end <= np.append(start[1:], end[-1]))
-    return end if sure.all() else np.where(sure, end, np.cumsum(sizes))
+def _refined(ends: np.ndarray, unsure: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Where tokens end: as their spans say, but by the bytes they decode to where the span is unsure."""
+    return np.where(unsure, np.cumsum(sizes), ends) if unsure.any() else ends
 
 
 def _links(a: np.ndarray, b: np.ndarray, n_a: np.ndarray, n_b: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -126,6 +130,11 @@ def _summed(key: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return key[first], np.add.reduceat(times[order], first) if len(first) else times
 
 
+def _entries(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The places of runs of entries, one run after another."""
+    return np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
+
+
 class _Aligned:
     """Alignments of the chunks met so far: numbers and group texts by chunk, links one after another."""
 
@@ -138,8 +147,23 @@ class _Aligned:
         self.texts: list[str | None] = []
         self.numbers = array("q")  # tokens of A, of B, groups, links; first link entry and number of entries
         self.pairs, self.times = array("q"), array("q")
+        self.uses = np.zeros(0, np.int64)
         self.size = 0
 
+    def keep(self, at: np.ndarray) -> None:
+        """Forget all chunks but those at the given places."""
+        numbers = np.frombuffer(self.numbers, np.int64).reshape(-1, 6)[at]
+        entries = _entries(numbers[:, 4], numbers[:, 5])
+        pairs, times = (np.frombuffer(x, np.int64)[entries] for x in (self.pairs, self.times))
+        chunks, texts, uses = list(self.place), [self.texts[i] for i in at], self.uses[at] // 2
+        self.clear()
+        self.uses = uses
+        self.place, self.texts = {chunks[i]: k for k, i in enumerate(at)}, texts
+        numbers[:, 4] = np.cumsum(numbers[:, 5]) - numbers[:, 5]
+        for kept, new in ((self.numbers, numbers), (self.pairs, pairs), (self.times, times)):
+            kept.frombytes(new.tobytes())
+        self.size = 350 * len(at) + sum(len(t or "") for t in texts) + 16 * len(pairs)
+
     def add(self, chunks: list[str]) -> None:
         """Align chunks; those that neither start nor end with more white space are encoded together."""
         together = [c for c in chunks if not (c[1:2].isspace() or c[-1].isspace())]
@@ -189,13 +213,11 @@ class _Aligned:
         links, part, size = [], [], 0
 
         def finish() -> None:
-            if self.size > CHUNKS_BYTES:
-                self.clear()
-            if new := list({c for _, chunks in part for c in chunks}.difference(self.place)):
-                self.add(new)
-            used = [[self.place[c] for c in chunks] for _, chunks in part]
+            if new := {c for _, chunks in part for c in chunks if c not in self.place}:
+                self.add(list(new))
+            used = [list(map(self.place.__getitem__, chunks)) for _, chunks in part]
             for (t, _), at in zip(part, used):
-                found = [self.texts[i] for i in at]
+                found = list(map(self.texts.__getitem__, at))
                 if None in found:
                     broken.add(t)
                 elif digest:
@@ -203,11 +225,16 @@ class _Aligned:
                 else:
                     groups[t] += found
                 totals[t] += np.frombuffer(self.numbers, np.int64).reshape(-1, 6)[at, :4].sum(0)
-            of = np.frombuffer(self.numbers, np.int64).reshape(-1, 6)[[i for at in used for i in at]]
-            starts, sizes = of[:, 4], of[:, 5]
-            at = np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
-            text = np.repeat(np.repeat([t for t, _ in part], [len(at) for at in used]), sizes)
+            places = np.fromiter(chain.from_iterable(used), np.int64)
+            of = np.frombuffer(self.numbers, np.int64).reshape(-1, 6)[places]
+            at = _entries(of[:, 4], of[:, 5])
+            text = np.repeat(np.repeat([t for t, _ in part], [len(at) for at in used]), of[:, 5])
             links.append(_summed(text << 40 | np.frombuffer(self.pairs, np.int64)[at], np.frombuffer(self.times, np.int64)[at]))
+            uses = np.bincount(places, minlength=len(self.texts))
+            uses[: len(self.uses)] += self.uses
+            self.uses = uses
+            if self.size > CHUNKS_BYTES:
+                self.keep(np.argsort(-self.uses, kind="stable")[: len(self.uses) // 3])
 
         for t, text in enumerate(texts):
             for chunks in self.both.chunks(text) if text else ():
