@@ -17,7 +17,7 @@ def trimmed(c: Column | str) -> Column:
 def all_digits(c: Column | str) -> Column:
     """True when the text is one or more ASCII digits and nothing else."""
     c = F.col(c) if isinstance(c, str) else c
-    return c.rlike("^[0-9]+$")
+    return c.rlike(r"^[0-9]+\z")
 
 
 def normalize_id(c: Column | str) -> Column:

@@ -47,8 +47,8 @@ def _hour24(h12: Column, half: Column) -> Column:
     )
 
 
-_REPORT_RE = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{2}):([0-9]{2}) (AM|PM)$"
-_ARRIVAL_RE = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{2}) (AM|PM)$"
+_REPORT_RE = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{2}):([0-9]{2}) (AM|PM)\z"
+_ARRIVAL_RE = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{2}) (AM|PM)\z"
 
 
 _TOKEN_RE = "([0-9]+|AM|PM)"
@@ -76,7 +76,7 @@ def _parse_local(text: Column, pattern: str, with_seconds: bool) -> Column:
     return instant_from_tokens(local_tokens(text), text.rlike(pattern), with_seconds)
 
 
-REPORT_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{2}):([0-9]{2}) (AM|PM)$"
+REPORT_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{2}):([0-9]{2}) (AM|PM)\z"
 
 
 def report_instant(text: Column | str) -> Column:
@@ -93,7 +93,7 @@ def arrival_instant(date_text: Column | str, clock_text: Column | str) -> Column
     return _parse_local(joined, _ARRIVAL_RE, False)
 
 
-_CLOCK_RE = r"^([0-9]{1,2}):([0-5][0-9]):([0-5][0-9])$"
+_CLOCK_RE = r"^([0-9]{1,2}):([0-5][0-9]):([0-5][0-9])\z"
 
 
 def clock_seconds(clock: Column | str) -> Column:
@@ -136,7 +136,7 @@ def day_code(date: Column | str, codes: tuple[str, ...] = DAY_CODES) -> Column:
 def yyyymmdd_date(value: Column | str) -> Column:
     """An int or text ``yyyyMMdd`` as a date; invalid values give null."""
     text = _col(value).cast("string")
-    return F.when(text.rlike("^[0-9]{8}$"), F.try_to_date(text, "yyyyMMdd"))
+    return F.when(text.rlike(r"^[0-9]{8}\z"), F.try_to_date(text, "yyyyMMdd"))
 
 
 def local_stamp(ts: Column | str) -> Column:

@@ -35,8 +35,8 @@ def normalize_fields(scan: DataFrame) -> DataFrame:
     )
 
 
-def arrival_rows(scan: DataFrame) -> DataFrame:
-    """Rider view of every parsed arrival; the placeholder vehicle becomes null."""
+def arrival_rows(scan: DataFrame, *more: Column | str) -> DataFrame:
+    """Rider view of every parsed arrival, and any further columns; the placeholder vehicle becomes null."""
     return scan.select(
         "response_id", "pos", trimmed("stop").alias("stop"),
         F.col("id").try_cast("int").alias("arrival_id"),
@@ -46,6 +46,7 @@ def arrival_rows(scan: DataFrame) -> DataFrame:
         F.col("headsign").alias("route_name"),
         F.col("latitude").try_cast("double").alias("latitude"),
         F.col("longitude").try_cast("double").alias("longitude"),
+        *more,
     )
 
 

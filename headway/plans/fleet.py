@@ -232,7 +232,7 @@ def poll_outcomes(spark: SparkSession, folder: str) -> DataFrame:
 
 def recent_reports(spark: SparkSession, folder: str, n: int = veh.HISTORY) -> DataFrame:
     """The last n timed reports of each vehicle, most recent first."""
-    return veh.recent_reports(Inputs(spark, folder).latest, n)
+    return veh.recent_reports(Inputs(spark, folder).scanned_latest, n)
 
 
 def report_cadence(spark: SparkSession, folder: str) -> DataFrame:
@@ -248,7 +248,7 @@ def report_gap_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 def fresh_reports(spark: SparkSession, folder: str, cadence_s: int = veh.DEFAULT_CADENCE_S) -> DataFrame:
     """Reports not older than their vehicle's stored message plus cadence."""
     inp = Inputs(spark, folder)
-    return veh.fresh_reports(inp.latest, inp.vehicle_info, cadence_s)
+    return veh.fresh_reports(inp.scanned_latest, inp.vehicle_info, cadence_s)
 
 
 def vehicle_cadence_gate(spark: SparkSession, folder: str) -> DataFrame:

@@ -124,6 +124,11 @@ class Inputs:
     def gate(self) -> DataFrame:
         return veh.vehicle_cadence_gate(self.latest)
 
+    @cached_property
+    def scanned_latest(self) -> DataFrame:
+        """Like :attr:`latest`, computed in place for jobs with one branch."""
+        return veh.reports_of_documents(self.vehicle_docs_plan())
+
     def changes(self, scope: str = "sweep") -> DataFrame:
         return arr.assignment_changes(self.arrivals, scope)
 

@@ -125,4 +125,4 @@ def valid_trip_reports(spark: SparkSession, folder: str) -> DataFrame:
 
 def latest_report(spark: SparkSession, folder: str) -> DataFrame:
     """For each vehicle response, its valid report with the latest message time."""
-    return Inputs(spark, folder).latest
+    return Inputs(spark, folder).scanned_latest

@@ -65,7 +65,7 @@ def write_version(df: DataFrame, root: str, name: str, partition_by: list[str] |
 def store(df: DataFrame, root: str, name: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write a new version and return a DataFrame that reads it back."""
     path = write_version(df, root, name, partition_by)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def store_run(df: DataFrame, root: str, name: str, run: str, partition_by: list[str] | None = None) -> DataFrame:
