@@ -18,6 +18,7 @@ from headway.functions.ids import normalize_id, numeric_id, trimmed
 from headway.functions.time import arrival_instant, clock_label, wait_label
 
 ARRIVAL_ORDER = ["fetched_at", "response_id", "pos"]
+CHANGE_COLUMNS = ["response_id", "pos", "sweep_id", "fetched_at", "trip_id", "vehicle", "route", "canceled"]
 TRIPS_INFO_COLUMNS = ["trip_id", "active", "canceled", "route", "vehicle_number", "vehicle_last_updated"]
 
 
@@ -77,15 +78,18 @@ def assignment_changes(scan: DataFrame, scope: str = "sweep", order: list[str] |
     """
     if scope not in ("sweep", "lifetime"):
         raise ValueError("scope must be 'sweep' or 'lifetime'")
-    order = order or ARRIVAL_ORDER
     a = assigned_arrivals(scan, with_canceled=True).filter(F.col("trip_id").isNotNull())
     part = ["sweep_id", "trip_id"] if scope == "sweep" else ["trip_id"]
+    return vehicle_changes(a, part, order or ARRIVAL_ORDER).select(*CHANGE_COLUMNS)
+
+
+def vehicle_changes(assigned: DataFrame, part: list[str], order: list[str]) -> DataFrame:
+    """Rows whose vehicle differs from the one before, or that have none before, within a partition."""
     w = Window.partitionBy(*part).orderBy(*order)
     prev = F.lag(F.struct(F.col("vehicle").alias("v")), 1).over(w)
-    kept = a.withColumn("_prev", prev).filter(
+    return assigned.withColumn("_prev", prev).filter(
         F.col("_prev").isNull() | ~F.col("_prev.v").eqNullSafe(F.col("vehicle"))
-    )
-    return kept.select("response_id", "pos", "sweep_id", "fetched_at", "trip_id", "vehicle", "route", "canceled")
+    ).drop("_prev")
 
 
 def deactivate_trips(trips_info: DataFrame) -> DataFrame:

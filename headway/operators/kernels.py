@@ -45,7 +45,8 @@ def gate_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Run the gate over rows sorted by (vehicle, order), batch after batch.
 
     The state of the vehicle in progress carries over batch boundaries, so
-    a vehicle's reports stream through in constant memory.
+    a vehicle's reports stream through in constant memory.  A row with
+    ``_times`` is no report but what an earlier run remembers of the vehicle.
     """
     current: str | None = None
     gate = CadenceGate()
@@ -53,7 +54,11 @@ def gate_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
         keep, cad = [], []
         secs = (pdf["_t"] // 1_000_000).tolist()
+        memory = pdf["_times"].tolist() if "_times" in pdf else [None] * len(pdf)
         for i, v in enumerate(pdf["vehicle"].tolist()):
+            if memory[i] is not None:
+                current, gate = v, CadenceGate([int(t) for t in memory[i]], int(pdf["_cadence"].iloc[i]))
+                continue
             if v != current:
                 current, gate = v, CadenceGate()
             c = gate.offer(int(secs[i]))

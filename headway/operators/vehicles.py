@@ -232,8 +232,21 @@ def rising_reports(reports: DataFrame, order: list[str], target_rows: int = orde
     return seen.filter(F.col("_max_before").isNull() | (F.col("_s") > F.col("_max_before"))).drop("_s", "_max_before")
 
 
+def gate_memory(gate: DataFrame, memory: DataFrame | None = None) -> DataFrame:
+    """(vehicle, times, cadence_s): what the gate must remember to go on later.
+
+    ``gate`` are the reports accepted since ``memory``.  They lie at least a
+    cadence apart, so a vehicle has a few thousand a day at most.
+    """
+    new = gate.select("vehicle", F.array(_seconds("last_message_at")).alias("times"), "cadence_s")
+    rows = new if memory is None else new.unionByName(memory)
+    times = F.array_sort(F.flatten(F.collect_list("times")))
+    kept = rows.groupBy("vehicle").agg(times.alias("times"), F.max_by("cadence_s", F.array_max("times")).alias("cadence_s"))
+    return kept.withColumn("times", F.slice("times", F.greatest(F.size("times") - HISTORY + 1, F.lit(1)), HISTORY))
+
+
 def vehicle_cadence_gate(latest: DataFrame, order: list[str] | None = None,
-                         target_rows: int = ordered.DEFAULT_TARGET_ROWS) -> DataFrame:
+                         target_rows: int | None = ordered.DEFAULT_TARGET_ROWS, memory: DataFrame | None = None) -> DataFrame:
     """Replay the per-vehicle cadence gate over timed reports.
 
     The gate is recursive (acceptance depends on the cadence, which depends
@@ -242,16 +255,26 @@ def vehicle_cadence_gate(latest: DataFrame, order: list[str] | None = None,
     vehicle, sorted by (vehicle, order) inside each partition and streamed
     through a vectorized Python iterator; only the current vehicle's last
     ten accepted times are held in memory, and rows carry their own times
-    through so nothing is joined back afterwards.
+    through so nothing is joined back afterwards.  With ``memory`` (from
+    :func:`gate_memory`) the gate goes on from an earlier run.  Without
+    ``target_rows`` all reports are sorted, as fits those of a single day.
     """
     order = order or REPORT_ORDER
     t = timed_reports(latest).select(
         "vehicle", "response_id", "fetched_at", "last_message_at",
         F.unix_micros("last_message_at").alias("_t"), F.unix_micros("fetched_at").alias("_f"),
     )
-    sorted_rows = rising_reports(t, order, target_rows).repartition("vehicle").sortWithinPartitions("vehicle", *order)
+    rows, carried = rising_reports(t, order, target_rows) if target_rows else t, []
+    if memory is not None:
+        # Without order values, a vehicle's memory sorts before its reports.
+        carried = ["_times", "_cadence"]
+        rows = rows.unionByName(memory.select(
+            "vehicle", F.lit(0).alias("_t"), F.lit(0).alias("_f"), F.col("times").alias("_times"), F.col("cadence_s").alias("_cadence")
+        ), allowMissingColumns=True)
+    sorted_rows = rows.repartition("vehicle").sortWithinPartitions("vehicle", *[F.col(c).asc_nulls_first() for c in order])
     ship_by_value(kernels)
-    acc = sorted_rows.select("vehicle", "response_id", "_t", "_f").mapInPandas(kernels.gate_batches, _GATE_SCHEMA)
+    response = F.coalesce("response_id", F.lit(-1)).alias("response_id")
+    acc = sorted_rows.select("vehicle", response, "_t", "_f", *carried).mapInPandas(kernels.gate_batches, _GATE_SCHEMA)
     at = F.timestamp_micros("_t")
     return acc.select(
         "vehicle", "response_id", at.alias("last_message_at"), "cadence_s",
@@ -326,7 +349,7 @@ def upsert_vehicle_positions(vehicle_info: DataFrame, writes: DataFrame, order:
 
 
 def vehicle_audit(vehicle_info: DataFrame, writes: DataFrame, order: list[str] | None = None,
-                  target_rows: int = ordered.DEFAULT_TARGET_ROWS) -> DataFrame:
+                  target_rows: int | None = ordered.DEFAULT_TARGET_ROWS) -> DataFrame:
     """Before and after images of every write, numbered per vehicle.
 
     A vehicle's first write is an INSERT when the table had no row for it;
@@ -334,7 +357,8 @@ def vehicle_audit(vehicle_info: DataFrame, writes: DataFrame, order: list[str] |
     When the table carries ``entry_count`` (images already logged per
     vehicle), numbering continues after it.  Each write finds the write
     before it and its position through split-by-range windows, so a hot
-    vehicle does not end up in one task.
+    vehicle does not end up in one task; without ``target_rows`` through plain
+    windows, as fits the writes of a single day.
     """
     order = order or REPORT_ORDER
     row = F.struct(*VEHICLE_COLUMNS[1:])
@@ -343,7 +367,11 @@ def vehicle_audit(vehicle_info: DataFrame, writes: DataFrame, order: list[str] |
         F.struct(normalize_id("number").alias("number")).alias("_key"), row.alias("_old"), offset.cast("bigint").alias("_base")
     )
     w = write_rows(writes).select("number", *order, row.alias("row"), F.col("fetched_at").alias("log_time"))
-    p = ordered.preceding_values(w, "number", order[0], order, "row", 1, target_rows, with_position=True)
+    if target_rows:
+        p = ordered.preceding_values(w, "number", order[0], order, "row", 1, target_rows, with_position=True)
+    else:
+        by_vehicle = Window.partitionBy("number").orderBy(*order)
+        p = w.withColumn("_prev", F.collect_list("row").over(by_vehicle.rowsBetween(-1, -1))).withColumn("_pos", F.row_number().over(by_vehicle))
     j = p.withColumn("_key", F.struct("number")).join(target, "_key", "left")
     has_target = F.col("_old").isNotNull()
     k = F.col("_pos")

@@ -113,6 +113,44 @@ def trips_after_sweep(versions: DataFrame, sweep_rank: int) -> DataFrame:
     )
 
 
+STATE = ["active", "canceled", "route", "vehicle_number", "vehicle_last_updated"]
+
+
+def assignment_intervals(versions: DataFrame, sweeps: int) -> DataFrame:
+    """A row for each run of sweeps after which a trip's state was the same, from :func:`trip_versions`.
+
+    ``from_sweep`` and ``to_sweep`` are the first and last of them (0: before the first sweep); ``to_sweep`` is
+    null if the state still holds after the last of the ``sweeps``.
+    """
+    since, until = F.col("since_rank"), F.coalesce(F.col("until_rank"), F.lit(sweeps + 1))
+    # The sweep that writes a trip leaves it active; the next one, unless it writes it too, doesn't.
+    written = F.struct(since.alias("from_sweep"), since.alias("last"), F.col("active").alias("active"))
+    idle = F.struct((since + 1).alias("from_sweep"), (until - 1).alias("last"), F.lit(False).alias("active"))
+    parts = versions.withColumn("p", F.explode(F.filter(F.array(written, idle), lambda p: p["from_sweep"] <= p["last"])))
+    parts = parts.select("trip_id", "p.from_sweep", "p.last", F.struct(F.col("p.active").alias("active"), *STATE[1:]).alias("state"))
+    # Neighbours with equal states are one run; a trip has at most two parts a sweep.
+    along = Window.partitionBy("trip_id").orderBy("from_sweep")
+    new = parts.withColumn("new", (~F.lag("state").over(along).eqNullSafe(F.col("state"))).cast("int"))
+    runs = new.withColumn("run", F.sum("new").over(along)).groupBy("trip_id", "run").agg(
+        F.min("from_sweep").cast("bigint").alias("from_sweep"), F.max("last").cast("bigint").alias("last"), F.first("state").alias("state")
+    )
+    return runs.select("trip_id", "from_sweep", F.when(F.col("last") < sweeps, F.col("last")).alias("to_sweep"), "state.*")
+
+
+def trips_at_sweep(history: DataFrame, sweep: int) -> DataFrame:
+    """The trip table as it stood after a sweep (0: before the first), from :func:`assignment_intervals`."""
+    holds = (F.col("from_sweep") <= sweep) & (F.col("to_sweep").isNull() | (F.col("to_sweep") >= sweep))
+    return history.filter(holds).select("trip_id", *STATE)
+
+
+def trip_assignment_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The trip table after every sweep, as rows that say from which sweep to which a state held; stored."""
+    inp = Inputs(spark, folder)
+    sweeps = storage.materialize(sweep_order(inp.responses))
+    versions = trip_versions(inp.trips_info, inp.scanned_changes.join(sweeps, "sweep_id"))
+    return storage.store(assignment_intervals(versions, sweeps.count()), warehouse_root(spark), "trip_assignment_history")
+
+
 def sweep_states(trips_info: DataFrame, changes: DataFrame, sweeps: DataFrame, route: str | None = "3"):
     """Trip table after the last sweep, plus per-sweep changed rows and rosters.
 

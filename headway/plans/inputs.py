@@ -129,6 +129,11 @@ class Inputs:
         """Like :attr:`latest`, computed in place for jobs with one branch."""
         return veh.reports_of_documents(self.vehicle_docs_plan())
 
+    @cached_property
+    def scanned_changes(self) -> DataFrame:
+        """Assignment changes per sweep, computed in place."""
+        return arr.assignment_changes(self.scanned_arrivals, "sweep")
+
     def changes(self, scope: str = "sweep") -> DataFrame:
         return arr.assignment_changes(self.arrivals, scope)
 

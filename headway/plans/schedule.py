@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headway import storage
+from headway.functions.names import search_name
 from headway.functions.time import day_code as day_code_of
 from headway.functions.time import local_date, service_instant, yyyymmdd_date
 from headway.operators import rider
@@ -142,6 +143,12 @@ def stops_in_box(spark: SparkSession, folder: str, south: float = 21.30, north:
     return rider.stops_in_box(inp.current("stops"), south, north, west, east, only_stop)
 
 
+def stop_names_clean(spark: SparkSession, folder: str) -> DataFrame:
+    """Stop names as published and as riders search for them: trimmed, lower case, with diacritics."""
+    stops = Inputs(spark, folder).current("stops")
+    return stops.select("stop_id", "stop_name", search_name(F.col("stop_name")).alias("search_name"))
+
+
 def service_days(spark: SparkSession, folder: str) -> DataFrame:
     """Dates on which each service runs, by the weekly calendar and its exceptions."""
     inp = Inputs(spark, folder)

@@ -9,6 +9,7 @@ replayed write produces a new version and never touches older ones.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import time
 import uuid
@@ -92,6 +93,27 @@ def read_runs(spark: SparkSession, root: str, name: str) -> DataFrame | None:
     return reduce(DataFrame.unionByName, parts) if parts else None
 
 
+def run_root(root: str, name: str, run: str) -> str:
+    """The folder for all that the runs over one input store."""
+    return f"{root.rstrip('/')}/{name}/{_run_folder(run)}"
+
+
+def store_day(df: DataFrame, root: str, name: str, day: dt.date, partition_by: list[str] | None = None) -> DataFrame:
+    """Write what one day's run makes of a table, as a new version for that day; return it as stored."""
+    return store(df, root, f"{name}/day={day}", partition_by)
+
+
+def stored_days(spark: SparkSession, root: str, name: str, first: dt.date | None = None, before: dt.date | None = None) -> list[str]:
+    """Paths of the newest version of each stored day from ``first`` on and before ``before``, in date order."""
+    folder = f"{root.rstrip('/')}/{name}"
+    fs, jpath = _fs(spark, folder)
+    if not fs.exists(jpath):
+        return []
+    days = sorted(n[4:] for s in fs.listStatus(jpath) if (n := s.getPath().getName()).startswith("day="))
+    chosen = [d for d in days if (first is None or d >= str(first)) and (before is None or d < str(before))]
+    return [path for d in chosen if (path := latest_version(spark, folder, f"day={d}")) is not None]
+
+
 def write_all(jobs: dict[str, "callable"], threads: int = 8) -> dict[str, str]:
     """Run independent writes concurrently; each value returns the written path.
 
