@@ -177,13 +177,13 @@ def feed_text_clean(spark: SparkSession, archives: str) -> DataFrame:
     """Numbered CSV records of every loaded member of every archive."""
     from headway.sources import archives as arc
 
-    return arc.feed_text_clean(arc.archive_rows(spark, archives))
+    return arc.feed_text_clean(arc.archive_rows(spark, archives, arc.LOADED_MEMBERS))
 
 
 def feed_csv_load(spark: SparkSession, archives: str, table: str = "stop_times") -> DataFrame:
     """Typed staged rows of one table from the archives; bad records are quarantined."""
     from headway.sources import archives as arc
 
-    good, bad = arc.feed_csv_load(arc.feed_text_clean(arc.archive_rows(spark, archives)), table)
+    good, bad = arc.feed_csv_load(arc.feed_text_clean(arc.archive_rows(spark, archives, (table,))), table)
     storage.write_version(bad, warehouse_root(spark), f"csv_quarantine/{table}")
     return good

@@ -1,13 +1,16 @@
 """Zipped schedule feeds: members, cleaned CSV records and typed staged rows.
 
 Archives are landed as ``<feed_id>.zip`` files.  They are read with the
-``binaryFile`` source; each archive is one task (zip files do not split),
-and its members stream out as one row per CSV record, so the records of
-a large member spread over the cluster at the first shuffle.
+``binaryFile`` source, once per table: a task finds its table's member through
+the archive's directory and unpacks no other, so the members of a large feed
+are read side by side.  Records stream out as rows, so those of a large member
+spread over the cluster at the first shuffle.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -15,6 +18,7 @@ from pyspark.sql import types as T
 from headway.operators._util import ship_by_value
 from headway.sources import zip_records
 from headway.sources.schemas import SCHEDULE_COLUMNS
+from headway.sources.zip_records import LOADED_MEMBERS
 
 _ROWS = T.StructType([
     T.StructField("path", T.StringType()), T.StructField("member", T.StringType()),
@@ -35,12 +39,13 @@ CSV_OPTIONS = {
 }
 
 
-def archive_rows(spark: SparkSession, path: str) -> DataFrame:
-    """Member and record rows of every ``*.zip`` archive below ``path``."""
+def archive_rows(spark: SparkSession, path: str, tables: tuple[str | None, ...] = (*LOADED_MEMBERS, None)) -> DataFrame:
+    """Member and record rows of every ``*.zip`` archive below ``path``; None stands for members that aren't loaded."""
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").option("recursiveFileLookup", "true").load(path)
     ship_by_value(zip_records)
-    rows = files.select("path", "content").mapInPandas(zip_records.archive_rows, _ROWS)
-    return rows.withColumn("feed_id", F.regexp_extract("path", r"([0-9]+)\.zip$", 1).try_cast("bigint"))
+    parts = [files.select("path", "content").mapInPandas(zip_records.archive_rows(t), _ROWS) for t in tables]
+    rows = reduce(DataFrame.unionByName, parts)
+    return rows.withColumn("feed_id", F.regexp_extract("path", r"([0-9]+)\.zip\z", 1).try_cast("bigint"))
 
 
 def feed_archive_members(rows: DataFrame) -> DataFrame:

@@ -1,14 +1,16 @@
 """Plain-Python reader of zipped feed archives, run inside Spark tasks.
 
 It imports nothing from Spark so that it travels with the task (pickled by
-value).  Each archive streams member by member and line by line; nothing
-larger than one batch of records is held at once.
+value).  Each member is read twice, first to see that it is sound, then line by
+line; beside the archive itself nothing larger than one batch of records is held.
 """
 
 from __future__ import annotations
 
 import io
 import zipfile
+import zlib
+from itertools import islice
 from typing import Iterator
 
 import pandas as pd
@@ -71,56 +73,59 @@ def member_records(text: io.TextIOBase) -> Iterator[tuple[int, str] | int]:
     yield data_lines
 
 
-def archive_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Expand (path, content) rows of zip archives to member and record rows.
+def member_status(archive: zipfile.ZipFile, info: zipfile.ZipInfo) -> str:
+    """Read a member to its end: 'ok', or what is wrong with its text or its bytes."""
+    try:
+        with archive.open(info) as raw, io.TextIOWrapper(raw, encoding="utf-8", newline="") as text:
+            while text.read(1 << 20):
+                pass
+        return "ok"
+    except UnicodeDecodeError:
+        return "bad_encoding"
+    except (zipfile.BadZipFile, zlib.error, OSError, EOFError, RuntimeError, NotImplementedError):
+        return "bad_archive"
+
+
+def _expanded(path: str, content: bytes, table: str | None) -> Iterator[tuple]:
+    try:
+        archive = zipfile.ZipFile(io.BytesIO(content))
+    except (zipfile.BadZipFile, OSError, ValueError):
+        if table is None:
+            yield _row(path, None, None, "bad_archive")
+        return
+    for info in archive.infolist():
+        name = info.filename.rsplit("/", 1)[-1].split(".", 1)[0]
+        if info.is_dir() or (name if name in LOADED_MEMBERS else None) != table:
+            continue
+        if table is None:
+            yield _row(path, info.filename, name, "skipped" if name in SKIPPED_MEMBERS else "unknown")
+            continue
+        # Records leave only when the whole member is known to be sound, so a damaged one loads no rows.
+        status = member_status(archive, info)
+        if status != "ok":
+            yield _row(path, info.filename, name, status)
+            continue
+        with archive.open(info) as raw:
+            for item in member_records(io.TextIOWrapper(raw, encoding="utf-8", newline="")):
+                if isinstance(item, int):
+                    yield _row(path, info.filename, name, "ok", lines=item)
+                else:
+                    yield _row(path, info.filename, name, "record", *item)
 
-    Per member one row with status 'ok', 'skipped', 'unknown' or
-    'bad_encoding' and its data line count; per record of a loaded member
-    one row with status 'record'.  An unreadable archive gives one
-    'bad_archive' row instead of failing the task.
+
+def archive_rows(table: str | None):
+    """A function that expands (path, content) rows of zip archives to the rows of one table's members.
+
+    Per member one row with status 'ok', 'bad_encoding' or 'bad_archive' and
+    its data line count; per record one row with status 'record'.  Without a
+    table: one row, 'skipped' or 'unknown', per member that isn't loaded, and
+    a 'bad_archive' row for each unreadable archive instead of a failed task.
     """
-    out: list[tuple] = []
-
-    def flush():
-        nonlocal out
-        frame = pd.DataFrame(out, columns=COLUMNS)
-        out = []
-        return frame
-
-    for pdf in batches:
-        for path, content in zip(pdf["path"].tolist(), pdf["content"].tolist()):
-            try:
-                archive = zipfile.ZipFile(io.BytesIO(content))
-                infos = archive.infolist()
-            except (zipfile.BadZipFile, OSError, ValueError):
-                out.append(_row(path, None, None, "bad_archive"))
-                continue
-            for info in infos:
-                if info.is_dir():
-                    continue
-                member = info.filename
-                table = member.rsplit("/", 1)[-1].split(".", 1)[0]
-                if table in SKIPPED_MEMBERS:
-                    out.append(_row(path, member, table, "skipped"))
-                    continue
-                if table not in LOADED_MEMBERS:
-                    out.append(_row(path, member, table, "unknown"))
-                    continue
-                try:
-                    with archive.open(info) as raw:
-                        text = io.TextIOWrapper(raw, encoding="utf-8", newline="")
-                        for item in member_records(text):
-                            if isinstance(item, int):
-                                out.append(_row(path, member, table, "ok", lines=item))
-                            else:
-                                out.append(_row(path, member, table, "record", item[0], item[1]))
-                            if len(out) >= BATCH_ROWS:
-                                yield flush()
-                except UnicodeDecodeError:
-                    out.append(_row(path, member, table, "bad_encoding"))
-                except (zipfile.BadZipFile, OSError, EOFError):
-                    out.append(_row(path, member, table, "bad_archive"))
-        if out:
-            yield flush()
-    if out:
-        yield flush()
+    def expand(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            for path, content in zip(pdf["path"], pdf["content"]):
+                rows = _expanded(path, content, table)
+                while part := list(islice(rows, BATCH_ROWS)):
+                    yield pd.DataFrame(part, columns=COLUMNS)
+
+    return expand

@@ -62,6 +62,22 @@ def test_archive_reader_statuses_and_typed_rows(spark, tmp_path):
     assert sorted((r.record_no, r.reason) for r in bad.collect()) == [(3, "bad_value"), (4, "field_count")]
 
 
+@pytest.mark.parametrize(("damage", "status"), [(b"\xff\xfe", "bad_encoding"), (None, "bad_archive")])
+def test_damaged_members_load_no_rows(spark, tmp_path, damage, status):
+    # A made-up feed whose stops are damaged in the middle: by bytes that are no text, or after packing.
+    lines = [f"{i},stop {i}\n".encode() for i in range(60_000)]
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w") as z:
+        z.writestr("stops.txt", b"".join([b"stop_id,stop_name\n", *lines[:30_000], damage or b"", *lines[30_000:]]))
+        z.writestr("routes.txt", "route_id\n1\n2\n")
+    data = bytearray(buf.getvalue())
+    if damage is None:
+        data[len(data) // 2] ^= 1
+    (tmp_path / "5.zip").write_bytes(data)
+    rows = arc.archive_rows(spark, str(tmp_path)).collect()
+    assert Counter((r.table_name, r.status) for r in rows) == {("stops", status): 1, ("routes", "ok"): 1, ("routes", "record"): 2}
+
+
 def test_schedule_load_rerun_changes_nothing(spark, sf001):
     """Loading, then loading again over the written registry, leaves the tables as they were."""
     inp = Inputs(spark, sf001)
