@@ -11,6 +11,7 @@ Queries that find fewer than ``k`` rows are compared with all rows, in blocks.
 
 Vectors that are null, zero, or hold null or non-finite components take no part, nor do those whose
 length differs from the most common one.  Equal distances go to the smaller id.
+Where an id repeats, the pair of its rows that lie nearest counts.
 """
 
 from __future__ import annotations
@@ -70,12 +71,15 @@ def _closest(queries: pd.DataFrame, rows: pd.DataFrame, k: int) -> pd.DataFrame:
     out = []
     if len(queries) and len(rows):
         ids, vectors = rows["id"].to_numpy(), np.stack(rows["vector"].to_numpy()).astype(float)
+        repeated = len(np.unique(ids)) < len(ids)
         for q, v in zip(queries["id"], queries["vector"]):
             d = np.sqrt(((vectors - np.asarray(v, float)) ** 2).sum(axis=1))
             d[ids == q] = np.inf
-            near = np.flatnonzero(d <= np.partition(d, k - 1)[k - 1]) if len(d) > k else np.arange(len(d))
-            near = near[np.lexsort((ids[near], d[near]))][:k]
-            out += [(q, ids[i], d[i]) for i in near if np.isfinite(d[i])]
+            near = np.flatnonzero(d <= np.partition(d, k - 1)[k - 1]) if len(d) > k and not repeated else np.arange(len(d))
+            near = near[np.lexsort((ids[near], d[near]))]
+            if repeated:
+                near = near[np.sort(np.unique(ids[near], return_index=True)[1])]
+            out += [(q, ids[i], d[i]) for i in near[:k] if np.isfinite(d[i])]
     return pd.DataFrame(out, columns=["query_id", "vec_id", "score"])
 
 
@@ -128,7 +132,7 @@ def nearest(rows: DataFrame, is_query: Column, k: int = 10, tables: int = TABLES
 
 def _best(found: DataFrame, k: int) -> DataFrame:
     order = Window.partitionBy("query_id").orderBy("score", "vec_id")
-    ranked = found.dropDuplicates(["query_id", "vec_id"]).withColumn("rank", F.row_number().over(order))
+    ranked = found.groupBy("query_id", "vec_id").agg(F.min("score").alias("score")).withColumn("rank", F.row_number().over(order))
     return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 

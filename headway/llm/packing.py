@@ -36,6 +36,7 @@ from headway.llm.inputs import read, tokenizer_file
 CAPACITY = 4096
 END = 1
 CACHED_WORDS = 1_000_000
+LONG_WORD = 64
 BLOCKS = 1024
 _PLAIN = re.compile(r"([A-Za-z]+)([!-&(-/:-@\[-`{-~]*)")  # punctuation but the apostrophe
 
@@ -91,14 +92,20 @@ def encode_texts(texts, path: str) -> Iterator[bytes]:
 
     This tokenizer drops white space and never joins across it, so a text's ids
     are those of its words in a row, and each distinct word is encoded once.
+    Long words, such as whole texts of scripts without spaces, are forgotten after the batch.
     """
     known = _known(path)
     if len(known) > CACHED_WORDS:
         known.clear()
     split = [(t or "").replace("\n", " ").split(" ") for t in texts]
-    _encode_words({w for ws in split for w in ws}.difference(known), known, path)
+    new = {w for ws in split for w in ws}.difference(known)
+    long = {w for w in new if len(w) > LONG_WORD}
+    _encode_words(new - long, known, path)
+    once: dict[str, bytes] = {}
+    _encode_words(long, once, path)
+    ids = (lambda w: once[w] if w in once else known[w]) if once else known.__getitem__
     for words in split:
-        yield b"".join(map(known.__getitem__, words))
+        yield b"".join(map(ids, words))
 
 
 PIECE = "id {id}, piece int, start long, length long, ids_crc32 long"

@@ -8,6 +8,7 @@ A text is held against its nearest reference, so a wrong language label does
 not cost it its place.  Short texts have noisy histograms: the limit for common words falls
 with the number of words as sampling noise does.  Character classes are compared only from a
 minimum length on, as one long number outweighs the rest of a shorter text.
+All references are of languages in Latin script: texts in other scripts are held to the base rules alone.
 
 Null and empty texts have no words: all counts are 0 and they fail the base rules.
 """
@@ -72,6 +73,14 @@ def _histograms(data: bytes, words: list[bytes]) -> tuple[np.ndarray, np.ndarray
     return chars, common
 
 
+def other_script(data: bytes) -> bool:
+    """Whether most letters of a UTF-8 text belong to scripts other than Latin, by their first bytes."""
+    by_byte = np.bincount(np.frombuffer(data, np.uint8), minlength=256)
+    latin = by_byte[65:91].sum() + by_byte[97:123].sum() + by_byte[0xC3:0xCA].sum()
+    others = by_byte[0xCD:0xF0].sum() - by_byte[0xE2]  # 0xE2 begins dashes, quotes and other marks
+    return bool(others > latin)
+
+
 def js_distance(p: np.ndarray, q: np.ndarray) -> float:
     """Square root of the Jensen-Shannon divergence (base 2) of two histograms."""
     p, q = p / p.sum(), q / q.sum()
@@ -146,7 +155,7 @@ def _judge(text: str | None, references) -> tuple:
     repeated = repeated_words(words)
     failed = len(words) < MIN_WORDS or 100 * repeated > 100 * MAX_REPEATED_SHARE * len(words)
     char_distance = word_distance = None
-    if references and words:
+    if references and words and not other_script(data):
         chars, common = _histograms(data, data.lower().split())
         if len(text) >= MIN_CHARS:
             char_distance = min(js_distance(chars, r[0]) for r in references.values())

@@ -75,13 +75,22 @@ def find_secrets(text: str | None, enc) -> list[tuple[int, int, str]]:
     if "AKIA" in text:
         spans += [(*m.span(), "access") for m in _ACCESS.finditer(text) if len(m[0]) >= 18]
     spans += [(*m.span(), "hex") for m in _HEX.finditer(text)]
-    known = sorted(spans)
+    known: list[tuple[int, int]] = []  # in order, joined where they overlap
+    for a, b, _ in sorted(spans):
+        if known and a <= known[-1][1]:
+            a, b = known[-1][0], max(b, known.pop()[1])
+        known.append((a, b))
+    known.reverse()
     for m in _CANDIDATE.finditer(text):
         at = m.start()
-        for a, b, _ in known:
-            if at < b and a < m.end():
+        while known and known[-1][0] < m.end():
+            a, b = known[-1]
+            if at < b:
                 spans += _random_spans(text, at, a, enc)
                 at = b
+            if b > m.end():
+                break
+            known.pop()
         spans += _random_spans(text, at, m.end(), enc)
     return sorted(spans, key=lambda s: (s[0], KINDS.index(s[2])))
 

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import functools
 import math
+from array import array
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,6 +27,7 @@ from headway.llm.inputs import read, tokenizer_file
 SPACE = "▁"  # stands for the white space before a word in the vocabulary
 UNKNOWN_BYTE = -20.0
 CACHED_WORDS = 400_000
+LONG_WORD = 256  # bytes; longer words are forgotten after their batch
 
 
 @functools.lru_cache(maxsize=2)
@@ -39,12 +41,26 @@ def piece_scores(path: str) -> dict[str, float]:
 
 
 def trie_of(words) -> dict:
-    """Nested dictionaries by character; the empty key marks the end of a word."""
+    """Nodes are dictionaries by next character, with the word itself under the empty key where one ends.
+
+    An edge (word, end, node) stands for all characters up to the next branch: those of ``word`` from the depth
+    it starts at to ``end``.  So a long word takes no more nodes than a short one.
+    """
     root: dict = {}
     for word in words:
-        node = root
-        for c in word:
-            node = node.setdefault(c, {})
+        node, depth = root, 0
+        while depth < len(word):
+            first = word[depth]
+            other, end, below = node.get(first) or (word, len(word), {})
+            shared = depth + 1
+            if other is word:
+                shared = end
+            while shared < min(end, len(word)) and other[shared] == word[shared]:
+                shared += 1
+            if shared < end:
+                below = {other[shared]: (other, end, below)}
+            node[first] = (other, shared, below)
+            node, depth = below, shared
         node[""] = word
     return root
 
@@ -53,37 +69,27 @@ def count_words(words, scores: dict[str, float]) -> dict[str, int]:
     """Tokens of each distinct word, by one forward pass over the trie."""
     longest = max(map(len, scores), default=1)
     counts: dict[str, int] = {}
-    # The state of a prefix holds its characters and, by length, best score and count.
-    # A walk in depth-first order overwrites what lies deeper than the current node.
-    chars, best, tokens = [SPACE], [0.0, 0.0], [0, 0]
-
-    def forward(depth: int) -> None:
-        last = chars[depth - 1]
-        size = len(last.encode())
-        top, n = best[depth - 1] + UNKNOWN_BYTE * size, tokens[depth - 1] + size
-        tail = "".join(chars[max(0, depth - longest) : depth])
-        at = depth - len(tail)
-        for k in range(len(tail)):
-            score = scores.get(tail[k:])
-            if score is not None and best[at + k] + score > top:
-                top, n = best[at + k] + score, tokens[at + k] + 1
-        del best[depth:], tokens[depth:]
-        best.append(top)
-        tokens.append(n)
-
-    forward(1)
-    stack = [(1, "", trie_of(words))]
+    # Best score and count of the current prefix, by length.
+    # A walk in depth-first order overwrites what lies deeper than the current edge.
+    best, tokens = array("d", [0.0]), array("q", [0])
+    stack = [(0, edge) for edge in trie_of(SPACE + w for w in words).values()]
     while stack:
-        depth, char, node = stack.pop()
-        if char:
-            del chars[depth - 1 :]
-            chars.append(char)
-            forward(depth)
-        for c, child in node.items():
-            if c:
-                stack.append((depth + 1, c, child))
+        start, (word, end, node) = stack.pop()
+        del best[start + 1 :], tokens[start + 1 :]
+        for depth in range(start + 1, end + 1):
+            size = len(word[depth - 1].encode())
+            top, n = best[depth - 1] + UNKNOWN_BYTE * size, tokens[depth - 1] + size
+            for at in range(max(0, depth - longest), depth):
+                score = scores.get(word[at:depth])
+                if score is not None and best[at] + score > top:
+                    top, n = best[at] + score, tokens[at] + 1
+            best.append(top)
+            tokens.append(n)
+        for first, edge in node.items():
+            if first:
+                stack.append((end, edge))
             else:
-                counts[child] = tokens[depth]
+                counts[edge[len(SPACE) :]] = tokens[end]
     return counts
 
 
@@ -104,7 +110,11 @@ def token_counts(text: Column, model_file: str) -> Column:
         split = [(t or "").encode().split() for t in texts]
         new = {w for ws in split for w in ws}.difference(known)
         known.update({k.encode(): n for k, n in count_words([w.decode() for w in new], piece_scores(model_file)).items()})
-        return pd.Series([sum(map(known.__getitem__, ws)) for ws in split], dtype="int64")
+        sums = pd.Series([sum(map(known.__getitem__, ws)) for ws in split], dtype="int64")
+        for w in new:
+            if len(w) > LONG_WORD:
+                del known[w]
+        return sums
 
     return counted(text)
 
