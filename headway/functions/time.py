@@ -124,6 +124,11 @@ def service_instant(clock: Column | str, service_date: Column, rollover: bool =
     return F.timestamp_micros((local - LOCAL_OFFSET_SECONDS) * 1_000_000)
 
 
+def instant_on(date: Column, seconds: Column) -> Column:
+    """The instant that lies ``seconds`` after a date's local midnight; more than a day's seconds lead to later dates."""
+    return F.timestamp_micros((F.unix_date(date).cast("bigint") * _DAY + seconds - LOCAL_OFFSET_SECONDS) * 1_000_000)
+
+
 # One-letter weekday codes, Sunday first; Wednesday and Thursday share 't'.
 DAY_CODES = ("s", "m", "u", "t", "t", "f", "a")
 

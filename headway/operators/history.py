@@ -7,29 +7,35 @@ them, so a history goes on from new boards alone.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from headway.functions.ids import numeric_id
+from headway.functions.ids import numeric_id, trimmed
 from headway.functions.time import clock_seconds, local_date, local_seconds
 from headway.operators import arrivals as arr
 
 ARRIVAL = ["stop", "trip_id", "arrival_date"]
 LISTED = ["arrival_at", "vehicle", "route_number", "direction", "canceled"]
 DAY, HOUR = 86_400, 3_600
+SWEEP = 20  # minutes between two boards of a stop
 
 
-def listing_summaries(scan: DataFrame) -> DataFrame:
-    """Per stop, trip and local date of arrival: the first and last listing, in fetch order, and how many there are.
+def listings(scan: DataFrame, *more: Column) -> DataFrame:
+    """Listings by the arrival they announce: stop, trip and local date.
 
     A trip that calls twice at a stop in a day counts as one arrival.  Listings without a stop, a numeric trip or
     an instant are left out.
     """
     rows = arr.arrival_rows(
-        scan, numeric_id("trip").alias("trip_id"), "fetched_at", "direction", arr.canceled_flag("canceled").alias("canceled")
+        scan, numeric_id("trip").alias("trip_id"), "fetched_at", "direction", arr.canceled_flag("canceled").alias("canceled"), *more
     ).filter((F.col("stop") != "") & F.col("trip_id").isNotNull() & F.col("arrival_at").isNotNull())
+    return rows.withColumn("arrival_date", local_date("arrival_at"))
+
+
+def listing_summaries(scan: DataFrame) -> DataFrame:
+    """Per arrival: its first and last listing, in fetch order, and how many there are."""
     listing = F.struct(*arr.ARRIVAL_ORDER, *LISTED)
-    return rows.groupBy("stop", "trip_id", local_date("arrival_at").alias("arrival_date")).agg(
+    return listings(scan).groupBy(*ARRIVAL).agg(
         F.min_by(listing, F.struct(*arr.ARRIVAL_ORDER)).alias("first"), F.max_by(listing, F.struct(*arr.ARRIVAL_ORDER)).alias("last"),
         F.count(F.lit(1)).alias("listings"),
     )
@@ -96,3 +102,25 @@ def route_headway(history: DataFrame, terminals: DataFrame) -> DataFrame:
     return gaps.groupBy("route", "hour").agg(
         F.count(F.lit(1)).alias("gaps"), F.avg("gap").alias("mean_gap_s"), F.min("gap").alias("min_gap_s"), F.max("gap").alias("max_gap_s")
     )
+
+
+def forecast_accuracy(scan: DataFrame) -> DataFrame:
+    """Error of announced arrival times, per route, ``estimated`` text and minutes before the arrival.
+
+    An arrival's last listing gives its true time if it was fetched at most a sweep before it; all earlier listings
+    are forecasts.  Arrivals that were canceled or had no vehicle tell nothing, nor do forecasts made after them.
+    """
+    last = F.max(F.struct(*arr.ARRIVAL_ORDER, *LISTED)).over(Window.partitionBy(*ARRIVAL))
+    rows = listings(scan, trimmed("estimated").alias("estimated")).withColumn("last", last)
+    micros = lambda c: F.unix_micros(F.col(c))
+    minute = 60_000_000
+    known = F.col("last.vehicle").isNotNull() & ~F.col("last.canceled") & (micros("last.arrival_at") - micros("last.fetched_at") <= SWEEP * minute)
+    earlier = F.struct(*arr.ARRIVAL_ORDER) < F.struct(*[F.col(f"last.{c}") for c in arr.ARRIVAL_ORDER])
+    lead = micros("last.arrival_at") - micros("fetched_at")
+    forecasts = rows.filter(known & earlier & (lead >= 0)).select(
+        F.col("last.route_number").alias("route"), "estimated", (F.floor(lead / (SWEEP * minute)) * SWEEP).cast("bigint").alias("lead_min"),
+        ((micros("arrival_at") - micros("last.arrival_at")) / 1_000_000).alias("error"),
+    )
+    return forecasts.groupBy("route", "estimated", "lead_min").agg(
+        F.count(F.lit(1)).alias("forecasts"), F.avg("error").alias("mean_error_s"), F.avg(F.abs("error")).alias("mean_abs_error_s")
+    )

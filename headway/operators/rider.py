@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from headway.operators import ordered
 from headway.operators._util import small_side
 
 DEFAULT_OFFSET = 0.005
@@ -111,3 +112,38 @@ def vehicle_nearby_stops(positions: DataFrame, stops: DataFrame, offset: float =
     return points_near_stops(positions, stops, "number", offset, lat="latitude", lng="longitude").select(
         "number", "stop_id"
     )
+
+
+def known_boards(searches: DataFrame, boards: DataFrame, target_rows: int = ordered.DEFAULT_TARGET_ROWS) -> DataFrame:
+    """Searches (point_id, stop_id, requested_at) with the response_id of the stop's latest board at that moment, or null.
+
+    ``boards`` are (stop_id, fetched_at, response_id).  Boards and searches of a stop are put in one order of time, where
+    the latest board is the greatest so far; a crowded stop is cut into spans of time.
+    """
+    fetched = boards.select("stop_id", F.col("fetched_at").alias("at"), F.lit(False).alias("search"), F.struct("fetched_at", "response_id").alias("board"))
+    asked = searches.select("stop_id", F.col("requested_at").alias("at"), F.lit(True).alias("search"), "point_id")
+    both = ordered.running_max_before(fetched.unionByName(asked, allowMissingColumns=True), "stop_id", "at", ["at", "search"], "board", target_rows)
+    return both.filter("search").select("point_id", "stop_id", F.col("at").alias("requested_at"), F.col("_max_before.response_id").alias("response_id"))
+
+
+def wait_times(points: DataFrame, stops: DataFrame, boards: DataFrame, rows: DataFrame, offset: float = DEFAULT_OFFSET,
+               target_rows: int = ordered.DEFAULT_TARGET_ROWS) -> DataFrame:
+    """The next arrival that each search's nearby stops had announced by then, and the wait for it in seconds.
+
+    ``rows`` are (response_id, pos, arrival_at, vehicle, route_number, canceled) of the boards.  One row per search,
+    with nulls where nothing was announced; of arrivals at the same time the lowest stop and position count.
+    """
+    near = points_near_stops(points.withColumn("search", F.struct("point_id", "requested_at")), stops, "search", offset)
+    known = known_boards(near.select("search.*", "stop_id"), boards, target_rows)
+    coming = rows.filter(~F.col("canceled") & F.col("arrival_at").isNotNull()).groupBy("response_id").agg(
+        F.collect_list(F.struct("arrival_at", "pos", "vehicle", "route_number")).alias("coming")
+    )
+    catchable = F.array_min(F.filter("coming", lambda a: a["arrival_at"] >= F.col("requested_at")))
+    found = known.join(coming, "response_id", "left").withColumn("n", catchable)
+    first = F.when(F.col("n").isNotNull(), F.struct("n.arrival_at", "stop_id", "n.pos", "n.vehicle", "n.route_number"))
+    per_search = found.groupBy("point_id").agg(F.count(F.lit(1)).alias("stops"), F.count("response_id").alias("boards"), F.min(first).alias("next"))
+    count = lambda c: F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
+    return points.select("point_id", "requested_at").join(per_search, "point_id", "left").select(
+        "point_id", count("stops"), count("boards"), "next.stop_id", "next.arrival_at", "next.vehicle", "next.route_number",
+        ((F.unix_micros("next.arrival_at") - F.unix_micros("requested_at")) / 1_000_000).alias("wait_s"),
+    )

@@ -69,3 +69,8 @@ def vehicle_path_deviation(spark: SparkSession, folder: str) -> DataFrame:
     reports = inp.scanned_latest.select("response_id", "vehicle", "trip_id", "last_message_at", "latitude", "longitude").join(trips, "trip_id")
     found = paths.path_deviation(reports, inp.current("shapes"))
     return found.select("response_id", "vehicle", "trip_id", "shape_id", "last_message_at", "distance_m")
+
+
+def arrival_forecast_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    """How far announced arrival times lie from the true ones, by route and time ahead."""
+    return his.forecast_accuracy(Inputs(spark, folder).scanned_arrivals)

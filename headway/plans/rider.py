@@ -63,3 +63,11 @@ def vehicle_nearby_stops(spark: SparkSession, folder: str, offset: float = rider
         F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
     )
     return rider.vehicle_nearby_stops(positions, inp.current("stops"), offset)
+
+
+def rider_wait_times(spark: SparkSession, folder: str, offset: float = rider.DEFAULT_OFFSET) -> DataFrame:
+    """What each rider could catch: the next arrival announced nearby when they searched, and the wait for it."""
+    inp = Inputs(spark, folder)
+    ok = inp.arrival_status.filter(F.col("status") == "ok")
+    rows = arr.arrival_rows(resp.explode_arrivals(inp.arrival_docs), arr.canceled_flag("canceled").alias("canceled"))
+    return rider.wait_times(inp.rider_points, inp.current("stops"), ok.withColumnRenamed("request_key", "stop_id"), rows, offset)

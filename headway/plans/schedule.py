@@ -13,6 +13,7 @@ from headway.functions.time import day_code as day_code_of
 from headway.functions.time import local_date, service_instant, yyyymmdd_date
 from headway.operators import rider
 from headway.operators import schedule as sch
+from headway.operators import timetable
 from headway.plans.inputs import Inputs, instant
 from headway.session import warehouse_root
 from headway.sources.schemas import SCHEDULE_KEYS, SCHEDULE_TABLES
@@ -153,3 +154,13 @@ def service_days(spark: SparkSession, folder: str) -> DataFrame:
     """Dates on which each service runs, by the weekly calendar and its exceptions."""
     inp = Inputs(spark, folder)
     return sch.service_days(inp.current("calendar"), inp.current("calendar_dates"))
+
+
+def stop_timetable(spark: SparkSession, folder: str, first_date: dt.date = dt.date(2026, 2, 2),
+                   last_date: dt.date = dt.date(2026, 3, 1)) -> DataFrame:
+    """Every scheduled departure at every stop from ``first_date`` to ``last_date``; stored by date for lookups."""
+    inp = Inputs(spark, folder)
+    days = sch.service_days(inp.current("calendar"), inp.current("calendar_dates"))
+    table = timetable.stop_timetable(inp.current("trips"), inp.current("stop_times"), inp.current("routes"), days, first_date, last_date)
+    stored = storage.store(table.hint("rebalance", F.col("service_date")), warehouse_root(spark), "stop_timetable", ["service_date"])
+    return stored.select(*table.columns)

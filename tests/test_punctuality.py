@@ -38,7 +38,7 @@ def latest(folder):
 
 
 @pytest.fixture(scope="module")
-def history(folder):
+def listings(folder):
     listings = defaultdict(list)
     for r in brute.responses(folder):
         got = brute.children(r["body"], "stopTimes", "arrival") if r["kind"] == "arrivals" else None
@@ -51,8 +51,14 @@ def history(folder):
                 fetched = r["fetched_at"].astimezone(brute.UTC).replace(tzinfo=None)
                 vehicle = None if k.get("vehicle") == "???" else brute.norm(k.get("vehicle"))
                 row = (at, vehicle, brute.norm(k.get("route")), k.get("direction"), (k.get("canceled") or "").strip() == "1", fetched)
-                listings[stop, int(trip), (at - SHIFT).date()].append(((fetched, r["response_id"], pos), row))
-    return {key: (*max(rows)[1], min(rows)[1][0], len(rows)) for key, rows in listings.items()}
+                listings[stop, int(trip), (at - SHIFT).date()].append(((fetched, r["response_id"], pos), row, k.get("estimated")))
+    return listings
+
+
+@pytest.fixture(scope="module")
+def history(listings):
+    by_order = lambda row: row[0]
+    return {key: (*max(rows, key=by_order)[1], min(rows, key=by_order)[1][0], len(rows)) for key, rows in listings.items()}
 
 
 def spread(values):
@@ -92,6 +98,20 @@ def test_route_headway(spark, folder, tables, history):
     assert got == {k: spread(v) for k, v in expected.items()}
 
 
+def test_forecast_accuracy(spark, folder, listings):
+    expected = defaultdict(list)
+    for rows in listings.values():
+        *forecasts, (_, (true, vehicle, route, _, canceled, fetched), _) = sorted(rows, key=lambda row: row[0])
+        if vehicle is None or canceled or true - fetched > dt.timedelta(minutes=20):
+            continue
+        for _, (at, *_, shown), estimated in forecasts:
+            if shown <= true:
+                lead = (true - shown) // dt.timedelta(minutes=20) * 20
+                expected[route, (estimated or "").strip() or None, lead].append((at - true).total_seconds())
+    got = {(r.route, r.estimated or None, r.lead_min): tuple(r)[3:] for r in punctuality.arrival_forecast_accuracy(spark, folder).collect()}
+    assert got == {k: (len(v), pytest.approx(sum(v) / len(v)), pytest.approx(sum(map(abs, v)) / len(v))) for k, v in expected.items()}
+
+
 def clock(text):
     parts = (text or "").split(":")
     if len(parts) == 3 and all(p.isascii() and p.isdigit() for p in parts) and len(parts[0]) < 3 and len(parts[1]) == len(parts[2]) == 2:
