@@ -8,6 +8,8 @@ is the nearest line of the whole path; only positions further away are compared
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,18 +19,18 @@ METRES_PER_DEGREE = 111_195.0
 CELL = 0.005  # degrees
 
 
-def path_lines(shapes: DataFrame) -> DataFrame:
+def path_lines(shapes: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """(shape_id, lat, lng, to_lat, to_lng): lines between consecutive points, and the last point as a line to itself.
 
-    Points with a null coordinate are skipped, so their neighbours are joined.
+    Points with a null coordinate are skipped, so their neighbours are joined.  Columns to ``keep`` are those of a line's first point.
     """
     points = shapes.filter(F.col("shape_pt_lat").isNotNull() & F.col("shape_pt_lon").isNotNull())
     along = Window.partitionBy("shape_id").orderBy("shape_pt_sequence")
     after = F.lead(F.struct("shape_pt_lat", "shape_pt_lon")).over(along)
     return points.select(
-        "shape_id", F.col("shape_pt_lat").alias("lat"), F.col("shape_pt_lon").alias("lng"), after.alias("to")
+        "shape_id", *keep, F.col("shape_pt_lat").alias("lat"), F.col("shape_pt_lon").alias("lng"), after.alias("to")
     ).select(
-        "shape_id", "lat", "lng", F.coalesce("to.shape_pt_lat", "lat").alias("to_lat"), F.coalesce("to.shape_pt_lon", "lng").alias("to_lng")
+        "shape_id", *keep, "lat", "lng", F.coalesce("to.shape_pt_lat", "lat").alias("to_lat"), F.coalesce("to.shape_pt_lon", "lng").alias("to_lng")
     )
 
 
@@ -55,15 +57,36 @@ def lines_by_cell(lines: DataFrame, cell: float = CELL) -> DataFrame:
     return rows.drop("_n", "_k").distinct()
 
 
-def distance_to_line(latitude: Column, longitude: Column) -> Column:
-    """Metres from a position to the nearest place of a line (lat, lng, to_lat, to_lng)."""
-    east = F.lit(METRES_PER_DEGREE) * F.cos(F.radians(latitude))
+def place_on_line(latitude: Column, longitude: Column, east: Column) -> tuple[Column, Column]:
+    """Metres from a position to the nearest place of a line (lat, lng, to_lat, to_lng), and that place: 0 start, 1 end.
+
+    ``east`` is the length of a degree of longitude in metres.
+    """
     x, y = (F.col("lng") - longitude) * east, (F.col("lat") - latitude) * METRES_PER_DEGREE
     dx, dy = (F.col("to_lng") - F.col("lng")) * east, (F.col("to_lat") - F.col("lat")) * METRES_PER_DEGREE
     length2 = dx * dx + dy * dy
     # Where along the line the position's foot falls, held between its ends.
     at = F.when(length2 > 0, F.greatest(F.lit(0.0), F.least(F.lit(1.0), -(x * dx + y * dy) / length2))).otherwise(0.0)
-    return F.hypot(x + at * dx, y + at * dy)
+    return F.hypot(x + at * dx, y + at * dy), at
+
+
+def _east(latitude: Column) -> Column:
+    return F.lit(METRES_PER_DEGREE) * F.cos(F.radians(latitude))
+
+
+def _nearest(located: DataFrame, lines: DataFrame, best: Column, metres: str, east: Column, cell: float) -> DataFrame:
+    """Positions with ``best``, an aggregate over the lines of their path that keeps the nearest; ``metres`` is its distance."""
+    celled = located.withColumn("cell_lat", _cell(F.col("latitude"), cell)).withColumn("cell_lng", _cell(F.col("longitude"), cell))
+    near = celled.join(lines_by_cell(lines, cell), ["shape_id", "cell_lat", "cell_lng"], "left")
+    near = storage.materialize(near.groupBy(*located.columns).agg(best))
+    # A line that isn't listed in the position's cell lies at least a cell away along one of the axes.
+    found = F.coalesce(F.col(metres) <= F.lit(cell) * east, F.lit(False))
+    far = near.filter(~found).select(*located.columns).join(lines, "shape_id").groupBy(*located.columns).agg(best)
+    return near.filter(found).unionByName(far)
+
+
+def _located(positions: DataFrame) -> DataFrame:
+    return positions.filter(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
 
 
 def path_deviation(positions: DataFrame, shapes: DataFrame, cell: float = CELL) -> DataFrame:
@@ -72,15 +95,33 @@ def path_deviation(positions: DataFrame, shapes: DataFrame, cell: float = CELL)
     Positions without coordinates or without a path are left out.
     """
     lines = storage.materialize(path_lines(shapes))
-    located = positions.filter(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()).join(
-        lines.select("shape_id").distinct(), "shape_id", "left_semi"
-    )
-    distance = F.min(distance_to_line(F.col("latitude"), F.col("longitude"))).alias("distance_m")
-    celled = located.withColumn("cell_lat", _cell(F.col("latitude"), cell)).withColumn("cell_lng", _cell(F.col("longitude"), cell))
-    near = celled.join(lines_by_cell(lines, cell), ["shape_id", "cell_lat", "cell_lng"], "left")
-    near = storage.materialize(near.groupBy(*located.columns).agg(distance))
-    # A line that isn't listed in the position's cell lies at least a cell away along one of the axes.
-    width = F.lit(cell * METRES_PER_DEGREE) * F.cos(F.radians(F.col("latitude")))
-    found = F.coalesce(F.col("distance_m") <= width, F.lit(False))
-    far = near.filter(~found).drop("distance_m").join(lines, "shape_id").groupBy(*located.columns).agg(distance)
-    return near.filter(found).unionByName(far)
+    located = _located(positions).join(lines.select("shape_id").distinct(), "shape_id", "left_semi")
+    east = _east(F.col("latitude"))
+    distance, _ = place_on_line(F.col("latitude"), F.col("longitude"), east)
+    return _nearest(located, lines, F.min(distance).alias("distance_m"), "distance_m", east, cell)
+
+
+def measured_lines(shapes: DataFrame) -> DataFrame:
+    """:func:`path_lines` with ``east``, ``length_m`` and ``start_m``, the length of the path before the line.
+
+    The whole path is measured on one plane, where a degree of longitude is as long as at the path's first point.
+    """
+    along = Window.partitionBy("shape_id").orderBy("shape_pt_sequence")
+    lines = path_lines(shapes, ["shape_pt_sequence"]).withColumn("east", _east(F.first("lat").over(along)))
+    length = F.hypot((F.col("to_lng") - F.col("lng")) * F.col("east"), (F.col("to_lat") - F.col("lat")) * METRES_PER_DEGREE)
+    before = F.sum("length_m").over(along.rowsBetween(Window.unboundedPreceding, -1))
+    return lines.withColumn("length_m", length).withColumn("start_m", F.coalesce(before, F.lit(0.0))).drop("shape_pt_sequence")
+
+
+def path_progress(positions: DataFrame, lines: DataFrame, cell: float = CELL) -> DataFrame:
+    """Positions (shape_id, latitude, longitude, ...) with ``progress_m``: how far along its path the place nearest to each lies.
+
+    ``lines`` are :func:`measured_lines`.  Of several places equally near (to a micrometre), as on a path that comes
+    back the same way, the first counts.  Positions without coordinates or without a path are left out.
+    """
+    located = _located(positions).join(lines.select("shape_id", F.col("east").alias("_east")).distinct(), "shape_id")
+    distance, at = place_on_line(F.col("latitude"), F.col("longitude"), F.col("_east"))
+    progress = F.round(F.col("start_m") + at * F.col("length_m"), 6)
+    place = F.struct(F.round(distance, 6).alias("metres"), progress.alias("progress_m"))
+    found = _nearest(located, lines.drop("east"), F.min(place).alias("_place"), "_place.metres", F.col("_east"), cell)
+    return found.select(*positions.columns, F.col("_place.progress_m").alias("progress_m"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from headway import storage
 from headway.operators import history as his
-from headway.operators import paths, service
+from headway.operators import passages, paths, service
 from headway.operators import schedule as sch
 from headway.plans.inputs import Inputs
 from headway.session import warehouse_root
@@ -71,6 +71,16 @@ def vehicle_path_deviation(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("response_id", "vehicle", "trip_id", "shape_id", "last_message_at", "distance_m")
 
 
+def stop_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """When each vehicle passed each stop of its trip, beside the scheduled time."""
+    inp = Inputs(spark, folder)
+    calls = inp.current("stop_times").select("trip_id", "stop_sequence", "stop_id", "arrival_time", "departure_time")
+    spans = sch.trip_spans(inp.current("trips"), calls).select("trip_id", "first_departure_s")
+    trips = storage.materialize(inp.current("trips").select("trip_id", "shape_id").join(spans, "trip_id"))
+    reports = inp.scanned_latest.select("response_id", "vehicle", "trip_id", "last_message_at", "latitude", "longitude")
+    return passages.stop_passages(reports, trips, calls.drop("departure_time"), inp.current("stops"), inp.current("shapes"))
+
+
 def arrival_forecast_accuracy(spark: SparkSession, folder: str) -> DataFrame:
     """How far announced arrival times lie from the true ones, by route and time ahead."""
     return his.forecast_accuracy(Inputs(spark, folder).scanned_arrivals)

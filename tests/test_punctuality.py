@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import random
 from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
 from headway.operators import history as his
-from headway.operators import paths, service
+from headway.operators import passages, paths, service
 from headway.operators import schedule as sch
 from headway.plans import punctuality
 from headway.plans.inputs import Inputs
@@ -29,7 +30,7 @@ def folder(request, data_root):
 @pytest.fixture(scope="module")
 def tables(spark, folder):
     inp = Inputs(spark, folder)
-    return {t: inp.current(t).collect() for t in ("trips", "stop_times", "shapes", "calendar", "calendar_dates")}
+    return {t: inp.current(t).collect() for t in ("trips", "stop_times", "stops", "shapes", "calendar", "calendar_dates")}
 
 
 @pytest.fixture(scope="module")
@@ -249,3 +250,110 @@ def test_long_lines_single_points_and_far_positions(spark):
     got = {r.id: r.distance_m for r in paths.path_deviation(positions, shapes).collect()}
     expected = {i: nearest(lat, lng, lines[s]) for i, (s, lat, lng) in enumerate(rows) if s in lines and lat is not None}
     assert got == pytest.approx(expected, rel=1e-9, abs=1e-6)
+
+
+def along(lat, lng, points):
+    """Metres along a chain of lines to its place nearest to a position, the first of equally near ones."""
+    north = paths.METRES_PER_DEGREE
+    east = north * math.cos(math.radians(points[0][0]))
+    places, start = [], 0.0
+    for (ay, ax), (by, bx) in zip(points, points[1:] + points[-1:]):
+        x, y, dx, dy = (ax - lng) * east, (ay - lat) * north, (bx - ax) * east, (by - ay) * north
+        k = max(0.0, min(1.0, -(x * dx + y * dy) / (dx * dx + dy * dy))) if dx or dy else 0.0
+        places.append((round(math.hypot(x + k * dx, y + k * dy), 6), round(start + k * math.hypot(dx, dy), 6)))
+        start += math.hypot(dx, dy)
+    return min(places)[1]
+
+
+def passages_of(runs, calls):
+    """Each run's reports (seconds, progress) walked through for every call (progress, ...)."""
+    found = {}
+    for run, reports in runs.items():
+        for sequence, (progress, *rest) in calls[run[1]].items():
+            k = next((k for k, (_, p) in enumerate(reports) if p >= progress), 0)
+            if k:
+                (s0, p0), (s1, p1) = reports[k - 1 : k + 1]
+                found[*run, sequence] = *rest, pytest.approx(s0 + (progress - p0) / (p1 - p0) * (s1 - s0), abs=1e-3)
+    return found
+
+
+def test_stop_passages(spark, folder, tables, latest):
+    shapes = defaultdict(list)
+    for p in sorted(tables["shapes"], key=lambda p: p.shape_pt_sequence):
+        if p.shape_pt_lat is not None and p.shape_pt_lon is not None:
+            shapes[p.shape_id].append((p.shape_pt_lat, p.shape_pt_lon))
+    first, calls = {}, defaultdict(dict)
+    stops = {s.stop_id: (s.stop_lat, s.stop_lon) for s in tables["stops"] if s.stop_lat is not None and s.stop_lon is not None}
+    path = {t.trip_id: shapes[t.shape_id] for t in tables["trips"] if t.shape_id in shapes}
+    for c in tables["stop_times"]:
+        if c.trip_id in path:
+            first[c.trip_id] = min(first.get(c.trip_id, (math.inf,)), (c.stop_sequence, clock(c.departure_time)), key=lambda f: f[0])
+            if c.stop_id in stops:
+                calls[c.trip_id][c.stop_sequence] = along(*stops[c.stop_id], path[c.trip_id]), c.stop_id, clock(c.arrival_time)
+    runs = defaultdict(list)
+    for i, r in sorted(latest.items(), key=lambda r: (r[1]["last_message_at"] or dt.datetime.min, r[0])):
+        try:
+            lat, lng = float(r["child"].get("latitude")), float(r["child"].get("longitude"))
+        except (TypeError, ValueError):
+            continue
+        start = first.get(r["trip_id"], (0, None))[1]
+        if r["last_message_at"] is not None and r["vehicle"] is not None and start is not None:
+            t = brute.secs(r["last_message_at"] - SHIFT)
+            day = min((t // DAY + k for k in range(-3, 3)), key=lambda d: (abs(t - d * DAY - start), d))
+            runs[r["vehicle"], r["trip_id"], dt.date(1970, 1, 1) + dt.timedelta(days=day)].append((t - day * DAY, along(lat, lng, path[r["trip_id"]])))
+    expected = passages_of(runs, calls)
+    rows = punctuality.stop_passages(spark, folder).collect()
+    got = {tuple(r)[:4]: (r.stop_id, r.scheduled_s, r.passed_s) for r in rows}
+    assert len(got) == len(rows) and got == expected
+
+
+def test_passages_of_vehicles_that_turn_back_and_paths_that_return(spark):
+    # Made-up trip to (21.40, -157.9) and back the same way, a call at the far end and one on the way.
+    shapes = spark.createDataFrame([("p", 1, 21.30, -157.9), ("p", 2, 21.40, -157.9), ("p", 3, 21.30, -157.9)], "shape_id string, shape_pt_sequence int, shape_pt_lat double, shape_pt_lon double")
+    stops = spark.createDataFrame([("way", 21.35, -157.9), ("end", 21.40, -157.9), ("start", 21.30, -157.9), ("nowhere", None, -157.9)], "stop_id string, stop_lat double, stop_lon double")
+    calls = spark.createDataFrame([(1, 1, "start", "8:00:00"), (1, 2, "way", "8:10:00"), (1, 3, "end", "bad"), (1, 4, "nowhere", None)], "trip_id long, stop_sequence int, stop_id string, arrival_time string")
+    trips = spark.createDataFrame([(1, "p", 8 * 3600), (2, "p", None), (3, None, 0)], "trip_id long, shape_id string, first_departure_s int")
+    at = lambda minute: dt.datetime(2026, 2, 3, 8, minute) + SHIFT
+    # Forward, back, forward past the first stop from where it had turned back to; never at the far end.
+    rows = [(1, "v", 1, at(0), 21.31, -157.9), (2, "v", 1, at(5), 21.34, -157.9), (3, "v", 1, at(10), 21.33, -157.9), (4, "v", 1, at(20), 21.37, -157.9)]
+    rows += [(5, None, 1, at(0), 21.31, -157.9), (6, "v", 2, at(0), 21.31, -157.9), (7, "v", 3, at(0), 21.31, -157.9), (8, "v", 1, at(30), None, -157.9), (9, "w", 1, at(0), 21.39, -157.9)]
+    reports = spark.createDataFrame(rows, "response_id long, vehicle string, trip_id long, last_message_at timestamp, latitude double, longitude double")
+    got = passages.stop_passages(reports, trips, calls, stops, shapes).collect()
+    assert [(r.vehicle, r.stop_id, r.scheduled_s) for r in got] == [("v", "way", 8 * 3600 + 600)]
+    assert got[0].passed_s == pytest.approx(8 * 3600 + 900)
+
+
+def test_passages_of_wandering_vehicles(spark):
+    """Made-up vehicles drift along crooked paths, partly backwards and beside them."""
+    rnd = random.Random(5)
+    shapes, calls, stops, reports = {}, defaultdict(dict), {}, []
+    for trip in range(12):
+        points = [(21.3, -157.9)]
+        for _ in range(12):
+            points.append((round(points[-1][0] + rnd.uniform(-0.004, 0.01), 6), round(points[-1][1] + rnd.uniform(-0.004, 0.01), 6)))
+        shapes[str(trip)] = points
+        for k, (lat, lng) in enumerate(points[::2]):
+            stops[f"{trip}-{k}"] = lat + rnd.uniform(-0.0005, 0.0005), lng
+            calls[trip][k] = along(*stops[f"{trip}-{k}"], points), f"{trip}-{k}", 36_000 + 300 * k
+        for vehicle in "ab":
+            where = 0.0
+            for minute in range(40):
+                where = max(0.0, min(11.99, where + rnd.uniform(-0.4, 1.0)))
+                (a, b), (c, d) = points[int(where)], points[int(where) + 1]
+                place = a + (where % 1) * (c - a) + rnd.uniform(-0.001, 0.001), b + (where % 1) * (d - b)
+                reports.append((len(reports), vehicle, trip, dt.datetime(2026, 2, 3, 10, minute) + SHIFT, *place))
+    runs = defaultdict(list)
+    for _, vehicle, trip, at, *place in reports:
+        runs[vehicle, trip, dt.date(2026, 2, 3)].append(((at - SHIFT).hour * 3600 + at.minute * 60, along(*place, shapes[str(trip)])))
+    expected = passages_of(runs, calls)
+    got = passages.stop_passages(
+        spark.createDataFrame(reports, "response_id long, vehicle string, trip_id long, last_message_at timestamp, latitude double, longitude double"),
+        spark.createDataFrame([(t, str(t), 36_000) for t in calls], "trip_id long, shape_id string, first_departure_s int"),
+        spark.createDataFrame([(t, k, c[1], f"{c[2] // 3600}:{c[2] // 60 % 60:02d}:00") for t in calls for k, c in calls[t].items()],
+                              "trip_id long, stop_sequence int, stop_id string, arrival_time string"),
+        spark.createDataFrame([(s, *p) for s, p in stops.items()], "stop_id string, stop_lat double, stop_lon double"),
+        spark.createDataFrame([(s, k, *p) for s, points in shapes.items() for k, p in enumerate(points)],
+                              "shape_id string, shape_pt_sequence int, shape_pt_lat double, shape_pt_lon double"),
+    ).collect()
+    assert {tuple(r)[:4]: (r.stop_id, r.scheduled_s, r.passed_s) for r in got} == expected
+    assert len(got) == len(expected) > 80
