@@ -16,6 +16,8 @@ import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 
 def _fs(spark: SparkSession, path: str):
@@ -145,7 +147,8 @@ def write_batch(df: DataFrame, root: str, name: str, batch_id: int, partition_by
     return path
 
 
-def _batches(spark: SparkSession, root: str, name: str) -> list[tuple[int, str]]:
+def _batches(spark: SparkSession, root: str, name: str, after: int = -1, before: int | None = None) -> list[tuple[int, str]]:
+    """Complete batch outputs of a table with ids above ``after`` and below ``before``, in order."""
     folder = f"{root.rstrip('/')}/{name}"
     fs, jpath = _fs(spark, folder)
     if not fs.exists(jpath):
@@ -153,16 +156,18 @@ def _batches(spark: SparkSession, root: str, name: str) -> list[tuple[int, str]]
     found = []
     for status in fs.listStatus(jpath):
         p = status.getPath()
-        n = p.getName()
-        if status.isDirectory() and n.startswith("batch=") and fs.exists(spark._jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS")):
-            found.append((int(n.split("=", 1)[1]), p.toString()))
+        if not (status.isDirectory() and p.getName().startswith("batch=")):
+            continue
+        batch = int(p.getName().split("=", 1)[1])
+        if after < batch and (before is None or batch < before) and fs.exists(spark._jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS")):
+            found.append((batch, p.toString()))
     return sorted(found)
 
 
 def read_before(spark: SparkSession, root: str, name: str, batch_id: int) -> DataFrame | None:
     """The newest batch output written before ``batch_id`` (a state as of then), or None."""
-    earlier = [p for b, p in _batches(spark, root, name) if b < batch_id]
-    return spark.read.parquet(earlier[-1]) if earlier else None
+    earlier = _batches(spark, root, name, before=batch_id)
+    return spark.read.parquet(earlier[-1][1]) if earlier else None
 
 
 def read_batches(spark: SparkSession, root: str, name: str, schema=None) -> DataFrame | None:
@@ -180,6 +185,55 @@ def read_last_batch(spark: SparkSession, root: str, name: str) -> DataFrame | No
     return spark.read.parquet(found[-1][1]) if found else None
 
 
+class ChangingTable:
+    """A keyed table that micro-batches change, stored as the rows that each of them changed.
+
+    Now and then the whole table is written too, so that a read needs only the newest whole one and the changes since:
+    once these take as many bytes as it does, or ``most_changes`` batches made them.  So the bytes written follow the
+    changes, not the size of the table.  ``initial`` is the table before the first batch.  A batch that runs again
+    replaces what it wrote, and never reads that.
+    """
+
+    def __init__(self, root: str, name: str, key: str, initial: DataFrame, most_changes: int = 100):
+        self.root, self.name, self.key, self.initial, self.most_changes = root, name, key, initial, most_changes
+        self.spark = initial.sparkSession
+        self._log = f"{name}_changes"
+        self._log_schema = StructType([*initial.schema.fields, StructField("changed_in", LongType())])
+
+    def _stored(self, before: int | None) -> tuple[list[str], list[str]]:
+        """The newest whole table, if any, and the changes since."""
+        whole = _batches(self.spark, self.root, self.name, before=before)[-1:]
+        since = whole[0][0] if whole else -1
+        return [p for _, p in whole], [p for _, p in _batches(self.spark, self.root, self._log, after=since, before=before)]
+
+    def _matching(self, rows: DataFrame, keys: DataFrame | None, how: str) -> DataFrame:
+        if keys is None:
+            return rows
+        return rows.join(keys.select(F.col(self.key).alias("_key")), F.col(self.key).eqNullSafe(F.col("_key")), how)
+
+    def read(self, before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
+        """The table as the batches before ``before`` left it (all batches by default), or only its rows with given ``keys``."""
+        whole, changes = self._stored(before)
+        table = self.spark.read.schema(self.initial.schema).parquet(*whole) if whole else self.initial
+        table = self._matching(table, keys, "left_semi")
+        if not changes:
+            return table
+        log = self._matching(self.spark.read.schema(self._log_schema).parquet(*changes), keys, "left_semi")
+        newest = log.groupBy(F.col(self.key).alias("_k")).agg(F.max_by(F.struct(*self.initial.columns), "changed_in").alias("_row")).select("_row.*")
+        return self._matching(table, newest, "left_anti").unionByName(newest)
+
+    def write(self, changed: DataFrame, batch_id: int) -> None:
+        """Store the rows that a batch added or changed, one per key."""
+        rows = changed.select(*self.initial.columns, F.lit(batch_id).cast("long").alias("changed_in"))
+        write_batch(rows, self.root, self._log, batch_id)
+        whole, changes = self._stored(batch_id + 1)
+        if changes and (len(changes) >= self.most_changes or self._bytes(changes) >= self._bytes(whole)):
+            write_batch(self.read(batch_id + 1), self.root, self.name, batch_id)
+
+    def _bytes(self, paths: list[str]) -> int:
+        return sum(fs.getContentSummary(jpath).getLength() for fs, jpath in (_fs(self.spark, p) for p in paths))
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared checkpoint folder and read it from there.
 

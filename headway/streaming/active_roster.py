@@ -16,40 +16,35 @@ from headway.streaming.common import drain, stream_root, table_stream
 OUTPUT = "sweep_id long, updates long, added long, removed long, total long"
 
 
-def apply_sweeps(spark: SparkSession, root: str, initial: DataFrame, route: str | None):
+def apply_sweeps(root: str, trips: storage.ChangingTable, applied: storage.ChangingTable, route: str | None):
     """foreachBatch body: apply each complete sweep of a micro-batch in order.
 
-    The trip table before the batch is the one written under the previous
-    batch id (or the initial table); sweeps already applied are skipped, so
-    a replayed batch or a sweep landing twice is applied once.  Besides the
-    trip table after the batch, the trip rows changed by each sweep are
-    written, from which the table after any single sweep follows.
+    ``trips`` is the trip table, ``applied`` the sweeps reported so far, which
+    are skipped when they land again.  Both are read as the batches before
+    left them, so a replayed batch is applied once.  A sweep changes only the
+    trips it names and those active before it; no others are stored.  The
+    trip rows changed by each sweep are written too, from which the table
+    after any single sweep follows.
     """
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        prev = storage.read_before(spark, root, "trips_info", batch_id)
-        state = prev if prev is not None else initial
-        done = storage.read_batches(spark, root, "sweep_rosters")
-        responses = batch
-        if done is not None:
-            responses = responses.join(
-                done.filter(F.col("batch_id") < batch_id).select("sweep_id"), "sweep_id", "left_anti"
+        known = applied.read(batch_id, batch.select("sweep_id").distinct()).select("sweep_id")
+        responses = batch.join(known, "sweep_id", "left_anti").persist()
+        sweeps = sweep_order(resp.response_status(responses)).persist()
+        if sweeps.take(1):
+            changes = arr.assignment_changes(resp.arrivals_xml_scan(responses), "sweep").persist()
+            named = changes.select("trip_id", F.lit(True).alias("_named")).distinct()
+            state = trips.read(batch_id).join(named, "trip_id", "left").filter("active or _named").drop("_named").persist()
+            final, c = sweep_states(state, changes, sweeps, route)
+            storage.write_batch(
+                c.select("sweep_id", "trip_id", "vehicle", "route", "canceled", "fetched_at", "response_id", "pos"),
+                root, "trip_assignment_log", batch_id,
             )
-        responses = responses.persist()
-        status = resp.response_status(responses)
-        sweeps = sweep_order(status)
-        changes = arr.assignment_changes(resp.arrivals_xml_scan(responses), "sweep")
-        final, c = sweep_states(state, changes, sweeps, route)
-        rows = per_sweep_rosters(state, c, sweeps, route).select(
-            "sweep_id", "updates", "added", "removed", "total", F.lit(batch_id).alias("batch_id")
-        )
-        storage.write_batch(rows, root, "sweep_rosters", batch_id)
-        storage.write_batch(
-            c.select("sweep_id", "trip_id", "vehicle", "route", "canceled", "fetched_at", "response_id", "pos"),
-            root, "trip_assignment_log", batch_id,
-        )
-        touched = sweeps.limit(1).count() > 0
-        storage.write_batch(final if touched else state, root, "trips_info", batch_id)
+            trips.write(final, batch_id)
+            applied.write(per_sweep_rosters(state, c, sweeps, route), batch_id)
+            state.unpersist()
+            changes.unpersist()
+        sweeps.unpersist()
         responses.unpersist()
 
     return run
@@ -60,14 +55,12 @@ def stream_active_roster(spark: SparkSession, folder: str, route: str | None = "
     """Per completed sweep: assignment writes and how the route's roster changed."""
     prepare(spark)
     root = stream_root(spark, f"active_roster_{route}", folder)
-    initial = read_table(spark, folder, "trips_info")
+    trips = storage.ChangingTable(root, "trips_info", "trip_id", read_table(spark, folder, "trips_info").select(*arr.TRIPS_INFO_COLUMNS))
+    applied = storage.ChangingTable(root, "applied_sweeps", "sweep_id", spark.createDataFrame([], OUTPUT))
     arrivals = table_stream(spark, folder, "responses", max_files_per_trigger).filter(F.col("kind") == "arrivals")
     q = (
-        arrivals.writeStream.foreachBatch(apply_sweeps(spark, root, initial, route))
+        arrivals.writeStream.foreachBatch(apply_sweeps(root, trips, applied, route))
         .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start()
     )
     drain(q)
-    rows = storage.read_batches(spark, root, "sweep_rosters")
-    if rows is None:
-        return spark.createDataFrame([], OUTPUT)
-    return rows.select("sweep_id", "updates", "added", "removed", "total")
+    return applied.read()

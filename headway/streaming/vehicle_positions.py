@@ -31,30 +31,31 @@ def accepted_writes(responses: DataFrame) -> DataFrame:
     )
 
 
-def apply_writes(spark: SparkSession, root: str, initial: DataFrame):
+def vehicle_table(root: str, initial: DataFrame) -> storage.ChangingTable:
+    """The stream's vehicle table, with the number of images logged per vehicle."""
+    start = veh.normalized_vehicle_info(initial).withColumn("entry_count", F.lit(0).cast("bigint"))
+    return storage.ChangingTable(root, "vehicle_info", "number", start)
+
+
+def apply_writes(root: str, table: storage.ChangingTable):
     """foreachBatch body: upsert a micro-batch of writes and append their images.
 
-    The table after each batch is written under the batch id, with the
-    number of images logged per vehicle, so a replayed batch rebuilds the
-    same state from the state before it.
+    Only rows of vehicles in the batch are read and written.  They are stored
+    under the batch id, so a replayed batch rebuilds the same state from the
+    state before it.
     """
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        prev = storage.read_before(spark, root, "vehicle_info", batch_id)
-        if prev is None:
-            prev = veh.normalized_vehicle_info(initial).withColumn("entry_count", F.lit(0).cast("bigint"))
         writes = batch.persist()
+        prev = table.read(batch_id, writes.select(F.col("vehicle").alias("number")).distinct())
         audit = veh.vehicle_audit(prev, writes, LANDING_ORDER).persist()
         storage.write_batch(
             audit.withColumn("log_date", local_date("log_time")), root, "vehicle_info_audit", batch_id,
             partition_by=["log_date"],
         )
-        counts = audit.groupBy("number").agg(F.max("entry_no").alias("_n"))
-        table = veh.upsert_vehicle_positions(prev.drop("entry_count"), writes, LANDING_ORDER)
-        table = table.join(prev.select("number", "entry_count"), "number", "left").join(counts, "number", "left").select(
-            *veh.VEHICLE_COLUMNS, F.coalesce("_n", "entry_count", F.lit(0)).cast("bigint").alias("entry_count")
-        )
-        storage.write_batch(table, root, "vehicle_info", batch_id)
+        counts = audit.groupBy(F.col("number").alias("_number")).agg(F.max("entry_no").cast("bigint").alias("entry_count"))
+        changed = veh.upsert_vehicle_positions(prev.drop("entry_count"), writes, LANDING_ORDER)
+        table.write(changed.join(counts, F.col("number").eqNullSafe(F.col("_number"))), batch_id)
         audit.unpersist()
         writes.unpersist()
 
@@ -75,10 +76,10 @@ def stream_vehicle_positions(spark: SparkSession, folder: str, max_files_per_tri
     """
     prepare(spark)
     root = stream_root(spark, "vehicle_positions", folder)
-    initial = read_table(spark, folder, "vehicle_info")
+    table = vehicle_table(root, read_table(spark, folder, "vehicle_info"))
     writes = accepted_writes(table_stream(spark, folder, "responses", max_files_per_trigger))
     q = (
-        writes.writeStream.foreachBatch(apply_writes(spark, root, initial))
+        writes.writeStream.foreachBatch(apply_writes(root, table))
         .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start()
     )
     bad = quarantine_stream(table_stream(spark, folder, "responses", max_files_per_trigger).filter(F.col("kind") == "vehicle"))
@@ -88,10 +89,7 @@ def stream_vehicle_positions(spark: SparkSession, folder: str, max_files_per_tri
     )
     drain(q)
     drain(q2)
-    last = storage.read_last_batch(spark, root, "vehicle_info")
-    if last is None:
-        return veh.normalized_vehicle_info(initial)
-    return last.select(*veh.VEHICLE_COLUMNS)
+    return table.read().select(*veh.VEHICLE_COLUMNS)
 
 
 def stream_audit(spark: SparkSession, folder: str) -> DataFrame | None:
