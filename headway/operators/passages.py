@@ -37,7 +37,7 @@ def stop_passages(reports: DataFrame, trips: DataFrame, calls: DataFrame, stops:
     Times are seconds after the service day's local midnight.  A stop counts as passed at the first report at or beyond it; the time is
     interpolated from the report before.  Stops that the first report had already passed, and those never reached, have no row.
     """
-    lines = storage.materialize(paths.measured_lines(shapes))
+    measured = paths.measured_paths(shapes)
     timed = trips.filter(F.col("first_departure_s").isNotNull() & F.col("shape_id").isNotNull())
     known = reports.filter(F.col("vehicle").isNotNull() & F.col("last_message_at").isNotNull()).join(timed, "trip_id")
     day = service_date("last_message_at", "first_departure_s")
@@ -45,14 +45,14 @@ def stop_passages(reports: DataFrame, trips: DataFrame, calls: DataFrame, stops:
         "shape_id", "vehicle", "trip_id", day.alias("service_date"), "response_id", "last_message_at", "latitude", "longitude"
     )
     since_midnight = local_seconds("last_message_at") - F.unix_date("service_date").cast("long") * DAY
-    covered = advances(paths.path_progress(dated, lines).withColumn("at_s", since_midnight))
+    covered = advances(paths.path_progress(dated, measured).withColumn("at_s", since_midnight))
 
     # A stop has one place on each path, however many trips follow it.
     called = storage.materialize(calls.join(timed.select("trip_id", "shape_id"), "trip_id"))
     places = called.select("shape_id", "stop_id").distinct().join(
         stops.select("stop_id", F.col("stop_lat").alias("latitude"), F.col("stop_lon").alias("longitude")), "stop_id"
     )
-    placed = called.join(paths.path_progress(places, lines).select("shape_id", "stop_id", "progress_m"), ["shape_id", "stop_id"])
+    placed = called.join(paths.path_progress(places, measured).select("shape_id", "stop_id", "progress_m"), ["shape_id", "stop_id"])
     passed = covered.join(placed, "trip_id").filter((F.col("progress_m") > F.col("reached_m")) & (F.col("progress_m") <= F.col("to_m")))
     share = (F.col("progress_m") - F.col("from_m")) / (F.col("to_m") - F.col("from_m"))
     return passed.select(

@@ -8,15 +8,17 @@ is the nearest line of the whole path; only positions further away are compared
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from headway import storage
+from headway.functions.once import evaluated_once, with_value
 
 METRES_PER_DEGREE = 111_195.0
 CELL = 0.005  # degrees
+MICROMETRE = 1e-6
 
 
 def path_lines(shapes: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -38,11 +40,18 @@ def _cell(degrees: Column, cell: float) -> Column:
     return F.floor(degrees / cell).cast("long")
 
 
-def lines_by_cell(lines: DataFrame, cell: float = CELL) -> DataFrame:
-    """Each line in every cell that it comes within a cell's width of.
+def _paths(lines: DataFrame) -> DataFrame:
+    """(shape_id, path): all lines of a path in one array."""
+    line = F.struct(*[c for c in lines.columns if c != "shape_id"])
+    return storage.materialize(lines.groupBy("shape_id").agg(F.collect_list(line).alias("path")))
+
+
+def lines_by_cell(paths: DataFrame, cell: float = CELL) -> DataFrame:
+    """(shape_id, cell_lat, cell_lng, listed): which lines of a path come within a cell's width of a cell, by their place in the array.
 
     A long line is followed in steps of a cell, so the cells it is listed in grow with its length alone.
     """
+    lines = paths.select("shape_id", F.posexplode("path").alias("number", "line")).select("shape_id", "number", "line.*")
     steps = F.ceil(F.greatest(F.abs(F.col("to_lat") - F.col("lat")), F.abs(F.col("to_lng") - F.col("lng"))) / cell)
     steps = F.greatest(steps.cast("int"), F.lit(1))
     step = lines.withColumn("_n", steps).withColumn("_k", F.explode(F.sequence(F.lit(0), F.col("_n") - 1)))
@@ -54,35 +63,58 @@ def lines_by_cell(lines: DataFrame, cell: float = CELL) -> DataFrame:
         return F.sequence(_cell(F.least(a, b), cell) - 1, _cell(F.greatest(a, b), cell) + 1)
 
     rows = step.withColumn("cell_lat", F.explode(around("lat", "to_lat"))).withColumn("cell_lng", F.explode(around("lng", "to_lng")))
-    return rows.drop("_n", "_k").distinct()
+    return rows.groupBy("shape_id", "cell_lat", "cell_lng").agg(F.collect_set("number").alias("listed"))
 
 
-def place_on_line(latitude: Column, longitude: Column, east: Column) -> tuple[Column, Column]:
-    """Metres from a position to the nearest place of a line (lat, lng, to_lat, to_lng), and that place: 0 start, 1 end.
+def places_on_lines(lines: Column, latitude: Column, longitude: Column, east: Column) -> Column:
+    """For each of an array of lines: ``metres`` from a position to its nearest place, that place ``at`` (0 start, 1 end), and ``number``, the line's place in the array.
 
-    ``east`` is the length of a degree of longitude in metres.
+    ``east`` is the length of a degree of longitude in metres.  Each step is an array of its own, so that no value is computed twice.
     """
-    x, y = (F.col("lng") - longitude) * east, (F.col("lat") - latitude) * METRES_PER_DEGREE
-    dx, dy = (F.col("to_lng") - F.col("lng")) * east, (F.col("to_lat") - F.col("lat")) * METRES_PER_DEGREE
-    length2 = dx * dx + dy * dy
-    # Where along the line the position's foot falls, held between its ends.
-    at = F.when(length2 > 0, F.greatest(F.lit(0.0), F.least(F.lit(1.0), -(x * dx + y * dy) / length2))).otherwise(0.0)
-    return F.hypot(x + at * dx, y + at * dy), at
+    seen = F.transform(lines, lambda line: F.struct(
+        ((line["lng"] - longitude) * east).alias("x"), ((line["lat"] - latitude) * METRES_PER_DEGREE).alias("y"),
+        ((line["to_lng"] - line["lng"]) * east).alias("dx"), ((line["to_lat"] - line["lat"]) * METRES_PER_DEGREE).alias("dy"),
+    ))
+
+    def foot(s: Column) -> Column:
+        """Where along the line the position's foot falls, held between its ends."""
+        length2 = s["dx"] * s["dx"] + s["dy"] * s["dy"]
+        along = -(s["x"] * s["dx"] + s["y"] * s["dy"]) / length2
+        return F.when(length2 > 0, F.greatest(F.lit(0.0), F.least(F.lit(1.0), along))).otherwise(0.0)
+
+    feet = F.transform(seen, lambda s: F.struct(*[s[c].alias(c) for c in ("x", "y", "dx", "dy")], foot(s).alias("at")))
+    return F.transform(feet, lambda f, i: F.struct(
+        F.hypot(f["x"] + f["at"] * f["dx"], f["y"] + f["at"] * f["dy"]).alias("metres"), f["at"].alias("at"), i.alias("number")
+    ))
 
 
 def _east(latitude: Column) -> Column:
     return F.lit(METRES_PER_DEGREE) * F.cos(F.radians(latitude))
 
 
-def _nearest(located: DataFrame, lines: DataFrame, best: Column, metres: str, east: Column, cell: float) -> DataFrame:
-    """Positions with ``best``, an aggregate over the lines of their path that keeps the nearest; ``metres`` is its distance."""
+def _nearest(located: DataFrame, paths: DataFrame, place: Callable[[Column, Column], Column], metres: Callable[[Column], Column], east: Column, cell: float) -> DataFrame:
+    """Positions that have a path, with ``place``: the least one over the lines of their path.
+
+    ``place`` makes the value to compare of an entry of :func:`places_on_lines` and its line, and ``metres`` takes the distance from it.
+    A position stays one row throughout: it meets its path as an array, so nothing has to be grouped or sorted by position.
+    """
+    def least(lines: Column) -> Column:
+        def of_nearest(found: Column) -> Column:
+            near = F.filter(found["places"], lambda p: p["metres"] <= found["metres"] + 2 * MICROMETRE)
+            return F.array_min(F.transform(near, lambda p: place(p, F.get(lines, p["number"]))))
+
+        places = places_on_lines(lines, F.col("latitude"), F.col("longitude"), F.col("_east"))
+        nearest = with_value(places, lambda ps: F.struct(ps.alias("places"), F.array_min(F.transform(ps, lambda p: p["metres"])).alias("metres")))
+        return with_value(nearest, of_nearest)
+
     celled = located.withColumn("cell_lat", _cell(F.col("latitude"), cell)).withColumn("cell_lng", _cell(F.col("longitude"), cell))
-    near = celled.join(lines_by_cell(lines, cell), ["shape_id", "cell_lat", "cell_lng"], "left")
-    near = storage.materialize(near.groupBy(*located.columns).agg(best))
+    listed = celled.join(lines_by_cell(paths, cell), ["shape_id", "cell_lat", "cell_lng"], "left").select(*located.columns, "listed")
+    met = listed.join(paths, "shape_id").select(*located.columns, "path", "listed", evaluated_once(east).alias("_east"))
+    lines = met.select(*located.columns, "path", "_east", evaluated_once(F.transform("listed", lambda i: F.get("path", i))).alias("_lines"))
+    near = lines.select(*located.columns, "path", "_east", evaluated_once(least(F.col("_lines"))).alias("_near"))
     # A line that isn't listed in the position's cell lies at least a cell away along one of the axes.
-    found = F.coalesce(F.col(metres) <= F.lit(cell) * east, F.lit(False))
-    far = near.filter(~found).select(*located.columns).join(lines, "shape_id").groupBy(*located.columns).agg(best)
-    return near.filter(found).unionByName(far)
+    nearest = F.when(metres(F.col("_near")) <= F.lit(cell) * F.col("_east"), F.col("_near")).otherwise(least(F.col("path")))
+    return near.select(*located.columns, evaluated_once(nearest).alias("place"))
 
 
 def _located(positions: DataFrame) -> DataFrame:
@@ -94,15 +126,13 @@ def path_deviation(positions: DataFrame, shapes: DataFrame, cell: float = CELL)
 
     Positions without coordinates or without a path are left out.
     """
-    lines = storage.materialize(path_lines(shapes))
-    located = _located(positions).join(lines.select("shape_id").distinct(), "shape_id", "left_semi")
     east = _east(F.col("latitude"))
-    distance, _ = place_on_line(F.col("latitude"), F.col("longitude"), east)
-    return _nearest(located, lines, F.min(distance).alias("distance_m"), "distance_m", east, cell)
+    found = _nearest(_located(positions), _paths(path_lines(shapes)), lambda p, line: p["metres"], lambda metres: metres, east, cell)
+    return found.withColumnRenamed("place", "distance_m")
 
 
-def measured_lines(shapes: DataFrame) -> DataFrame:
-    """:func:`path_lines` with ``east``, ``length_m`` and ``start_m``, the length of the path before the line.
+def measured_paths(shapes: DataFrame) -> DataFrame:
+    """(shape_id, path): the :func:`path_lines` of each path with ``east``, ``length_m`` and ``start_m``, the length of the path before the line.
 
     The whole path is measured on one plane, where a degree of longitude is as long as at the path's first point.
     """
@@ -110,18 +140,18 @@ def measured_lines(shapes: DataFrame) -> DataFrame:
     lines = path_lines(shapes, ["shape_pt_sequence"]).withColumn("east", _east(F.first("lat").over(along)))
     length = F.hypot((F.col("to_lng") - F.col("lng")) * F.col("east"), (F.col("to_lat") - F.col("lat")) * METRES_PER_DEGREE)
     before = F.sum("length_m").over(along.rowsBetween(Window.unboundedPreceding, -1))
-    return lines.withColumn("length_m", length).withColumn("start_m", F.coalesce(before, F.lit(0.0))).drop("shape_pt_sequence")
+    return _paths(lines.withColumn("length_m", length).withColumn("start_m", F.coalesce(before, F.lit(0.0))).drop("shape_pt_sequence"))
 
 
-def path_progress(positions: DataFrame, lines: DataFrame, cell: float = CELL) -> DataFrame:
+def path_progress(positions: DataFrame, paths: DataFrame, cell: float = CELL) -> DataFrame:
     """Positions (shape_id, latitude, longitude, ...) with ``progress_m``: how far along its path the place nearest to each lies.
 
-    ``lines`` are :func:`measured_lines`.  Of several places equally near (to a micrometre), as on a path that comes
+    ``paths`` are :func:`measured_paths`.  Of several places equally near (to a micrometre), as on a path that comes
     back the same way, the first counts.  Positions without coordinates or without a path are left out.
     """
-    located = _located(positions).join(lines.select("shape_id", F.col("east").alias("_east")).distinct(), "shape_id")
-    distance, at = place_on_line(F.col("latitude"), F.col("longitude"), F.col("_east"))
-    progress = F.round(F.col("start_m") + at * F.col("length_m"), 6)
-    place = F.struct(F.round(distance, 6).alias("metres"), progress.alias("progress_m"))
-    found = _nearest(located, lines.drop("east"), F.min(place).alias("_place"), "_place.metres", F.col("_east"), cell)
-    return found.select(*positions.columns, F.col("_place.progress_m").alias("progress_m"))
+    def place(p: Column, line: Column) -> Column:
+        progress = line["start_m"] + p["at"] * line["length_m"]
+        return F.struct(F.round(p["metres"], 6).alias("metres"), F.round(progress, 6).alias("progress_m"))
+
+    found = _nearest(_located(positions), paths, place, lambda p: p["metres"], F.get("path", F.lit(0))["east"], cell)
+    return found.select(*positions.columns, F.col("place.progress_m").alias("progress_m"))

@@ -252,6 +252,15 @@ def test_long_lines_single_points_and_far_positions(spark):
     assert got == pytest.approx(expected, rel=1e-9, abs=1e-6)
 
 
+def test_positions_are_never_grouped_or_sorted_with_the_lines_of_their_path(spark):
+    """That would take a row per position and line, most of all for positions far from their path."""
+    shapes = spark.createDataFrame([("s", k, 21.3 + k / 100, -157.9) for k in range(5)], "shape_id string, shape_pt_sequence int, shape_pt_lat double, shape_pt_lon double")
+    positions = spark.createDataFrame([(1, "s", 21.32, -157.9), (2, "s", 25.0, -150.0)], "id int, shape_id string, latitude double, longitude double")
+    for found in (paths.path_deviation(positions, shapes), paths.path_progress(positions, paths.measured_paths(shapes))):
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert not [line for line in plan.split("\n") if "Aggregate" in line and "latitude" in line]
+
+
 def along(lat, lng, points):
     """Metres along a chain of lines to its place nearest to a position, the first of equally near ones."""
     north = paths.METRES_PER_DEGREE
