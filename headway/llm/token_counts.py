@@ -3,7 +3,8 @@
 The distinct words of a batch are inserted in a trie.  A walk over the trie
 computes, at each node, the best score of any split of the prefix into
 vocabulary pieces, and the number of pieces in it: once per node, however many
-words pass through it.  Nodes where a word ends store its count.  A text's count
+words pass through it.  The last piece is looked for backwards from the node, for as long
+as some piece ends like that.  Nodes where a word ends store its count.  A text's count
 is the sum over its words.
 
 Piece scores follow Zipf's law, the logarithm of 1 / (rank + 2), as the vocabulary file gives
@@ -40,6 +41,17 @@ def piece_scores(path: str) -> dict[str, float]:
     return {model.IdToPiece(i): -math.log(i + 2) for i in range(model.GetPieceSize()) if not special(i)}
 
 
+def scores_by_ending(scores: dict[str, float]) -> dict[str, float]:
+    """The scores of all pieces, and minus infinity for what only ends a piece."""
+    endings = {piece[at:]: -math.inf for piece in scores for at in range(1, len(piece))}
+    return endings | scores
+
+
+@functools.lru_cache(maxsize=2)
+def piece_endings(path: str) -> dict[str, float]:
+    return scores_by_ending(piece_scores(path))
+
+
 def trie_of(words) -> dict:
     """Nodes are dictionaries by next character, with the word itself under the empty key where one ends.
 
@@ -65,9 +77,12 @@ def trie_of(words) -> dict:
     return root
 
 
-def count_words(words, scores: dict[str, float]) -> dict[str, int]:
-    """Tokens of each distinct word, by one forward pass over the trie."""
-    longest = max(map(len, scores), default=1)
+def count_words(words, scores: dict[str, float], endings: dict[str, float] | None = None) -> dict[str, int]:
+    """Tokens of each distinct word, by one forward pass over the trie.
+
+    ``endings`` are the :func:`scores_by_ending` of ``scores``, for callers that keep them.
+    """
+    score_of = (scores_by_ending(scores) if endings is None else endings).get
     counts: dict[str, int] = {}
     # Best score and count of the current prefix, by length.
     # A walk in depth-first order overwrites what lies deeper than the current edge.
@@ -77,12 +92,17 @@ def count_words(words, scores: dict[str, float]) -> dict[str, int]:
         start, (word, end, node) = stack.pop()
         del best[start + 1 :], tokens[start + 1 :]
         for depth in range(start + 1, end + 1):
-            size = len(word[depth - 1].encode())
-            top, n = best[depth - 1] + UNKNOWN_BYTE * size, tokens[depth - 1] + size
-            for at in range(max(0, depth - longest), depth):
-                score = scores.get(word[at:depth])
-                if score is not None and best[at] + score > top:
-                    top, n = best[at] + score, tokens[at] + 1
+            top, n, at = -math.inf, 0, depth - 1
+            while at >= 0 and (score := score_of(word[at:depth])) is not None:
+                score += best[at]
+                if score >= top:
+                    top, n = score, tokens[at] + 1
+                at -= 1
+            if top <= best[depth - 1] + UNKNOWN_BYTE:
+                size = len(word[depth - 1].encode())
+                unknown = best[depth - 1] + UNKNOWN_BYTE * size
+                if unknown >= top:
+                    top, n = unknown, tokens[depth - 1] + size
             best.append(top)
             tokens.append(n)
         for first, edge in node.items():
@@ -109,7 +129,7 @@ def token_counts(text: Column, model_file: str) -> Column:
             known.clear()
         split = [(t or "").encode().split() for t in texts]
         new = {w for ws in split for w in ws}.difference(known)
-        known.update({k.encode(): n for k, n in count_words([w.decode() for w in new], piece_scores(model_file)).items()})
+        known.update({k.encode(): n for k, n in count_words([w.decode() for w in new], piece_scores(model_file), piece_endings(model_file)).items()})
         sums = pd.Series([sum(map(known.__getitem__, ws)) for ws in split], dtype="int64")
         for w in new:
             if len(w) > LONG_WORD:
