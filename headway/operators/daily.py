@@ -7,9 +7,12 @@ against what the sweep said the day before.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from headway.functions.time import local_date
 from headway.operators import arrivals as arr
 from headway.operators import vehicles as veh
 
@@ -38,6 +41,21 @@ def sweep_starts(status: DataFrame, earlier: DataFrame | None) -> DataFrame:
     return sweeps.groupBy("sweep_id").agg(F.min("started_at").alias("started_at"), F.max("today").alias("today")).filter("today").drop("today")
 
 
+def under_way(sweeps: DataFrame, day: dt.date) -> DataFrame:
+    """(_sweep) of a day's sweeps that started before it."""
+    return sweeps.filter(local_date("started_at") < F.lit(day)).select(F.col("sweep_id").alias("_sweep"))
+
+
+def sweep_span(sweeps: DataFrame, earlier: DataFrame | None, day: dt.date) -> tuple[tuple | None, dt.date | None]:
+    """(started_at, sweep_id) of the newest sweep so far, and the first date on which one of the day's sweeps started before it."""
+    newest = F.max(F.when(F.col("sweep_id").isNotNull(), F.struct(F.unix_micros("started_at"), "sweep_id")))
+    every = sweeps.select("sweep_id", "started_at", F.lit(True).alias("today"))
+    if earlier is not None:
+        every = every.unionByName(earlier.withColumn("today", F.lit(False)))
+    started = local_date("started_at")
+    return tuple(every.agg(newest, F.min(F.when(F.col("today") & (started < F.lit(day)), started))).first())
+
+
 def day_changes(scan: DataFrame, earlier: DataFrame | None) -> DataFrame:
     """The day's assignment changes; ``earlier`` are changes of sweeps that were under way before it."""
     assigned = arr.assigned_arrivals(scan, with_canceled=True).filter(F.col("trip_id").isNotNull()).withColumn("_new", F.lit(True))

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +19,8 @@ from headway.plans.responses import UNREADABLE
 from headway.session import prepare, warehouse_root
 from headway.sources import responses as resp
 
+ASSIGNMENT_LEAVES = ("trip", "route", "vehicle", "canceled")  # what the trip table needs of an arrival
+
 
 class DailyTables:
     """The stored tables of one network; every run writes its own day and never changes another."""
@@ -48,9 +52,33 @@ class DailyTables:
         return storage.store_day(df, self.root, name, day)
 
 
-def run_day(tables: DailyTables, day: dt.date, arrival_docs: DataFrame, vehicle_docs: DataFrame,
+class Steps:
+    """Writes that run side by side, each once those that it needs are done.
+
+    A step's name stands for the table it writes; a later step of that name waits for it, so a table's days are
+    written in order.  Where a step fails, so do all that need it, and nothing is stored after a gap.
+    """
+
+    def __init__(self, pool: ThreadPoolExecutor):
+        self.pool = pool
+        self.last: dict[str, Future] = {}
+
+    def add(self, name: str, write: Callable[..., object], *needs: Future | None) -> Future:
+        """Run ``write`` with the results of ``needs``; None stands for no step."""
+        before = self.last.get(name)
+
+        def run() -> object:
+            if before is not None:
+                before.result()
+            return write(*[need and need.result() for need in needs])
+
+        self.last[name] = self.pool.submit(run)
+        return self.last[name]
+
+
+def run_day(tables: DailyTables, steps: Steps, day: dt.date, arrival_docs: DataFrame, vehicle_docs: DataFrame,
             vehicle_info: DataFrame, trips_info: DataFrame) -> None:
-    """Run the live flows over one day's parsed responses.
+    """Add the steps that run the live flows over one day's parsed responses.
 
     The first run starts from ``vehicle_info`` and ``trips_info``, any other from the tables of the last day
     before it.  So a day can be run again without counting or logging anything twice; if its responses have
@@ -58,62 +86,75 @@ def run_day(tables: DailyTables, day: dt.date, arrival_docs: DataFrame, vehicle_
     """
     status = [*resp.ENVELOPE, "status"]
     envelopes = arrival_docs.select(*status).unionByName(vehicle_docs.select(*status))
-    sweeps_before = tables.rows("sweeps", before=day)
-    sweeps = tables.write("sweeps", day, daily.sweep_starts(arrival_docs, sweeps_before))
-    every = sweeps if sweeps_before is None else sweeps.unionByName(sweeps_before)
-    newest = every.filter(F.col("sweep_id").isNotNull()).agg(F.max(F.struct(F.unix_micros("started_at"), "sweep_id"))).first()[0]
-    under_way = sweeps.filter(local_date("started_at") < F.lit(day)).select(F.col("sweep_id").alias("_sweep"), local_date("started_at").alias("_date"))
-    since = under_way.agg(F.min("_date")).first()[0]
-    earlier = tables.rows("assignment_changes", since, day) if since else None
-    if earlier is not None:
-        earlier = earlier.join(under_way, F.col("sweep_id").eqNullSafe(F.col("_sweep")), "left_semi")
-
-    memory = tables.before("gate_memory", day)
-    vehicles = tables.before("vehicle_info", day)
-    vehicles = daily.first_vehicles(vehicle_info) if vehicles is None else vehicles
-    trips = tables.before("trips_info", day)
-    trips = daily.first_trips(trips_info) if trips is None else trips
-    counter = tables.before("api_hits_count", day)
-    hits = usage.daily_api_hits(envelopes)
     reports = veh.reports_of_documents(vehicle_docs)
 
-    def gated() -> None:
-        """Accept reports, then write what follows from them."""
-        gate = tables.write("accepted_reports", day, veh.vehicle_cadence_gate(reports, target_rows=None, memory=memory))
-        writes = reports.join(gate.select("response_id"), "response_id", "left_semi")
-        storage.write_all({
-            "gate_memory": lambda: tables.write("gate_memory", day, veh.gate_memory(gate, memory)),
-            "vehicle_info": lambda: tables.write("vehicle_info", day, daily.vehicles_after(vehicles, writes)),
-            # A day's images all have its date, which is what the folders of the history are named by.
-            "vehicle_history": lambda: tables.write("vehicle_history", day, veh.vehicle_audit(vehicles, writes, target_rows=None)),
-        })
-
-    def assigned() -> None:
-        changes = tables.write("assignment_changes", day, daily.day_changes(resp.explode_arrivals(arrival_docs), earlier))
-        tables.write("trips_info", day, daily.trips_after(trips, changes, sweeps, newest))
-
-    storage.write_all({
-        "gate": gated, "changes": assigned,
-        "counter": lambda: tables.write("api_hits_count", day, hits if counter is None else hits.unionByName(counter)),
-        "quarantine": lambda: tables.write("quarantine", day, envelopes.filter(F.col("status").isin(*UNREADABLE))),
-    })
+    def sweeps() -> tuple:
+        """The day's sweeps, the newest sweep so far, and the first date of those that were under way before."""
+        before = tables.rows("sweeps", before=day)
+        today = tables.write("sweeps", day, daily.sweep_starts(arrival_docs, before))
+        return today, *daily.sweep_span(today, before, day)
+
+    def changes(found: tuple) -> DataFrame:
+        today, _, since = found
+        earlier = tables.rows("assignment_changes", since, day) if since else None
+        if earlier is not None:
+            earlier = earlier.join(daily.under_way(today, day), F.col("sweep_id").eqNullSafe(F.col("_sweep")), "left_semi")
+        return tables.write("assignment_changes", day, daily.day_changes(resp.explode_arrivals(arrival_docs), earlier))
+
+    def trips(found: tuple, changed: DataFrame) -> None:
+        today, newest, _ = found
+        stored = tables.before("trips_info", day)
+        tables.write("trips_info", day, daily.trips_after(daily.first_trips(trips_info) if stored is None else stored, changed, today, newest))
+
+    def accepted(_) -> DataFrame:
+        memory = tables.before("gate_memory", day)
+        return tables.write("accepted_reports", day, veh.vehicle_cadence_gate(reports, target_rows=None, memory=memory))
+
+    def vehicles() -> DataFrame:
+        stored = tables.before("vehicle_info", day)
+        return daily.first_vehicles(vehicle_info) if stored is None else stored
+
+    def writes(gate: DataFrame) -> DataFrame:
+        return reports.join(gate.select("response_id"), "response_id", "left_semi")
+
+    def counter() -> None:
+        hits, stored = usage.daily_api_hits(envelopes), tables.before("api_hits_count", day)
+        tables.write("api_hits_count", day, hits if stored is None else hits.unionByName(stored))
+
+    found = steps.add("sweeps", sweeps)
+    gate = steps.add("accepted_reports", accepted, steps.last.get("gate_memory"))
+    steps.add("gate_memory", lambda g: tables.write("gate_memory", day, veh.gate_memory(g, tables.before("gate_memory", day))), gate)
+    changed = steps.add("assignment_changes", changes, found)
+    # A day's images all have its date, which is what the folders of the history are named by.
+    steps.add("vehicle_history", lambda g, _: tables.write("vehicle_history", day, veh.vehicle_audit(vehicles(), writes(g), target_rows=None)),
+              gate, steps.last.get("vehicle_info"))
+    steps.add("vehicle_info", lambda g: tables.write("vehicle_info", day, daily.vehicles_after(vehicles(), writes(g))), gate)
+    steps.add("trips_info", trips, found, changed)
+    steps.add("api_hits_count", counter)
+    steps.add("quarantine", lambda: tables.write("quarantine", day, envelopes.filter(F.col("status").isin(*UNREADABLE))))
 
 
 def run_days(spark: SparkSession, responses: DataFrame, vehicle_info: DataFrame, trips_info: DataFrame, root: str) -> DailyTables:
     """Run every local day that the responses hold, in date order.
 
-    Bodies are parsed once and stored by date; each day's run then reads its own part.
+    Bodies are parsed once, for the leaves that the flows read, and stored by date; each day's run then reads its own
+    part.  A table's next day starts as soon as what it reads is stored, while other tables are still at the day before.
     """
     prepare(spark)
     tables = DailyTables(spark, root)
     date = local_date("fetched_at").alias("date")
-    arrival_docs = storage.store(resp.parse_arrivals(responses).dropDuplicates(["response_id"]).select("*", date), root, "arrival_responses", ["date"])
-    vehicle_docs = storage.store(
-        veh.vehicle_documents(resp.parse_vehicles(responses)).dropDuplicates(["response_id"]).select("*", date), root, "vehicle_responses", ["date"]
-    )
-    for row in responses.select(date).distinct().sort("date").collect():  # one row a day
-        of_day = F.col("date") == F.lit(row["date"])
-        run_day(tables, row["date"], arrival_docs.filter(of_day).drop("date"), vehicle_docs.filter(of_day).drop("date"), vehicle_info, trips_info)
+    arrival_docs = resp.parse_arrivals(responses, ASSIGNMENT_LEAVES).dropDuplicates(["response_id"]).select("*", date)
+    vehicle_docs = veh.vehicle_documents(resp.parse_vehicles(responses)).dropDuplicates(["response_id"]).select("*", date)
+    with ThreadPoolExecutor(max_workers=16) as pool:
+        parsed = [pool.submit(storage.store, docs, root, name, ["date"]) for name, docs in (("vehicle_responses", vehicle_docs), ("arrival_responses", arrival_docs))]
+        days = [row["date"] for row in responses.select(date).distinct().sort("date").collect()]  # one row a day
+        vehicle_docs, arrival_docs = [p.result() for p in parsed]
+        steps = Steps(pool)
+        for day in days:
+            of_day = F.col("date") == F.lit(day)
+            run_day(tables, steps, day, arrival_docs.filter(of_day).drop("date"), vehicle_docs.filter(of_day).drop("date"), vehicle_info, trips_info)
+        for step in steps.last.values():
+            step.result()
     return tables
 
 

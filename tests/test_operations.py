@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import threading
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
@@ -98,3 +100,23 @@ def test_a_sweep_and_a_cadence_go_on_over_midnight(spark, tmp_path):
     assert rows(tables.current("trips_info").select(*arr.TRIPS_INFO_COLUMNS)) == rows(final)
     latest = veh.latest_report(veh.valid_trip_reports(resp.vehicles_xml_scan(responses)))
     assert rows(tables.rows("accepted_reports")) == rows(veh.vehicle_cadence_gate(latest))
+
+
+def test_tables_go_on_side_by_side_and_stop_after_a_gap():
+    def fail():
+        raise ValueError("disk full")
+
+    written, next_day = [], threading.Event()
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        steps = operations.Steps(pool)
+        counter = steps.add("counter", lambda: next_day.wait(20))  # still at its first day while the trips are at their second
+        first = steps.add("trips", lambda: written.append(1) or "first")
+        second = steps.add("trips", lambda found: next_day.set() or written.append(found), first)
+        assert counter.result() and second.result() is None and written == [1, "first"]
+
+        steps.add("vehicles", fail)
+        later = [steps.add("vehicles", lambda: written.append("vehicles")), steps.add("history", written.append, steps.last["vehicles"])]
+        for step in later:
+            with pytest.raises(ValueError, match="disk full"):
+                step.result()
+    assert written == [1, "first"]

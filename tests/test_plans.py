@@ -61,3 +61,14 @@ def test_jobs_with_one_branch_store_nothing_between(spark, sf0001, job):
     plan = plan_text(job(spark, sf0001))
     assert "Scan ExistingRDD" not in plan
     assert not any("arrival#" in line for line in plan.split("\n") if "Exchange" in line)
+
+
+def test_a_status_is_worked_out_once(spark, sf0001):
+    """However many columns depend on it: its patterns read the whole body."""
+    from headway.operators import vehicles as veh
+    from headway.sources import responses as resp
+    from headway.sources.tables import read_table
+
+    landed = read_table(spark, sf0001, "responses")
+    for parsed in (resp.parse_arrivals(landed), veh.vehicle_documents(resp.parse_vehicles(landed))):
+        assert plan_text(parsed).count("THEN no_body") == 1
