vehicle_path_deviation: tell far lines of a path by their start alone

Symptom: vehicle_path_deviation took 1,840 CPU seconds per GB of input, most of it in one stage.
Evidence: Two thirds of the CPU time went into positions far from their path, whose distance to every line of the path was worked out in full.
Fix: A line comes no closer than its start by more than its length, so a short first pass leaves only the few lines that can be the nearest; just these are measured in full. stop_passages uses the same code.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1217 -> 759 s, shuffle 0.86 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 72 -> 29 s, peak JVM execution memory of a task 152 -> 152 MB; at 6 GB of input CPU 6314 -> 3531 s, shuffle 5.79 -> 5.13 GB, spill 0.00 -> 0.00 GB, read 2.44 -> 2.44 GB, longest task 402 -> 133 s, peak JVM execution memory of a task 369 -> 336 MB; with hot keys, at 1 GB of input CPU 1037 -> 781 s, shuffle 0.71 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 52 -> 40 s, peak JVM execution memory of a task 153 -> 201 MB.

@@ -19,6 +19,7 @@ from headway.functions.once import evaluated_once, with_value
 METRES_PER_DEGREE = 111_195.0
 CELL = 0.005  # degrees
 MICROMETRE = 1e-6
+MILLIMETRE = 1e-3
 
 
 def path_lines(shapes: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -41,9 +42,16 @@ def _cell(degrees: Column, cell: float) -> Column:
 
 
 def _paths(lines: DataFrame) -> DataFrame:
-    """(shape_id, path): all lines of a path in one array."""
-    line = F.struct(*[c for c in lines.columns if c != "shape_id"])
-    return storage.materialize(lines.groupBy("shape_id").agg(F.collect_list(line).alias("path")))
+    """(shape_id, path): all lines of a path in one array.
+
+    ``reach_m`` is the length that a line has at most, whatever the latitude of the plane it is measured on.
+    """
+    reach = F.hypot(F.col("to_lng") - F.col("lng"), F.col("to_lat") - F.col("lat")) * METRES_PER_DEGREE
+    # A line to a place that is no number is never the nearest, so nor may its start count as a place on the path.
+    start = F.when(F.isnan("reach_m"), F.lit(float("nan"))).otherwise(F.col("lat"))
+    line = F.struct(*[c for c in lines.columns if c != "shape_id"], "reach_m")
+    measured = lines.withColumn("reach_m", reach).withColumn("lat", start)
+    return storage.materialize(measured.groupBy("shape_id").agg(F.collect_list(line).alias("path")))
 
 
 def lines_by_cell(paths: DataFrame, cell: float = CELL) -> DataFrame:
@@ -88,6 +96,17 @@ def places_on_lines(lines: Column, latitude: Column, longitude: Column, east: Co
     ))
 
 
+def lines_in_question(lines: Column, latitude: Column, longitude: Column, east: Column) -> Column:
+    """Those of an array of lines that may be the nearest to a position; most others are told by their start alone.
+
+    The nearest place is no further away than the nearest start.  A line comes no closer than its start by more than its length.
+    """
+    starts = F.transform(lines, lambda line: F.hypot((line["lng"] - longitude) * east, (line["lat"] - latitude) * METRES_PER_DEGREE))
+    return with_value(starts, lambda metres: with_value(F.array_min(metres) + MILLIMETRE, lambda most: F.filter(
+        lines, lambda line, i: F.get(metres, i) - line["reach_m"] <= most
+    )))
+
+
 def _east(latitude: Column) -> Column:
     return F.lit(METRES_PER_DEGREE) * F.cos(F.radians(latitude))
 
@@ -113,7 +132,9 @@ def _nearest(located: DataFrame, paths: DataFrame, place: Callable[[Column, Colu
     lines = met.select(*located.columns, "path", "_east", evaluated_once(F.transform("listed", lambda i: F.get("path", i))).alias("_lines"))
     near = lines.select(*located.columns, "path", "_east", evaluated_once(least(F.col("_lines"))).alias("_near"))
     # A line that isn't listed in the position's cell lies at least a cell away along one of the axes.
-    nearest = F.when(metres(F.col("_near")) <= F.lit(cell) * F.col("_east"), F.col("_near")).otherwise(least(F.col("path")))
+    nearest = F.when(metres(F.col("_near")) <= F.lit(cell) * F.col("_east"), F.col("_near")).otherwise(with_value(
+        lines_in_question(F.col("path"), F.col("latitude"), F.col("longitude"), F.col("_east")), least
+    ))
     return near.select(*located.columns, evaluated_once(nearest).alias("place"))
 
 

@@ -252,6 +252,28 @@ def test_long_lines_single_points_and_far_positions(spark):
     assert got == pytest.approx(expected, rel=1e-9, abs=1e-6)
 
 
+def test_few_lines_of_a_path_are_in_question_for_a_far_position(spark):
+    """However far away it is, most lines are told by their start alone, and the nearest always stays."""
+    points = [(21.3 + k / 500, -157.9 + math.sin(k / 9) / 50) for k in range(200)]
+    shapes = spark.createDataFrame([("s", k, *p) for k, p in enumerate(points)], "shape_id string, shape_pt_sequence int, shape_pt_lat double, shape_pt_lon double")
+    places = [(21.2 + i * 0.05, -158.5 + j * 0.17) for i in range(12) for j in range(9)]
+    positions = spark.createDataFrame([(i, "s", *p) for i, p in enumerate(places)], "id int, shape_id string, latitude double, longitude double")
+    east = F.cos(F.radians("latitude")) * paths.METRES_PER_DEGREE
+    asked = paths.lines_in_question(F.col("path"), F.col("latitude"), F.col("longitude"), east)
+    found = positions.join(paths._paths(paths.path_lines(shapes)), "shape_id").select("id", asked.alias("lines")).collect()
+    assert sum(len(r.lines) for r in found) < len(places) * len(points) / 5
+    for r in found:
+        assert min(nearest(*places[r.id], [line[:2], line[2:4]]) for line in r.lines) == pytest.approx(nearest(*places[r.id], points), abs=1e-6)
+
+
+def test_a_point_that_is_no_number_spoils_only_its_own_lines(spark):
+    points = [(21.30, -157.9), (21.31, math.nan), (21.40, -157.9), (21.41, -157.9), (21.50, -157.9)]
+    shapes = spark.createDataFrame([("s", k, *p) for k, p in enumerate(points)], "shape_id string, shape_pt_sequence int, shape_pt_lat double, shape_pt_lon double")
+    positions = spark.createDataFrame([(1, "s", 21.30, -157.8), (2, "s", 21.46, -157.8)], "id int, shape_id string, latitude double, longitude double")
+    got = {r.id: r.distance_m for r in paths.path_deviation(positions, shapes).collect()}
+    assert got == pytest.approx({1: nearest(21.30, -157.8, points[2:]), 2: nearest(21.46, -157.8, points[2:])})
+
+
 def test_positions_are_never_grouped_or_sorted_with_the_lines_of_their_path(spark):
     """That would take a row per position and line, most of all for positions far from their path."""
     shapes = spark.createDataFrame([("s", k, 21.3 + k / 100, -157.9) for k in range(5)], "shape_id string, shape_pt_sequence int, shape_pt_lat double, shape_pt_lon double")
