@@ -27,6 +27,7 @@ class DailyTables:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root
+        self.days: list[dt.date] = []  # those that the last run held responses of
         self._schemas: dict[str, StructType] = {}
 
     def _read(self, name: str, paths: list[str]) -> DataFrame | None:
@@ -115,7 +116,9 @@ def run_day(tables: DailyTables, steps: Steps, day: dt.date, arrival_docs: DataF
         return daily.first_vehicles(vehicle_info) if stored is None else stored
 
     def writes(gate: DataFrame) -> DataFrame:
-        return reports.join(gate.select("response_id"), "response_id", "left_semi")
+        """The accepted reports in full, stored as they are few and read several times."""
+        accepted = reports.join(gate.select("response_id"), "response_id", "left_semi")
+        return tables.write("vehicle_writes", day, accepted.hint("rebalance"))  # else a small file for each part of the day's responses
 
     def counter() -> None:
         hits, stored = usage.daily_api_hits(envelopes), tables.before("api_hits_count", day)
@@ -124,11 +127,12 @@ def run_day(tables: DailyTables, steps: Steps, day: dt.date, arrival_docs: DataF
     found = steps.add("sweeps", sweeps)
     gate = steps.add("accepted_reports", accepted, steps.last.get("gate_memory"))
     steps.add("gate_memory", lambda g: tables.write("gate_memory", day, veh.gate_memory(g, tables.before("gate_memory", day))), gate)
+    written = steps.add("vehicle_writes", writes, gate)
     changed = steps.add("assignment_changes", changes, found)
     # A day's images all have its date, which is what the folders of the history are named by.
-    steps.add("vehicle_history", lambda g, _: tables.write("vehicle_history", day, veh.vehicle_audit(vehicles(), writes(g), target_rows=None)),
-              gate, steps.last.get("vehicle_info"))
-    steps.add("vehicle_info", lambda g: tables.write("vehicle_info", day, daily.vehicles_after(vehicles(), writes(g))), gate)
+    steps.add("vehicle_history", lambda w, _: tables.write("vehicle_history", day, veh.vehicle_audit(vehicles(), w, target_rows=None)),
+              written, steps.last.get("vehicle_info"))
+    steps.add("vehicle_info", lambda w: tables.write("vehicle_info", day, daily.vehicles_after(vehicles(), w)), written)
     steps.add("trips_info", trips, found, changed)
     steps.add("api_hits_count", counter)
     steps.add("quarantine", lambda: tables.write("quarantine", day, envelopes.filter(F.col("status").isin(*UNREADABLE))))
@@ -147,10 +151,10 @@ def run_days(spark: SparkSession, responses: DataFrame, vehicle_info: DataFrame,
     vehicle_docs = veh.vehicle_documents(resp.parse_vehicles(responses)).dropDuplicates(["response_id"]).select("*", date)
     with ThreadPoolExecutor(max_workers=16) as pool:
         parsed = [pool.submit(storage.store, docs, root, name, ["date"]) for name, docs in (("vehicle_responses", vehicle_docs), ("arrival_responses", arrival_docs))]
-        days = [row["date"] for row in responses.select(date).distinct().sort("date").collect()]  # one row a day
+        tables.days = [row["date"] for row in responses.select(date).distinct().sort("date").collect()]  # one row a day
         vehicle_docs, arrival_docs = [p.result() for p in parsed]
         steps = Steps(pool)
-        for day in days:
+        for day in tables.days:
             of_day = F.col("date") == F.lit(day)
             run_day(tables, steps, day, arrival_docs.filter(of_day).drop("date"), vehicle_docs.filter(of_day).drop("date"), vehicle_info, trips_info)
         for step in steps.last.values():
@@ -162,7 +166,7 @@ def daily_operations_load(spark: SparkSession, folder: str) -> DataFrame:
     """Run a folder's responses day by day onto stored tables; return what each day added."""
     inp = Inputs(spark, folder)
     tables = run_days(spark, inp.responses, inp.vehicle_info, inp.trips_info, storage.run_root(warehouse_root(spark), "operations", folder))
-    days = inp.responses.select(local_date("fetched_at").alias("date")).distinct()
+    days = inp.spark.createDataFrame([(day,) for day in tables.days], "date date")
     for name, column, at in (
         ("accepted_reports", "accepted_reports", "fetched_at"), ("vehicle_history", "vehicle_images", "log_time"), ("assignment_changes", "assignment_changes", "fetched_at"),
     ):

@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 from headway import storage
 from headway.functions.time import local_date
 from headway.operators import arrivals as arr
+from headway.operators import daily
 from headway.operators import vehicles as veh
 from headway.plans import fleet, operations
 from headway.plans import responses as response_jobs
 from headway.plans.inputs import Inputs
 from headway.sources import responses as resp
+from headway.sources.schemas import TABLE_SCHEMAS
 
 import brute
 
@@ -102,6 +104,28 @@ def test_a_sweep_and_a_cadence_go_on_over_midnight(spark, tmp_path):
     assert rows(tables.rows("accepted_reports")) == rows(veh.vehicle_cadence_gate(latest))
 
 
+def test_vehicle_tables_are_made_from_the_stored_accepted_reports(spark, folder, tmp_path, monkeypatch):
+    """The day's responses are searched for them once, not again for each table."""
+    read = []
+    for module, name in ((veh, "vehicle_audit"), (daily, "vehicles_after")):
+        make = getattr(module, name)
+        monkeypatch.setattr(module, name, lambda table, writes, make=make, **options: read.append(writes.inputFiles()) or make(table, writes, **options))
+    inp = Inputs(spark, folder)
+    tables = operations.run_days(spark, inp.responses, inp.vehicle_info, inp.trips_info, str(tmp_path))
+    assert len(read) == 2 * len(tables.days) and any(read)
+    assert all("/vehicle_writes/" in path for paths in read for path in paths)
+
+
+def test_days_without_usable_responses_have_a_row(spark, tmp_path):
+    # Made-up rows: a kind that no flow reads, and a body that is missing.
+    at = dt.datetime(2026, 2, 3, 20)
+    landed = [(1, "other", "1", None, None, 1, at, "x"), (1, "other", "1", None, None, 1, at, "x"), (2, "vehicle", "7", None, 2, 2, at + dt.timedelta(days=2), None)]
+    spark.createDataFrame(landed, "response_id long, kind string, request_key string, sweep_id long, poll_id long, attempt int, fetched_at timestamp, body string").write.parquet(f"{tmp_path}/responses.parquet")
+    for name in ("vehicle_info", "trips_info"):
+        spark.createDataFrame([], TABLE_SCHEMAS[name]).write.parquet(f"{tmp_path}/{name}.parquet")
+    assert rows(operations.daily_operations_load(spark, str(tmp_path))) == [(dt.date(2026, 2, 3), 0, 0, 0, 0), (dt.date(2026, 2, 5), 0, 0, 0, 0)]
+
+
 def test_tables_go_on_side_by_side_and_stop_after_a_gap():
     def fail():
         raise ValueError("disk full")
