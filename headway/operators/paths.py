stop_passages: deal positions out by path once

Symptom: stop_passages shuffled 162 MB for 0.06 GB of input.
Evidence: Every position was shuffled and sorted by path and grid cell to find the lines near it, and then again by path to get the lines themselves; each shuffle took 15 to 16 MB.
Fix: A path now has its cells with it, in a map from a cell to the lines near it, so one join by path finds both. Nothing is broadcast for it. vehicle_path_deviation uses the same code.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1504 -> 1213 s, shuffle 1.77 -> 1.54 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 74 -> 40 s, peak JVM execution memory of a task 161 -> 161 MB; at 6 GB of input CPU 7431 -> 4486 s, shuffle 11.31 -> 10.27 GB, spill 0.00 -> 0.00 GB, read 3.38 -> 3.38 GB, longest task 312 -> 130 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 1595 -> 839 s, shuffle 1.74 -> 1.51 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.57 GB, longest task 94 -> 32 s, peak JVM execution memory of a task 279 -> 279 MB.

@@ -41,17 +41,26 @@ def _cell(degrees: Column, cell: float) -> Column:
     return F.floor(degrees / cell).cast("long")
 
 
-def _paths(lines: DataFrame) -> DataFrame:
-    """(shape_id, path): all lines of a path in one array.
+def _cell_number(cell_lat: Column, cell_lng: Column) -> Column:
+    """One number for both axes, as a map finds numbers with less work than pairs."""
+    return F.shiftleft(cell_lat, 32) + cell_lng
 
-    ``reach_m`` is the length that a line has at most, whatever the latitude of the plane it is measured on.
+
+def _paths(lines: DataFrame, cell: float) -> DataFrame:
+    """(shape_id, path, cells): all lines of a path in one array, and :func:`lines_by_cell` in a map by the cell's number.
+
+    As a path has its cells with it, positions are dealt out by path only, not by cell too.  ``reach_m`` is the length
+    that a line has at most, whatever the latitude of the plane it is measured on.
     """
     reach = F.hypot(F.col("to_lng") - F.col("lng"), F.col("to_lat") - F.col("lat")) * METRES_PER_DEGREE
     # A line to a place that is no number is never the nearest, so nor may its start count as a place on the path.
     start = F.when(F.isnan("reach_m"), F.lit(float("nan"))).otherwise(F.col("lat"))
     line = F.struct(*[c for c in lines.columns if c != "shape_id"], "reach_m")
     measured = lines.withColumn("reach_m", reach).withColumn("lat", start)
-    return storage.materialize(measured.groupBy("shape_id").agg(F.collect_list(line).alias("path")))
+    paths = storage.materialize(measured.groupBy("shape_id").agg(F.collect_list(line).alias("path")))
+    entry = F.struct(_cell_number(F.col("cell_lat"), F.col("cell_lng")), "listed")
+    cells = lines_by_cell(paths, cell).groupBy("shape_id").agg(F.map_from_entries(F.collect_list(entry)).alias("cells"))
+    return storage.materialize(paths.join(cells, "shape_id"))
 
 
 def lines_by_cell(paths: DataFrame, cell: float = CELL) -> DataFrame:
@@ -126,9 +135,10 @@ def _nearest(located: DataFrame, paths: DataFrame, place: Callable[[Column, Colu
         nearest = with_value(places, lambda ps: F.struct(ps.alias("places"), F.array_min(F.transform(ps, lambda p: p["metres"])).alias("metres")))
         return with_value(nearest, of_nearest)
 
-    celled = located.withColumn("cell_lat", _cell(F.col("latitude"), cell)).withColumn("cell_lng", _cell(F.col("longitude"), cell))
-    listed = celled.join(lines_by_cell(paths, cell), ["shape_id", "cell_lat", "cell_lng"], "left").select(*located.columns, "listed")
-    met = listed.join(paths, "shape_id").select(*located.columns, "path", "listed", evaluated_once(east).alias("_east"))
+    own = _cell_number(_cell(F.col("latitude"), cell), _cell(F.col("longitude"), cell))
+    met = located.join(paths, "shape_id").select(
+        *located.columns, "path", F.element_at("cells", own).alias("listed"), evaluated_once(east).alias("_east")
+    )
     lines = met.select(*located.columns, "path", "_east", evaluated_once(F.transform("listed", lambda i: F.get("path", i))).alias("_lines"))
     near = lines.select(*located.columns, "path", "_east", evaluated_once(least(F.col("_lines"))).alias("_near"))
     # A line that isn't listed in the position's cell lies at least a cell away along one of the axes.
@@ -148,12 +158,12 @@ def path_deviation(positions: DataFrame, shapes: DataFrame, cell: float = CELL)
     Positions without coordinates or without a path are left out.
     """
     east = _east(F.col("latitude"))
-    found = _nearest(_located(positions), _paths(path_lines(shapes)), lambda p, line: p["metres"], lambda metres: metres, east, cell)
+    found = _nearest(_located(positions), _paths(path_lines(shapes), cell), lambda p, line: p["metres"], lambda metres: metres, east, cell)
     return found.withColumnRenamed("place", "distance_m")
 
 
-def measured_paths(shapes: DataFrame) -> DataFrame:
-    """(shape_id, path): the :func:`path_lines` of each path with ``east``, ``length_m`` and ``start_m``, the length of the path before the line.
+def measured_paths(shapes: DataFrame, cell: float = CELL) -> DataFrame:
+    """(shape_id, path, cells): the :func:`path_lines` of each path with ``east``, ``length_m`` and ``start_m``, the length of the path before the line.
 
     The whole path is measured on one plane, where a degree of longitude is as long as at the path's first point.
     """
@@ -161,14 +171,14 @@ def measured_paths(shapes: DataFrame) -> DataFrame:
     lines = path_lines(shapes, ["shape_pt_sequence"]).withColumn("east", _east(F.first("lat").over(along)))
     length = F.hypot((F.col("to_lng") - F.col("lng")) * F.col("east"), (F.col("to_lat") - F.col("lat")) * METRES_PER_DEGREE)
     before = F.sum("length_m").over(along.rowsBetween(Window.unboundedPreceding, -1))
-    return _paths(lines.withColumn("length_m", length).withColumn("start_m", F.coalesce(before, F.lit(0.0))).drop("shape_pt_sequence"))
+    return _paths(lines.withColumn("length_m", length).withColumn("start_m", F.coalesce(before, F.lit(0.0))).drop("shape_pt_sequence"), cell)
 
 
 def path_progress(positions: DataFrame, paths: DataFrame, cell: float = CELL) -> DataFrame:
     """Positions (shape_id, latitude, longitude, ...) with ``progress_m``: how far along its path the place nearest to each lies.
 
-    ``paths`` are :func:`measured_paths`.  Of several places equally near (to a micrometre), as on a path that comes
-    back the same way, the first counts.  Positions without coordinates or without a path are left out.
+    ``paths`` are :func:`measured_paths` with the same ``cell``.  Of several places equally near (to a micrometre), as on
+    a path that comes back the same way, the first counts.  Positions without coordinates or without a path are left out.
     """
     def place(p: Column, line: Column) -> Column:
         progress = line["start_m"] + p["at"] * line["length_m"]

@@ -260,7 +260,7 @@ def test_few_lines_of_a_path_are_in_question_for_a_far_position(spark):
     positions = spark.createDataFrame([(i, "s", *p) for i, p in enumerate(places)], "id int, shape_id string, latitude double, longitude double")
     east = F.cos(F.radians("latitude")) * paths.METRES_PER_DEGREE
     asked = paths.lines_in_question(F.col("path"), F.col("latitude"), F.col("longitude"), east)
-    found = positions.join(paths._paths(paths.path_lines(shapes)), "shape_id").select("id", asked.alias("lines")).collect()
+    found = positions.join(paths.measured_paths(shapes), "shape_id").select("id", asked.alias("lines")).collect()
     assert sum(len(r.lines) for r in found) < len(places) * len(points) / 5
     for r in found:
         assert min(nearest(*places[r.id], [line[:2], line[2:4]]) for line in r.lines) == pytest.approx(nearest(*places[r.id], points), abs=1e-6)
@@ -283,6 +283,14 @@ def test_positions_are_never_grouped_or_sorted_with_the_lines_of_their_path(spar
         assert not [line for line in plan.split("\n") if "Aggregate" in line and "latitude" in line]
 
 
+def test_positions_are_dealt_out_by_path_once(spark):
+    shapes = spark.createDataFrame([("s", k, 21.3 + k / 100, -157.9) for k in range(5)], "shape_id string, shape_pt_sequence int, shape_pt_lat double, shape_pt_lon double")
+    positions = spark.createDataFrame([(1, "s", 21.32, -157.9)], "id int, shape_id string, latitude double, longitude double")
+    for found in (paths.path_deviation(positions, shapes), paths.path_progress(positions, paths.measured_paths(shapes))):
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Join") == 1 and "cell_lat" not in plan
+
+
 def along(lat, lng, points):
     """Metres along a chain of lines to its place nearest to a position, the first of equally near ones."""
     north = paths.METRES_PER_DEGREE
