stop_passages: shuffle no columns that follow from others

Symptom: stop_passages still shuffled 151 MB for 0.06 GB of input, a good part of it in columns that could be worked out later or kept shorter.
Evidence: By the event log, reports were sorted into runs with their message time twice, as an instant and as seconds of the service day (14.8 MB), and each call carried its arrival clock as text through two shuffles (17.2 MB).
Fix: Seconds of the service day are worked out after the runs are sorted, only for reports that got further. The arrival clock is turned into seconds once per call, before the shuffles.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1504 -> 1213 s, shuffle 1.77 -> 1.54 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 74 -> 40 s, peak JVM execution memory of a task 161 -> 161 MB; at 6 GB of input CPU 7431 -> 4486 s, shuffle 11.31 -> 10.27 GB, spill 0.00 -> 0.00 GB, read 3.38 -> 3.38 GB, longest task 312 -> 130 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 1595 -> 839 s, shuffle 1.74 -> 1.51 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.57 GB, longest task 94 -> 32 s, peak JVM execution memory of a task 279 -> 279 MB.

@@ -16,17 +16,21 @@ RUN = ["vehicle", "trip_id", "service_date"]
 def advances(reports: DataFrame) -> DataFrame:
     """Stretches of path that each run covered for the first time, one per report that got further than all before it.
 
-    ``reports`` are (vehicle, trip_id, service_date, at_s, response_id, last_message_at, progress_m).  A stretch reaches
+    ``reports`` are (vehicle, trip_id, service_date, response_id, last_message_at, progress_m).  A stretch reaches
     from ``reached_m`` (not included) to ``to_m``; the vehicle moved over it between the reports at ``from_m``, ``from_s``
-    and ``to_m``, ``to_s``.  A run's first report covers nothing, as it is unknown when the vehicle passed what lies behind.
+    and ``to_m``, ``to_s``, in seconds after the service day's local midnight.  A run's first report covers nothing, as it
+    is unknown when the vehicle passed what lies behind.
     """
     run = Window.partitionBy(*RUN).orderBy("last_message_at", "response_id")
     earlier = run.rowsBetween(Window.unboundedPreceding, -1)
     steps = reports.select(
-        *RUN, F.col("progress_m").alias("to_m"), F.col("at_s").alias("to_s"), F.max("progress_m").over(earlier).alias("reached_m"),
-        F.lag("progress_m").over(run).alias("from_m"), F.lag("at_s").over(run).alias("from_s"),
+        *RUN, F.col("progress_m").alias("to_m"), F.col("last_message_at").alias("to_at"), F.max("progress_m").over(earlier).alias("reached_m"),
+        F.lag("progress_m").over(run).alias("from_m"), F.lag("last_message_at").over(run).alias("from_at"),
+    )
+    midnight = F.unix_date("service_date").cast("long") * DAY
+    return steps.filter(F.col("to_m") > F.col("reached_m")).select(
+        *RUN, "reached_m", "from_m", "to_m", (local_seconds("from_at") - midnight).alias("from_s"), (local_seconds("to_at") - midnight).alias("to_s")
     )
-    return steps.filter(F.col("to_m") > F.col("reached_m"))
 
 
 def stop_passages(reports: DataFrame, trips: DataFrame, calls: DataFrame, stops: DataFrame, shapes: DataFrame) -> DataFrame:
@@ -44,11 +48,11 @@ def stop_passages(reports: DataFrame, trips: DataFrame, calls: DataFrame, stops:
     dated = known.select(
         "shape_id", "vehicle", "trip_id", day.alias("service_date"), "response_id", "last_message_at", "latitude", "longitude"
     )
-    since_midnight = local_seconds("last_message_at") - F.unix_date("service_date").cast("long") * DAY
-    covered = advances(paths.path_progress(dated, measured).withColumn("at_s", since_midnight))
+    covered = advances(paths.path_progress(dated, measured))
 
     # A stop has one place on each path, however many trips follow it.
-    called = storage.materialize(calls.join(timed.select("trip_id", "shape_id"), "trip_id"))
+    timetable = calls.select("trip_id", "stop_sequence", "stop_id", clock_seconds("arrival_time").alias("scheduled_s"))
+    called = storage.materialize(timetable.join(timed.select("trip_id", "shape_id"), "trip_id"))
     places = called.select("shape_id", "stop_id").distinct().join(
         stops.select("stop_id", F.col("stop_lat").alias("latitude"), F.col("stop_lon").alias("longitude")), "stop_id"
     )
@@ -56,6 +60,5 @@ def stop_passages(reports: DataFrame, trips: DataFrame, calls: DataFrame, stops:
     passed = covered.join(placed, "trip_id").filter((F.col("progress_m") > F.col("reached_m")) & (F.col("progress_m") <= F.col("to_m")))
     share = (F.col("progress_m") - F.col("from_m")) / (F.col("to_m") - F.col("from_m"))
     return passed.select(
-        *RUN, "stop_sequence", "stop_id", (F.col("from_s") + share * (F.col("to_s") - F.col("from_s"))).alias("passed_s"),
-        clock_seconds("arrival_time").alias("scheduled_s"),
+        *RUN, "stop_sequence", "stop_id", (F.col("from_s") + share * (F.col("to_s") - F.col("from_s"))).alias("passed_s"), "scheduled_s",
     )

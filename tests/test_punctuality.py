@@ -362,6 +362,16 @@ def test_passages_of_vehicles_that_turn_back_and_paths_that_return(spark):
     assert got[0].passed_s == pytest.approx(8 * 3600 + 900)
 
 
+def test_advances_are_timed_after_the_runs_are_sorted(spark):
+    """So that reports take no column with them that follows from their message time."""
+    day, at = dt.date(2026, 2, 3), lambda hour, second: dt.datetime(2026, 2, 3, hour, 0, second, 900_000) + SHIFT
+    rows = [(i, "v", 1, day, at(*when), metres) for i, (when, metres) in enumerate([((8, 0), 5.0), ((8, 10), 3.0), ((8, 20), 9.0), ((23, 30), 9.0)])]
+    rows.append((9, "v", 1, day, at(23, 40) + dt.timedelta(hours=2), 12.0))
+    reports = spark.createDataFrame(rows, "response_id long, vehicle string, trip_id long, service_date date, last_message_at timestamp, progress_m double")
+    found = passages.advances(reports).select("reached_m", "from_m", "to_m", "from_s", "to_s").sort("to_m").collect()
+    assert [tuple(r) for r in found] == [(5.0, 3.0, 9.0, 28_810, 28_820), (9.0, 9.0, 12.0, 82_830, 90_040)]
+
+
 def test_passages_of_wandering_vehicles(spark):
     """Made-up vehicles drift along crooked paths, partly backwards and beside them."""
     rnd = random.Random(5)
